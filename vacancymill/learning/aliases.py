@@ -52,13 +52,17 @@ def propose_aliases(silver: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     ``mentions`` is how many stored mentions the entry would move, and ``canonical_mentions`` how
     many the name already has. A name that existing aliases point to keeps its place.
     """
-    names = stage(
+    counted = (
         silver.select(F.explode(canonical_skills("skills", aliases)).alias("name"))
         .groupBy("name")
         .count()
-        .withColumn("key", _name_key("name", aliases))
+        .withColumn("bare", _squeezed(F.lower("name")))
         .withColumn("is_established", F.col("name").isin(sorted(set(aliases.values()))))
     )
+    # An affix is only recognised by its separator, so "nodejs" takes its key from "Node.js".
+    key = _name_key("name", aliases)
+    keys = counted.groupBy("bare").agg(F.min_by(key, F.struct(F.length(key), key)).alias("key"))
+    names = stage(counted.join(keys, "bare"))
     leaders = first_per_key(names, ["key"], [F.desc("is_established"), F.desc("count"), "name"])
     spelling, target = F.col("spelling"), F.lower("canonical")
     differs_by = (

@@ -30,8 +30,14 @@ def cluster_postings(silver: DataFrame, clusters: int = 16, seed: int = 1) -> Da
         return postings.withColumn("cluster_id", F.lit(0))
 
     vectors = HashingTF(inputCol="skills", outputCol="features", numFeatures=_FEATURES, binary=True)
+    # The default block solver fails when there are fewer distinct sets than clusters.
     kmeans = KMeans(
-        k=clusters, seed=seed, maxIter=_ITERATIONS, weightCol="count", predictionCol="cluster_id"
+        k=clusters,
+        seed=seed,
+        maxIter=_ITERATIONS,
+        solver="row",
+        weightCol="count",
+        predictionCol="cluster_id",
     )
     model = kmeans.fit(vectors.transform(skill_sets))
     return model.transform(vectors.transform(postings)).drop("features")

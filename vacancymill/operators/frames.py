@@ -37,6 +37,17 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def without_keys_of(rows: DataFrame, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Anti-join ``rows`` with a far larger table, on the columns of ``wanted``.
+
+    ``wanted`` is a cheap scan that holds at least the keys of ``rows``. Spark cannot broadcast the
+    left side of an anti-join, so a plain one would shuffle every stored key. Narrowing those down
+    first is a semi-join, for which it broadcasts ``wanted`` whenever that is small enough.
+    """
+    keys = wanted.columns
+    return rows.join(stored.select(keys).join(wanted, keys, "left_semi"), keys, "left_anti")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Each key's first row in ``order``, taken whole."""
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")

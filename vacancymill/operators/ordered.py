@@ -144,12 +144,20 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self._rows.drop("_slice", "_is_cut")
 
+    @property
+    def _scope(self) -> list[str]:
+        return [*self.keys, "_slice"] if self.is_sliced else list(self.keys)
+
+    def slice_sizes(self) -> DataFrame:
+        """The ``count`` of rows in each window partition, for seeing how even the work is."""
+        return self._rows.groupBy(self._scope).count()
+
     def where(self, condition: Column) -> OrderedGroups:
         return replace(self, _rows=self._rows.where(condition))
 
     def with_measures(self, **measures: Measure) -> OrderedGroups:
         """Add one column for each measure."""
-        scope = [*self.keys, "_slice"] if self.is_sliced else self.keys
+        scope = self._scope
         values = {
             name: measure.within(_window(scope, self.order, measure.backwards))
             for name, measure in measures.items()

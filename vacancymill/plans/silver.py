@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vacancymill.functions.base import timestamp_literal, utc_now
 from vacancymill.functions.fields import (
@@ -13,12 +15,13 @@ from vacancymill.functions.fields import (
     parse_created_date,
     parse_predicted_flag,
 )
-from vacancymill.operators.staging import stage
+from vacancymill.operators.frames import without_keys_of
+from vacancymill.operators.staging import stage_measured
 from vacancymill.plans.enrichment import Enricher, tag_with_keywords
 from vacancymill.rules import Rules
 from vacancymill.schemas import BRONZE, MODEL_REPLIES, SILVER
 from vacancymill.sources.model import Model
-from vacancymill.sources.tables import Batch
+from vacancymill.sources.tables import Append, Batch, Table
 from vacancymill.sources.warehouse import Warehouse, spread
 
 logger = logging.getLogger(__name__)
@@ -26,7 +29,23 @@ logger = logging.getLogger(__name__)
 
 def unprocessed(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The bronze rows that have not reached silver. Only silver's ids are read."""
-    return bronze.join(silver.select("job_id"), "job_id", "left_anti")
+    return without_keys_of(bronze, silver, bronze.select("job_id"))
+
+
+def _pending(bronze: Table, silver: Table, unseen: Sequence[Append]) -> DataFrame | None:
+    """The unprocessed postings among the ``unseen`` appends to bronze, if there are any.
+
+    They are found by id alone, so texts are only read for the days on which something is waiting.
+    """
+    days = [append.days for append in unseen]
+    recent = bronze.read(None if None in days else frozenset().union(*days))
+    waiting, measured = stage_measured(
+        unprocessed(recent.select("job_id", "ingested_at"), silver.read()),
+        days=F.collect_set(bronze.day),
+    )
+    if not measured["row_count"]:
+        return None
+    return spread(bronze.read(measured["days"]).join(waiting, "job_id", "left_semi"))
 
 
 def with_typed_fields(postings: DataFrame) -> DataFrame:
@@ -48,19 +67,23 @@ def transform_new_postings(
     No posting is held back: without a model, or once its quota is spent, keywords stand in.
     """
     now = now or utc_now()
-    silver = warehouse[SILVER]
+    bronze, silver = warehouse[BRONZE], warehouse[SILVER]
     silver.create()
-    pending = spread(unprocessed(warehouse[BRONZE].read(), silver.read()))
+    appends = bronze.appends()
+    pending = _pending(bronze, silver, appends[silver.progress_of(BRONZE.name) :])
+    if pending is None:
+        logger.info("No posting is new.")
+        return silver.empty_batch()
 
     if model is None:
         logger.warning("No model is configured, so skills come from the keyword fallback.")
         enriched = tag_with_keywords(pending, rules.terms)
     else:
-        enriched = Enricher(model, warehouse[MODEL_REPLIES], rules, now).enrich(stage(pending))
+        enriched = Enricher(model, warehouse[MODEL_REPLIES], rules, now).enrich(pending)
 
     stamped = with_typed_fields(enriched).withColumn("transformed_at", timestamp_literal(now))
     batch = silver.write(stamped)
-    silver.publish(batch)
+    silver.publish(batch, progress={BRONZE.name: len(appends)})
     logger.info("Transformed %d postings.", batch.row_count)
     return batch
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +12,14 @@ from pyspark.sql import functions as F
 from vacancymill.schemas import TableSpec
 
 
-def _date_ranges(
-    spark: SparkSession, url: str, table: str, spec: TableSpec, options: dict, count: int
-) -> list[str] | None:
+def date_ranges(spec: TableSpec, first: date, last: date, count: int) -> list[str]:
     """Up to ``count`` predicates on the table's date column that cover every row exactly once."""
-    column = spec.dated_by
-    limits = f"(SELECT MIN({column}) AS earliest, MAX({column}) AS latest FROM {table}) limits"
-    first, last = (
-        spark.read.jdbc(url, limits, properties=options)
-        .select(F.to_date("earliest"), F.to_date("latest"))
-        .first()
-    )
-    if first == last or count < 2:
-        return None
-
     days = (last - first).days + 1
-    cuts = sorted({first + timedelta(days * part // count) for part in range(1, count)})
+    cuts = sorted({first + timedelta(days * part // count) for part in range(count)} - {first})
+    if not cuts:
+        return ["1 = 1"]
+
+    column = spec.dated_by
     midnight = "" if spec.types[column] == "date" else " 00:00:00"
     bounds = [f"'{cut}{midnight}'" for cut in cuts]
     return [
@@ -45,13 +37,20 @@ def read_jdbc(
     options: Mapping[str, str] | None = None,
     connections: int = 8,
 ) -> DataFrame:
-    """The declared columns of a database table, read by date range over several connections.
+    """The declared columns of a dated database table, read by date range over several connections.
 
     Values are cast to the declared types. Columns that the database lacks read as null.
     """
     options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **(options or {})}
-    ranges = spec.dated_by and _date_ranges(spark, url, table, spec, options, connections)
+    span = f"SELECT MIN({spec.dated_by}) AS earliest, MAX({spec.dated_by}) AS latest FROM {table}"
+    first, last = (
+        spark.read.jdbc(url, f"({span}) dates", properties=options)
+        .select(F.to_date("earliest"), F.to_date("latest"))
+        .first()
+    )
+    ranges = date_ranges(spec, first, last, connections) if first else None
     rows = spark.read.jdbc(url, table, predicates=ranges, properties=options)
+
     present = {name.lower() for name in rows.columns}
     columns = [
         (F.col(name) if name in present else F.lit(None)).cast(kind).alias(name)

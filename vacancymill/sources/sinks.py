@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancymill.operators.frames import first_per_key
+from vacancymill.operators.frames import first_per_key, without_keys_of
 from vacancymill.operators.keys import require_valid_keys
 from vacancymill.sources.tables import Batch, Table
 
@@ -35,7 +35,7 @@ def insert_if_absent(table: Table, rows: DataFrame, order: Sequence[str] = ()) -
     """
     key = list(table.spec.key)
     firsts = first_per_key(rows, key, order or key)
-    batch = table.write(firsts.join(table.read().select(key), key, "left_anti"))
+    batch = table.write(without_keys_of(firsts, table.read(), rows.select(key)))
     table.publish(batch)
     return batch
 

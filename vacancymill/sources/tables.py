@@ -42,13 +42,26 @@ class Batch:
     days: frozenset[date]
 
 
+@dataclass(frozen=True)
+class Append:
+    """A folder that only added rows. ``days`` is unknown for data that was adopted."""
+
+    path: str
+    days: frozenset[date] | None
+
+
 @dataclass(frozen=True)
 class _Listing:
-    """A folder's entry in a version file. ``days`` is unknown for data that was adopted."""
+    """A folder's entry in a version file."""
 
     folder: str
     days: list[str] | None = None
     replaced_days: list[str] = field(default_factory=list)
+    is_append: bool = True
+
+    @property
+    def is_live(self) -> bool:
+        return self.days != self.replaced_days
 
     def live_among(self, days: set[str]) -> set[str]:
         held = days if self.days is None else days.intersection(self.days)
@@ -147,6 +160,10 @@ class Table:
         written = self._parquet([f"{self.path}/{folder}"])
         return Batch(folder, written, measured["row_count"], frozenset(measured["days"]))
 
+    def empty_batch(self) -> Batch:
+        """What a job returns when it had nothing to write."""
+        return Batch("", self._scan([]), 0, frozenset())
+
     def publish(
         self,
         *batches: Batch,
@@ -155,25 +172,34 @@ class Table:
     ) -> None:
         """In one step, drop the stored rows of the days ``replacing`` and add ``batches``.
 
-        ``progress`` is saved in the same step, which lets a stream recognise a replayed batch.
+        ``progress`` is saved in the same step, so a job can tell how far it has come.
         """
         current = self._load_checked()
         kept = (listing.without(_iso(replacing)) for listing in current.listings)
-        added = (_Listing(batch.folder, sorted(_iso(batch.days))) for batch in batches)
-        listings = [each for each in (*kept, *added) if each.days != each.replaced_days]
-        changed = replace(
-            current, listings=listings, progress=current.progress | dict(progress or {})
-        )
-        if changed != current:
-            self._save(changed)
+        listings = [listing for listing in kept if listing.is_live or listing.is_append] + [
+            _Listing(batch.folder, sorted(_iso(batch.days)), is_append=not replacing)
+            for batch in batches
+            if batch.row_count
+        ]
+        marks = current.progress | dict(progress or {})
+        if (listings, marks) != (current.listings, current.progress):
+            self._save(replace(current, listings=listings, progress=marks))
 
     def progress_of(self, writer: str) -> int | None:
         """What ``writer`` last saved as its progress."""
         return self._load().progress.get(writer)
 
+    def appends(self) -> list[Append]:
+        """Everything that was ever appended, oldest first, for jobs that follow the table."""
+        return [
+            Append(self._resolve(each), each.days and frozenset(map(date.fromisoformat, each.days)))
+            for each in self._load().listings
+            if each.is_append
+        ]
+
     def folders(self) -> list[str]:
         """The folders in use. Other batch folders only hold superseded or unfinished writes."""
-        return [self._resolve(listing) for listing in self._load().listings]
+        return [self._resolve(listing) for listing in self._load().listings if listing.is_live]
 
     def _among(self, days: Collection[str]) -> Column:
         dates = ", ".join(f"DATE '{day}'" for day in sorted(days))
@@ -189,7 +215,7 @@ class Table:
         intact = [each for each in listings if each.days and not each.replaced_days]
         scans = [self._parquet([self._resolve(each) for each in intact])] if intact else []
         for listing in listings:
-            if listing.days is None or listing.replaced_days:
+            if listing.is_live and (listing.days is None or listing.replaced_days):
                 replaced = F.equal_null(self._among(listing.replaced_days), F.lit(True))
                 scans.append(self._parquet([self._resolve(listing)]).where(~replaced))
         return union_all(scans) if scans else empty_frame(self.spark, self.spec.ddl)

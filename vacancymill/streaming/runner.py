@@ -5,9 +5,9 @@ No stream here has a watermark, because no row may be dropped for being late.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,14 +24,30 @@ class FileFeed:
     path: str
     files_per_batch: int | None = None
 
+    @classmethod
+    def following(cls, table: Table, files_per_batch: int | None = None) -> FileFeed:
+        """The rows appended to a stored table so far, without unfinished writes and rewrites.
+
+        Adopted data must lie on the same file system as the table.
+        """
+        home = urlsplit(files.qualified(table.spark, table.path))
+        folders = [urlsplit(files.qualified(table.spark, each.path)) for each in table.appends()]
+        if any(folder[:2] != home[:2] for folder in folders):
+            raise ValueError(f"{table.path} has adopted data on another file system")
+        choices = ",".join(folder.path.lstrip("/") for folder in folders)
+        pattern = f"/{{{choices}}}" if folders else f"{home.path}/{{nothing}}"
+        return cls(home._replace(path=pattern).geturl(), files_per_batch)
+
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        reader = spark.readStream.schema(spec.ddl).option("recursiveFileLookup", True)
+        # By default Spark would ignore a file that is a week older than the newest one.
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
         if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+            options["maxFilesPerTrigger"] = self.files_per_batch
+        reader = spark.readStream.schema(spec.ddl).options(**options)
         if not files.is_file(spark, self.path):
             return reader.parquet(self.path)
         # The file source takes folders and patterns, so a single file is given as a pattern.
-        return reader.parquet(re.sub(r"(.)\Z", r"[\1]", self.path))
+        return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
 
 
 @dataclass(frozen=True)
