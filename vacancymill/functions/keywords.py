@@ -8,23 +8,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vacancymill.functions.base import constant, let
-from vacancymill.functions.text import WORD_CHARACTERS, fold_case, fold_literal
+from vacancymill.functions.base import constant
+from vacancymill.functions.text import WORD_CHARACTERS, split_words
 from vacancymill.rules import Term
 
 _WORD = f"[{WORD_CHARACTERS}]"
-_CANDIDATES = "array<struct<place:int,term:string,exact_case:boolean,pattern:string>>"
+_CANDIDATES = "array<struct<place:int,term:string,pattern:string>>"
 
 
-def _bounded_pattern(literal: str) -> str:
-    """A regex for ``literal`` with a word character on exactly one side of each of its ends.
-
-    The literal comes first so that the regex engine can skip through the text.
-    """
-    quoted = re.escape(literal)
-    before = "!" if re.match(r"\w", literal[:1]) else "="
-    after = "!" if re.match(r"\w", literal[-1:]) else "="
-    return f"{quoted}(?{after}{_WORD})(?<{before}{_WORD}{quoted})"
+def _bounded_pattern(term: Term) -> str:
+    """A regex for the term with a word character on exactly one side of each of its ends."""
+    flags = "" if term.case_sensitive else "(?iu)"
+    before = "!" if re.match(r"\w", term.text[0]) else "="
+    after = "!" if re.match(r"\w", term.text[-1]) else "="
+    return f"{flags}(?={re.escape(term.text)}(?{after}{_WORD}))(?<{before}{_WORD})"
 
 
 def _candidates_by_word(terms: Sequence[Term]) -> dict[str, list[dict]]:
@@ -33,13 +30,12 @@ def _candidates_by_word(terms: Sequence[Term]) -> dict[str, list[dict]]:
     A term that is just that word, in any case, needs no pattern: finding the word is enough.
     """
     index: dict[str, list[dict]] = {}
-    for place, (text, exact_case) in enumerate(terms):
-        folded = fold_literal(text)
-        word = max(re.findall(r"\w+", folded), key=len, default="")
-        candidate = {"place": place, "term": text, "exact_case": exact_case}
-        if exact_case or word != folded:
-            candidate["pattern"] = _bounded_pattern(text if exact_case else folded)
-        index.setdefault(word, []).append(candidate)
+    for place, term in enumerate(terms):
+        word = max(re.findall(r"\w+", term.text), key=len, default="")
+        candidate = {"place": place, "term": term.text}
+        if term.case_sensitive or word != term.text:
+            candidate["pattern"] = _bounded_pattern(term)
+        index.setdefault(word.lower(), []).append(candidate)
     return index
 
 
@@ -53,19 +49,15 @@ def tag_skills(text: Column, terms: Sequence[Term]) -> Column:
     The text is split into words once, and only terms whose longest word is among them are looked
     at further. The text is therefore not searched once per term.
     """
-    index = _candidates_by_word([term for term in terms if term.text])
-    wordless = constant(index.pop("", []), _CANDIDATES)
+    index = {"": []} | _candidates_by_word([term for term in terms if term.text])
     by_word = constant(index, f"map<string,{_CANDIDATES}>")
-
-    def matches(folded: Column) -> Column:
-        words = F.array_intersect(F.split(folded, f"[^{WORD_CHARACTERS}]+"), F.map_keys(by_word))
-        candidates = F.flatten(F.transform(words, lambda word: F.try_element_at(by_word, word)))
-
-        def confirmed(candidate: Column) -> Column:
-            searched = F.when(candidate["exact_case"], text).otherwise(folded)
-            pattern = candidate["pattern"]
-            return F.isnull(pattern) | F.regexp_like(searched, pattern)
-
-        return F.sort_array(F.filter(F.concat(candidates, wordless), confirmed))["term"]
-
-    return F.coalesce(let(fold_case(text), matches), F.array())
+    # Spark turns a long IN list into a hash set. Words need no escaping.
+    listed = ", ".join(f"'{word}'" for word in index)
+    known = F.call_function("filter", split_words(text), F.expr(f"word -> word IN ({listed})"))
+
+    words = F.array_union(known, F.array(F.lit("")))
+    candidates = F.flatten(F.transform(words, lambda word: F.try_element_at(by_word, word)))
+    confirmed = F.filter(
+        candidates, lambda each: F.isnull(each["pattern"]) | F.regexp_like(text, each["pattern"])
+    )
+    return F.coalesce(F.sort_array(confirmed)["term"], F.array())

@@ -86,6 +86,6 @@ def clean_skills(skills: ColumnOrName, text: Column, aliases: Mapping[str, str])
     """
     names = dedupe_skills(canonical_skills(skills, aliases))
     return let(
-        fold_case(text),
+        F.when(F.array_size(skills) > 0, fold_case(text)),
         lambda folded: F.filter(names, lambda name: is_grounded(name, folded, aliases)),
     )

@@ -43,14 +43,25 @@ def fold_literal(text: str) -> str:
     return text.replace("İ", "i").lower().replace("ς", "σ")
 
 
+def split_words(text: ColumnOrName, characters: str = WORD_CHARACTERS) -> Column:
+    """A text's lowercased runs of ``a-z`` and ``characters``, with empty strings among them.
+
+    The regex only cuts at punctuation and leaves the many spaces to a plain split, which takes
+    about half as long as matching every word.
+    """
+    stretches = F.regexp_extract_all(text, F.lit(f"[a-z[ {characters}]]+"), 0)
+    return F.split(F.lower(F.array_join(stretches, " ")), " ")
+
+
 def mentions(folded_text: Column, folded_name: Column) -> Column:
     """Whether the name occurs literally with no ASCII letter or digit directly beside it.
 
     Names may be untrusted model output. Being lowercase, they cannot hold the ``\\E`` that would
-    end the quoted part of the pattern.
+    end a quoted part of the pattern. The pattern opens with the name and looks back afterwards,
+    which lets the regex engine skip through the text.
     """
-    pattern = F.concat(F.lit(r"(?<![a-z0-9])\Q"), folded_name, F.lit(r"\E(?![a-z0-9])"))
-    return F.contains(folded_text, folded_name) & F.regexp_like(folded_text, pattern)
+    pattern = F.replace(F.lit(r"\Q@\E(?![a-z0-9])(?<![a-z0-9]\Q@\E)"), F.lit("@"), folded_name)
+    return F.regexp_like(folded_text, pattern)
 
 
 def fingerprint(*texts: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancymill.functions.base import ColumnOrName
-from vacancymill.functions.text import WORD_CHARACTERS
+from vacancymill.functions.text import split_words
 
 TRAIN = "train"
 TEST = "test"
@@ -39,13 +39,12 @@ def in_split(split: str) -> Column:
 
 def words(text: str) -> Column:
     """The lowercased words of a text column; none for null."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.array_remove(F.split(lowered, f"[^{WORD_CHARACTERS}]+"), "")
+    return F.array_remove(split_words(F.coalesce(text, F.lit(""))), "")
 
 
 def trait(name: str, *values: ColumnOrName) -> Column:
     """A token such as ``country=us``, which cannot be mistaken for a word."""
-    return F.concat_ws("=", F.lit(name), *values)
+    return F.concat(F.lit(f"{name}="), F.concat_ws("/", *values))
 
 
 def traits(name: str, values: Column) -> Column:

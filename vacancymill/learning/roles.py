@@ -37,14 +37,20 @@ def _with_tokens(postings: DataFrame) -> DataFrame:
 
 
 def fit_role_model(train: DataFrame) -> PipelineModel | None:
-    """Naive Bayes on hashed words: one pass over the rows, and a model of fixed size."""
-    labels = sorted(row.role_type for row in train.select("role_type").distinct().collect())
+    """Naive Bayes on hashed words: one pass over the rows, and a model of fixed size.
+
+    The complement variant (Rennie et al., 2003) keeps common roles from swallowing rare ones.
+    ``train`` must only hold labels from the list of roles.
+    """
+    labels = sorted(train.agg(F.collect_set("role_type")).first()[0])
     if not labels:
         return None
     label = F.array_position(constant(labels, "array<string>"), F.col("role_type")) - 1
     steps = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True),
-        NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""),
+        NaiveBayes(
+            modelType="complement", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""
+        ),
         IndexToString(inputCol="prediction", outputCol="predicted_role", labels=labels),
     ]
     return Pipeline(stages=steps).fit(_with_tokens(train).withColumn("label", label))

@@ -54,12 +54,11 @@ def suggest(postings: DataFrame, train: DataFrame, count: int = 5) -> DataFrame:
     )
     fallback = constant([row.skill for row in popular.take(length)], "array<string>")
 
-    unseen = (
-        f"slice(filter(followers, each -> NOT array_contains(visible, each.follower)), 1, {count})"
-    )
+    enough = f"slice(followers, 1, {count} + array_size(visible))"
+    unseen = f"slice(filter({enough}, f -> NOT array_contains(visible, f.follower)), 1, {count})"
     fade = f"pow({_FADE}D, array_size(visible) - 1 - index)"
     scored = (
-        f"transform({unseen}, each -> struct(each.cost * {fade} AS cost, each.follower))"
+        f"transform({unseen}, f -> struct(f.cost * {fade} AS cost, f.follower))"
     )
     ranked = F.sort_array(F.flatten(F.collect_list(F.expr(scored))))["follower"]
     return (

@@ -13,10 +13,8 @@ from vacancymill.functions.base import ColumnOrName, constant
 
 def literal_frame(spark: SparkSession, records: list[dict], ddl: str) -> DataFrame:
     """A few parameter rows as a DataFrame, built without starting a Python worker."""
-    rows = spark.range(1, numPartitions=1).select(
-        F.inline(constant(records, f"array<struct<{ddl}>>"))
-    )
-    return rows.limit(len(records))
+    rows = F.inline(constant(records, f"array<struct<{ddl}>>"))
+    return spark.range(1, numPartitions=1).select(rows).limit(len(records))
 
 
 def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
@@ -40,7 +38,7 @@ def join_null_safe(
 def without_keys_of(rows: DataFrame, stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """Anti-join ``rows`` with a far larger table, on the columns of ``wanted``.
 
-    ``wanted`` is a cheap scan that holds at least the keys of ``rows``. Spark cannot broadcast the
+    ``wanted`` holds each key of ``rows`` once, and is cheap to compute. Spark cannot broadcast the
     left side of an anti-join, so a plain one would shuffle every stored key. Narrowing those down
     first is a semi-join, for which it broadcasts ``wanted`` whenever that is small enough.
     """

@@ -21,7 +21,7 @@ from vacancymill.operators.staging import stage_measured
 
 # A session setting: groups are not cut into slices that average fewer rows than this.
 MIN_SLICE_ROWS = "spark.vacancymill.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 100_000
+_DEFAULT_MIN_SLICE_ROWS = 20_000
 
 _CUTS_PER_SHUFFLE_PARTITION = 8
 _MAX_CUTS = 2**16

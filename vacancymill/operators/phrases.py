@@ -5,38 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancymill.functions.text import fold_case, mentions
+from vacancymill.functions.text import fold_case, mentions, split_words
 from vacancymill.operators.frames import first_per_key
 from vacancymill.operators.staging import stage_measured
 
-# A run of ASCII letters and digits, or any one other character except a space.
-_TOKEN = "[a-z0-9]+|[^ ]"
-
 BROADCAST_BYTES = 128 * 2**20
 _ROW_OVERHEAD_BYTES = 100
 
 
-def _tokens(folded: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(folded, F.lit(_TOKEN), 0))
+def _tokens(folded: str, with_symbols: bool) -> Column:
+    """A text's distinct runs of ASCII letters and digits, and its other characters but space."""
+    words = F.array_except(split_words(folded, "0-9"), F.array(F.lit("")))
+    symbols = F.regexp_extract_all(folded, F.lit("[^a-z0-9 ]"), 0)
+    return F.array_union(words, symbols) if with_symbols else words
 
 
 def _anchored(vocabulary: DataFrame) -> DataFrame:
     """File each name under the token of it that the fewest other names have.
 
     A text can only mention a name if it has all of the name's tokens. Choosing the rarest keeps a
-    word that starts thousands of names from multiplying the candidates. Words go before
-    punctuation, which nearly every text has.
+    word that starts thousands of names from multiplying the candidates. A symbol, which many texts
+    have, is only chosen for a name without any word.
     """
     tokens = (
         vocabulary.select("name", fold_case("name").alias("folded"))
         .distinct()
-        .withColumn("token", F.explode(_tokens("folded")))
-    )
-    sharing = tokens.groupBy("token").count()
-    preference = [F.desc(F.col("token").rlike("[a-z0-9]")), "count", F.desc(F.length("token"))]
-    return first_per_key(tokens.join(sharing, "token"), ["name"], [*preference, "token"]).drop(
-        "count"
+        .withColumn("token", F.explode(_tokens("folded", with_symbols=True)))
+        .withColumn("is_symbol", ~F.col("token").rlike("[a-z0-9]"))
     )
+    counted = tokens.join(tokens.groupBy("token").count(), "token")
+    preference = ["is_symbol", "count", F.desc(F.length("token")), "token"]
+    return first_per_key(counted, ["name"], preference).drop("count")
 
 
 def phrase_matches(
@@ -53,16 +52,18 @@ def phrase_matches(
     the texts' tokens, and the texts are shuffled once to confirm the candidates.
     """
     anchors, measured = stage_measured(
-        _anchored(vocabulary), size=F.sum(F.octet_length("name") * 3 + _ROW_OVERHEAD_BYTES)
+        _anchored(vocabulary),
+        size=F.sum(F.octet_length("name") * 3 + _ROW_OVERHEAD_BYTES),
+        has_symbols=F.bool_or("is_symbol"),
     )
     texts = documents.select(key, fold_case(text).alias("text"))
-    tokens = texts.withColumn("token", F.explode(_tokens("text")))
+    tokens = texts.withColumn("token", F.explode(_tokens("text", measured["has_symbols"])))
     if (measured["size"] or 0) <= broadcast_bytes:
         candidates = tokens.join(F.broadcast(anchors), "token")
     else:
         candidates = tokens.drop("text").join(anchors, "token").join(texts, key)
 
-    is_whole_word = F.expr("folded = token AND token RLIKE '[a-z0-9]'")
+    is_whole_word = F.expr("folded = token AND NOT is_symbol")
     confirmed = is_whole_word | mentions(F.col("text"), F.col("folded"))
     return candidates.where(confirmed).select(key, "name")
 

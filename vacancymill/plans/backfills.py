@@ -114,7 +114,7 @@ def backfill_with_model(
         logger.warning("No model is configured, so the %s backfill changes nothing.", backfill.task)
         return BackfillReport(outcomes[0])
 
-    silver = warehouse[SILVER]
+    silver = warehouse.existing(SILVER)
     enricher = Enricher(model, warehouse[MODEL_REPLIES], rules, now or utc_now())
     waiting_days = (
         silver.read()
@@ -166,7 +166,7 @@ def reclean_stored_skills(
     One pass finds the days on which a list would change, and a second rewrites those. Cleaning is
     a function of the row alone, so neither pass joins or shuffles postings.
     """
-    silver = warehouse[SILVER]
+    silver = warehouse.existing(SILVER)
     cleaned, counts = recleaned_skills(aliases), cleanup_counts()
     audit = (
         spread(silver.read())
@@ -186,11 +186,11 @@ def recount_new_postings(warehouse: Warehouse) -> int:
 
     A snapshot whose day brought its segment no posting keeps the value that it has, even null.
     """
-    history = warehouse[DEMAND_HISTORY]
+    history = warehouse.existing(DEMAND_HISTORY)
     history.add_missing_columns()
     key = list(DEMAND_HISTORY.key)
     changes, measured = stage_measured(
-        arrivals_by_day(warehouse[BRONZE].read())
+        arrivals_by_day(warehouse.existing(BRONZE).read())
         .withColumnRenamed("ingest_date", "snapshot_date")
         .join(history.read(), key)
         .where("new_postings IS DISTINCT FROM new_postings_today")

@@ -148,9 +148,9 @@ def refresh_snapshots(
     warehouse: Warehouse, day: date, roles: Sequence[Role], now: datetime | None = None
 ) -> dict[TableSpec, Batch]:
     """Publish all four snapshots for ``day``, computed from one version of silver."""
-    silver = warehouse[SILVER].read()
+    silver = warehouse.existing(SILVER).read()
     figures = {
-        DEMAND_HISTORY: demand(silver, warehouse[BRONZE].read([day]), day),
+        DEMAND_HISTORY: demand(silver, warehouse.existing(BRONZE).read([day]), day),
         SALARY_HISTORY: salaries(silver),
         SKILL_HISTORY: skills_by_category(silver),
         ROLE_SKILL_HISTORY: skills_by_role(silver, roles),

@@ -84,14 +84,14 @@ def past_skill_shares(dated: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def _dated_postings(warehouse: Warehouse) -> DataFrame:
-    categorised = warehouse[SILVER].read().where("category IS NOT NULL")
-    return with_ingest_day(categorised, warehouse[BRONZE].read())
+    categorised = warehouse.existing(SILVER).read().where("category IS NOT NULL")
+    return with_ingest_day(categorised, warehouse.existing(BRONZE).read())
 
 
 def replay_demand(warehouse: Warehouse, now: datetime | None = None) -> Batch:
     """Replace the demand snapshot of every day on which bronze received a posting."""
     arrivals, measured = stage_measured(
-        arrivals_by_day(warehouse[BRONZE].read()), days=F.collect_set("ingest_date")
+        arrivals_by_day(warehouse.existing(BRONZE).read()), days=F.collect_set("ingest_date")
     )
     rebuilt = past_demand(_dated_postings(warehouse), arrivals, measured["days"])
     return replace_days(
@@ -101,7 +101,7 @@ def replay_demand(warehouse: Warehouse, now: datetime | None = None) -> Batch:
 
 def replay_salaries(warehouse: Warehouse, now: datetime | None = None) -> Batch:
     """Replace the salary snapshot of every day on which bronze received a posting."""
-    bronze = warehouse[BRONZE]
+    bronze = warehouse.existing(BRONZE)
     days = bronze.days_of(bronze.read())
     rebuilt = past_salaries(_dated_postings(warehouse), days)
     return replace_days(warehouse[SALARY_HISTORY], stamp_aggregation(rebuilt, now), days)
@@ -114,14 +114,16 @@ def restate_skills(
 
     Without this, the day on which the lists were cleaned would show as a break in every trend.
     """
-    history = warehouse[SKILL_HISTORY]
+    history = warehouse.existing(SKILL_HISTORY)
     snapshots, measured = stage_measured(
         history.read().select("snapshot_date", *BY_CATEGORY).distinct(),
         days=F.collect_set("snapshot_date"),
     )
     # Cleaning comes before the join, so that the texts are not shuffled.
-    cleaned = spread(warehouse[SILVER].read()).select(
+    cleaned = spread(warehouse.existing(SILVER).read()).select(
         "job_id", *BY_CATEGORY, clean_skills("skills", posting_text(), aliases).alias("skills")
     )
-    restated = past_skill_shares(with_ingest_day(cleaned, warehouse[BRONZE].read()), snapshots)
+    restated = past_skill_shares(
+        with_ingest_day(cleaned, warehouse.existing(BRONZE).read()), snapshots
+    )
     return replace_days(history, stamp_aggregation(restated, now), measured["days"])

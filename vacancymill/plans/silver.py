@@ -67,7 +67,7 @@ def transform_new_postings(
     No posting is held back: without a model, or once its quota is spent, keywords stand in.
     """
     now = now or utc_now()
-    bronze, silver = warehouse[BRONZE], warehouse[SILVER]
+    bronze, silver = warehouse.existing(BRONZE), warehouse[SILVER]
     silver.create()
     appends = bronze.appends()
     pending = _pending(bronze, silver, appends[silver.progress_of(BRONZE.name) :])

@@ -74,7 +74,7 @@ def _do_not_wait(seconds: float) -> None:
 
 
 def _replay(request: Request) -> Response | None:
-    script = request.context or []
+    script = json.loads(request.context) if request.context else []
     return Response(**script[request.attempt]) if request.attempt < len(script) else None
 
 
@@ -92,6 +92,6 @@ def recorded_model(calls: DataFrame, policy: CallPolicy = REPLAY) -> Model:
     usable = top_per_key(distinct, prompt, ["called_at", "call_id"], policy.max_attempts, "attempt")
     step = F.struct("attempt", F.struct(*Response._fields).alias("response"))
     scripts = usable.groupBy(prompt).agg(
-        F.sort_array(F.collect_list(step))["response"].alias("context")
+        F.to_json(F.sort_array(F.collect_list(step))["response"]).alias("context")
     )
     return Model(lambda: _replay, policy, lambda prompts: prompts.join(scripts, prompt, "left"))

@@ -6,7 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -27,14 +27,14 @@ class Request(NamedTuple):
     job_id: str
     task: str
     prompt: str
+    context: str | None = None
     attempt: int = 0
-    context: Any = None
 
 
 class Response(NamedTuple):
     """What a call brought. Status 429 is a rate limit, and no status means no answer at all."""
 
-    http_status: int | None
+    http_status: int | None = None
     reply: str | None = None
     retry_after_s: float | None = None
     total_tokens: int | None = None
@@ -107,7 +107,7 @@ class Model:
     """A caller-supplied model.
 
     ``connect`` runs once per task on an executor and returns the client. ``with_context`` may
-    join a column ``context`` to the prompts, whose value the client then gets with each request.
+    join a text column ``context`` to the prompts, which the client then gets with each request.
     """
 
     connect: Callable[[], Client]

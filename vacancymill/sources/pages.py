@@ -78,6 +78,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``reason`` is null for a valid posting. Split the result with :func:`valid_postings` and
     :func:`rejects`. Every body is parsed once, and nothing is shuffled.
     """
+    # An inner explode would have Spark add a filter that parses every body twice more.
     elements = (
         pages.withColumn("results", page_results())
         .selectExpr(

@@ -35,7 +35,7 @@ def insert_if_absent(table: Table, rows: DataFrame, order: Sequence[str] = ()) -
     """
     key = list(table.spec.key)
     firsts = first_per_key(rows, key, order or key)
-    batch = table.write(without_keys_of(firsts, table.read(), rows.select(key)))
+    batch = table.write(without_keys_of(firsts, table.read(), rows.select(key).distinct()))
     table.publish(batch)
     return batch
 

@@ -86,8 +86,8 @@ def _iso(days: Iterable[date]) -> set[str]:
 class Table:
     """A stored table with a declared schema.
 
-    With ``starts_from``, a table that does not exist yet begins as the Parquet data at that path.
-    The data is read where it lies and is never written to, so a private copy costs nothing.
+    With ``starts_from``, a table that does not exist yet begins as the table or the Parquet data
+    at that path. That is read where it lies and never written to, so a private copy costs nothing.
     """
 
     def __init__(
@@ -106,10 +106,14 @@ class Table:
 
     @property
     def version(self) -> int:
-        """The number of changes so far; 0 for a table that does not exist yet."""
+        """The number of changes that were saved so far."""
         name = files.last_name(self.spark, f"{self.path}/_versions/*.json")
         return int(name.removesuffix(".json")) if name else 0
 
+    @property
+    def exists(self) -> bool:
+        return bool(self._starts_from or self.version)
+
     def create(self) -> bool:
         """Create the table unless it exists, and tell whether it was created."""
         current = self._load()
@@ -182,7 +186,7 @@ class Table:
             if batch.row_count
         ]
         marks = current.progress | dict(progress or {})
-        if (listings, marks) != (current.listings, current.progress):
+        if current.number == 0 or (listings, marks) != (current.listings, current.progress):
             self._save(replace(current, listings=listings, progress=marks))
 
     def progress_of(self, writer: str) -> int | None:
@@ -206,7 +210,7 @@ class Table:
         return F.expr(f"{self._day} IN ({dates})") if days else F.lit(False)
 
     def _resolve(self, listing: _Listing) -> str:
-        return listing.folder if listing.days is None else f"{self.path}/{listing.folder}"
+        return listing.folder if "/" in listing.folder else f"{self.path}/{listing.folder}"
 
     def _parquet(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.spec.ddl).parquet(*paths)
@@ -229,10 +233,15 @@ class Table:
             return _Version(
                 **saved | {"listings": [_Listing(**each) for each in saved["listings"]]}
             )
-        if self._starts_from:
-            adopted = _Listing(files.qualified(self.spark, self._starts_from))
-            return _Version(0, self.spec.columns, [adopted])
-        return _Version(0, self.spec.columns, [])
+        if not self._starts_from:
+            return _Version(0, self.spec.columns, [])
+
+        source = Table(self.spark, self.spec, files.qualified(self.spark, self._starts_from))
+        if not source.version:
+            return _Version(0, self.spec.columns, [_Listing(source.path)])
+        original = source._load()
+        listings = [replace(each, folder=source._resolve(each)) for each in original.listings]
+        return replace(original, number=0, listings=listings)
 
     def _load_checked(self) -> _Version:
         current = self._load()

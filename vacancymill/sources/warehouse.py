@@ -28,7 +28,7 @@ def export_path(folder: str, spec: TableSpec) -> str:
 class Warehouse:
     """The tables under ``root``; ``warehouse[spec]`` opens one.
 
-    A table that does not exist yet starts as its namesake in the export ``starts_from``, if that
+    A table that does not exist yet starts as its namesake in the folder ``starts_from``, if that
     has one, and empty otherwise.
     """
 
@@ -42,11 +42,18 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"), starts_from)
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        seed = self.starts_from and export_path(self.starts_from, spec)
-        if seed and not files.exists(self.spark, seed):
-            seed = None
+        folder = self.starts_from
+        places = [f"{folder}/{spec.name}", export_path(folder, spec)] if folder else []
+        seed = next((place for place in places if files.exists(self.spark, place)), None)
         return Table(self.spark, spec, self.path(spec.name), seed)
 
+    def existing(self, spec: TableSpec) -> Table:
+        """A job's input. Taking a mistyped location for an empty table could clear good results."""
+        table = self[spec]
+        if not table.exists:
+            raise FileNotFoundError(f"there is no table at {table.path}")
+        return table
+
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
@@ -54,7 +61,7 @@ class Warehouse:
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read a table of a warehouse or an export with its declared schema."""
     table = Warehouse(spark, folder)[spec]
-    if table.version:
+    if table.exists:
         return table.read()
     return spark.read.schema(spec.ddl).parquet(export_path(folder, spec))
 

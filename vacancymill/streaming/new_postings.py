@@ -38,10 +38,15 @@ def track_new_postings(warehouse: Warehouse, arrivals: FileFeed) -> None:
     turn = F.struct(*ARRIVAL_ORDER)
 
     def absorb(batch: MicroBatch) -> None:
-        known = firsts.read().select("job_id", turn.alias("known"))
+        arrived = first_per_key(batch.rows, ["job_id"], ARRIVAL_ORDER)
+        known = (
+            firsts.read()
+            .join(batch.rows.select("job_id").distinct(), "job_id", "left_semi")
+            .select("job_id", turn.alias("known"))
+        )
+        is_first = F.isnull("known") | (turn < F.col("known"))
         earlier, touched = stage_measured(
-            known.join(first_per_key(batch.rows, ["job_id"], ARRIVAL_ORDER), "job_id", "right")
-            .where(F.isnull("known") | (turn < F.col("known"))),
+            known.join(arrived, "job_id", "right").where(is_first),
             gained=F.collect_set(firsts.day),
             lost=F.collect_set(F.to_date("known.ingested_at")),
         )
