@@ -2,34 +2,64 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
+from tests.builders import tuples
 from tests.comparison import assert_matches_sql
 from vacancymill.catalog import QUERIES
+from vacancymill.operators.ordered import MIN_SLICE_ROWS
 from vacancymill.sql_text import sql_text, statement_files
 
 STATED = sorted(QUERIES.keys() & statement_files().keys())
 UNSTATED = sorted(QUERIES.keys() - statement_files().keys())
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_supplied_tables(spark, supplied, name):
-    row_count = assert_matches_sql(QUERIES[name](spark, supplied), sql_text(name), supplied)
-    assert row_count > 0
+@pytest.fixture(scope="module", params=["supplied", "awkward", "vacant"])
+def tables(request) -> str:
+    return request.param
 
 
-@pytest.mark.usefixtures("tiny_slices")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward, name):
-    row_count = assert_matches_sql(QUERIES[name](spark, awkward), sql_text(name), awkward)
-    assert row_count > 0
+@pytest.fixture(scope="module")
+def comparisons(spark, request, tables) -> Iterator[dict[str, Future]]:
+    """Runs the selected comparisons a few at a time, as a single one leaves most cores idle."""
+    folder = request.getfixturevalue(tables)
+    selected = [
+        item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames
+    ]
+
+    def compare(name: str) -> int:
+        return assert_matches_sql(QUERIES[name](spark, folder), sql_text(name), folder)
+
+    if tables == "awkward":
+        spark.conf.set(MIN_SLICE_ROWS, "4")
+    pool = ThreadPoolExecutor(4)
+    yield {
+        case["name"]: pool.submit(compare, case["name"])
+        for case in selected
+        if case["tables"] == tables
+    }
+    pool.shutdown(cancel_futures=True)
+    spark.conf.unset(MIN_SLICE_ROWS)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, vacant, name):
-    assert_matches_sql(QUERIES[name](spark, vacant), sql_text(name), vacant)
+def test_query_matches_its_statement(comparisons, tables, name):
+    row_count = comparisons[name].result()
+    assert row_count > 0 or tables == "vacant"
 
 
 @pytest.mark.parametrize("name", UNSTATED)
 def test_estimates_and_models_of_empty_tables_are_empty(spark, vacant, name):
     assert QUERIES[name](spark, vacant).collect() == []
+
+
+@pytest.mark.parametrize(
+    "statement",
+    ["SELECT 2 AS n", "SELECT 1 AS m", "SELECT 1::BIGINT AS n", "SELECT unnest([1, 1]) AS n"],
+)
+def test_the_comparison_notices_other_values_names_types_and_counts(spark, vacant, statement):
+    with pytest.raises(AssertionError):
+        assert_matches_sql(tuples(spark, "n int", [(1,)]), statement, vacant)

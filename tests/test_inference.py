@@ -14,10 +14,12 @@ from tests.builders import at, by_id, call, frame
 from tests.comparison import assert_same_rows
 from tests.faults import crash_on_publish
 from tests.models import BROKEN, SPENT, Journal, scripted_model
+from vacancymill.functions.base import utc_now
 from vacancymill.operators.inference import ask_model
 from vacancymill.schemas import MODEL_CALLS, MODEL_REPLIES
 from vacancymill.sources.clients import ChatClient, advised_wait, recorded_model
 from vacancymill.sources.model import CallPolicy, Quota, Request, Response, settle
+from vacancymill.sources.warehouse import Warehouse
 
 REQUEST = Request("1", "role", "a prompt")
 FINE = Response(200, "fine")
@@ -52,8 +54,9 @@ def test_retry_policy(responses, status, attempts, pauses):
     outcome = settle(
         lambda request: responses[request.attempt], REQUEST, CallPolicy(wait=waited.append), 8
     )
-    assert outcome[2:] == (status, "fine" if status == "ok" else None, attempts, sum(pauses))
-    assert waited == pauses
+    assert (outcome.status, outcome.reply) == (status, "fine" if status == "ok" else None)
+    assert outcome.attempts == len(json.loads(outcome.calls)) == attempts
+    assert (outcome.paused_s, waited) == (sum(pauses), pauses)
 
 
 def test_each_worker_paces_itself_to_its_share_of_the_tokens():
@@ -65,9 +68,9 @@ def test_each_worker_paces_itself_to_its_share_of_the_tokens():
 
 
 def test_a_restart_asks_only_for_what_has_no_stored_reply(spark, warehouse, tmp_path):
-    log, first, second = warehouse[MODEL_REPLIES], Journal(tmp_path), Journal(tmp_path)
+    first, second = Journal(tmp_path), Journal(tmp_path)
     outcomes = ask_model(
-        prompts(spark, 3), scripted_model({("1", "role"): BROKEN}, first), log, at()
+        prompts(spark, 3), scripted_model({("1", "role"): BROKEN}, first), warehouse, at()
     )
     assert (
         by_id(outcomes, "status")
@@ -77,18 +80,20 @@ def test_a_restart_asks_only_for_what_has_no_stored_reply(spark, warehouse, tmp_
     assert len(first.entries()) == 3
 
     outcomes = ask_model(
-        prompts(spark, 4).where("turn > 0"), scripted_model(on_call=second), log, at(1)
+        prompts(spark, 4).where("turn > 0"), scripted_model(on_call=second), warehouse, at(1)
     )
     assert by_id(outcomes, "status") == dict.fromkeys("123", "ok")
     assert second.entries() == ["1 role", "3 role"]
 
 
 def test_a_crash_loses_only_the_wave_that_was_under_way(spark, warehouse, tmp_path):
-    log, journal = warehouse[MODEL_REPLIES], Journal(tmp_path)
+    journal = Journal(tmp_path)
     model = scripted_model(on_call=journal, prompts_per_commit=4)
     with crash_on_publish(MODEL_REPLIES, survive=2):
-        ask_model(prompts(spark, 16), model, log, at())
-    assert ask_model(prompts(spark, 16), model, log, at()).where("status = 'ok'").count() == 16
+        ask_model(prompts(spark, 16), model, warehouse, at())
+    assert (
+        ask_model(prompts(spark, 16), model, warehouse, at()).where("status = 'ok'").count() == 16
+    )
     assert len(journal.entries()) == 16 + 4
 
 
@@ -97,21 +102,33 @@ def test_a_spent_quota_stops_all_later_calls(spark, warehouse, tmp_path):
     model = scripted_model(
         {("4", "role"): SPENT}, journal, stop_when_exhausted=True, workers=1, prompts_per_commit=3
     )
-    outcomes = ask_model(prompts(spark, 12), model, warehouse[MODEL_REPLIES], at())
+    outcomes = ask_model(prompts(spark, 12), model, warehouse, at())
     assert by_id(outcomes, "status") == dict.fromkeys("0123", "ok") | {"4": "exhausted"}
     assert len(journal.entries()) == 5
 
 
 def test_workers_and_runs_share_one_daily_quota(spark, warehouse, tmp_path):
-    log, journal = warehouse[MODEL_REPLIES], Journal(tmp_path)
+    journal = Journal(tmp_path)
     model = scripted_model(on_call=journal, workers=3, quota=Quota(requests_per_day=10))
     calls_so_far = []
     for now in (at(), at(hours=5), at(1)):
-        ask_model(prompts(spark, 90), model, log, now)
+        ask_model(prompts(spark, 90), model, warehouse, now)
         calls_so_far.append(len(journal.entries()))
     assert calls_so_far == [10, 10, 20]
 
 
+def test_live_calls_are_recorded_and_can_be_replayed(spark, warehouse):
+    model = scripted_model({("1", "role"): limited(0.5), ("2", "role"): BROKEN})
+    started = utc_now()
+    live = ask_model(prompts(spark, 3), model, warehouse, started)
+
+    calls = warehouse[MODEL_CALLS].read()
+    assert len({row.call_id for row in calls.collect()}) == 1 + 8 + 1
+    assert all(started <= row.called_at <= utc_now() for row in calls.collect())
+    replayed = ask_model(prompts(spark, 3), recorded_model(calls), Warehouse.scratch(spark), at())
+    assert_same_rows(replayed, live)
+
+
 def test_replay_follows_the_recorded_order_and_counts_copies_once(spark, warehouse):
     calls = [
         call(1, "0", "role", "too late", called_at=at(1)),
@@ -120,7 +137,7 @@ def test_replay_follows_the_recorded_order_and_counts_copies_once(spark, warehou
         *(call(10 + number, "1", "role", http_status=429) for number in range(500)),
     ]
     model = recorded_model(frame(spark, MODEL_CALLS, calls))
-    outcomes = ask_model(prompts(spark, 3), model, warehouse[MODEL_REPLIES], at())
+    outcomes = ask_model(prompts(spark, 3), model, warehouse, at())
     assert_same_rows(
         outcomes.drop("task"),
         [

@@ -12,7 +12,8 @@ from tests.comparison import assert_same_rows
 from vacancymill.operators.keys import KeyViolation, SchemaMismatch
 from vacancymill.schemas import TableSpec
 from vacancymill.sources import files, sinks
-from vacancymill.sources.tables import Table
+from vacancymill.sources.tables import ConcurrentChange, Table
+from vacancymill.sources.warehouse import Warehouse
 
 NOTES = TableSpec("notes", "id string, noted date, text string", key=("id",), dated_by="noted")
 STORED = [("a", day(0), "one"), ("b", day(0), "two"), ("c", day(1), "three")]
@@ -106,6 +107,27 @@ def test_unpublished_writes_are_invisible_and_readers_keep_their_state(table, no
     assert table.read().count() == 1
 
 
+def test_a_rewrite_that_was_overtaken_is_refused(table, notes):
+    rewritten = table.write(table.read([day(0)]))
+    sinks.insert(table, notes(("d", day(0), "meanwhile")))
+    with pytest.raises(ConcurrentChange):
+        table.publish(rewritten, replacing=[day(0)])
+    assert table.read().count() == 4
+
+
+def test_a_private_copy_of_a_warehouse_leaves_the_original_alone(spark, warehouse, table, notes):
+    sinks.replace_days(table, notes(("z", day(1), "new")), [day(1)])
+    copy = Warehouse.scratch(spark, warehouse.root).existing(NOTES)
+    sinks.replace_days(copy, notes(), [day(0)])
+    assert_same_rows(copy.read(), [("z", day(1), "new")])
+    assert table.read().count() == 3
+
+
+def test_a_missing_input_is_an_error_rather_than_an_empty_table(warehouse):
+    with pytest.raises(FileNotFoundError):
+        warehouse.existing(NOTES)
+
+
 def test_reading_a_day_opens_only_the_batches_that_hold_it(table, notes):
     latest = sinks.insert(table, notes(("d", day(5), "late")))
     assert set(table.read([day(5)]).inputFiles()) == set(latest.rows.inputFiles())

@@ -157,13 +157,13 @@ def _stream(spark: SparkSession, args: Namespace) -> dict:
     """Process what has arrived since a stream last ran, then stop."""
     warehouse = _warehouse(spark, args)
 
-    def source() -> FileFeed:
-        if not args.source:
-            raise SystemExit(f"the stream {args.what} needs --source")
-        return FileFeed(args.source, args.files_per_batch)
-
     def following(spec: TableSpec) -> FileFeed:
-        return FileFeed.following(warehouse[spec], args.files_per_batch)
+        return FileFeed.following(warehouse.existing(spec), args.files_per_batch)
+
+    def source(default: TableSpec | None = None) -> FileFeed:
+        if not (args.source or default):
+            raise SystemExit(f"the stream {args.what} needs --source")
+        return FileFeed(args.source, args.files_per_batch) if args.source else following(default)
 
     match args.what:
         case "postings":
@@ -173,13 +173,13 @@ def _stream(spark: SparkSession, args: Namespace) -> dict:
         case "spells":
             spells.track_listing_spells(warehouse, source())
         case "rate-limits":
-            aggregates.track_rate_limits(warehouse, source())
+            aggregates.track_rate_limits(warehouse, source(MODEL_CALLS))
         case "reply-delays":
-            reply_join.track_reply_delays(warehouse, following(BRONZE), source())
+            reply_join.track_reply_delays(warehouse, following(BRONZE), source(MODEL_CALLS))
         case "weekly-skills":
-            aggregates.track_weekly_skills(warehouse, following(BRONZE), _rules(spark, args).terms)
+            aggregates.track_weekly_skills(warehouse, source(BRONZE), _rules(spark, args).terms)
         case "salaries":
-            aggregates.track_salaries(warehouse, following(SILVER))
+            aggregates.track_salaries(warehouse, source(SILVER))
     return {"caught_up": args.what}
 
 
@@ -269,7 +269,7 @@ def build_parser() -> ArgumentParser:
     command = add("stream", _stream, stored, model)
     streams = "postings new-postings spells rate-limits reply-delays weekly-skills salaries"
     command.add_argument("what", choices=streams.split())
-    command.add_argument("--source", help="the folder in which pages, deliveries or calls arrive")
+    command.add_argument("--source", help="a folder of arriving files; default: the stored table")
     command.add_argument("--files-per-batch", type=int)
 
     add("compact", _compact, stored).add_argument("table", choices=_TABLES)

@@ -25,7 +25,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _relink(arcs: DataFrame, neighbourhood: DataFrame) -> DataFrame:
     """Give each arc the ``hub`` of its node: the smallest of the node and its neighbourhood."""
     hubs = neighbourhood.groupBy("node").agg(F.least(F.min("other"), "node").alias("hub"))
-    return arcs.join(hubs, "node")
+    return arcs.join(stage(hubs), "node")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -53,10 +53,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = stage(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b"))
     moved = True
     while moved:
-        stepped = (
-            _small_star(_large_star(links)).groupBy("a", "b").agg(F.bool_or("moved").alias("moved"))
-        )
-        links, measured = stage_measured(stepped, moved=F.bool_or("moved"))
+        stepped = _small_star(_large_star(links))
+        distinct = stepped.groupBy("a", "b").agg(F.bool_or("moved").alias("moved"))
+        links, measured = stage_measured(distinct, moved=F.bool_or("moved"))
         links, moved = links.drop("moved"), measured["moved"]
     return links.selectExpr("explode(array(a, b)) AS node", "a AS component").distinct()
 

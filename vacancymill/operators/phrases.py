@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vacancymill.functions.text import fold_case, mentions, split_words
 from vacancymill.operators.frames import first_per_key
-from vacancymill.operators.staging import stage_measured
+from vacancymill.operators.staging import stage, stage_measured
 
 BROADCAST_BYTES = 128 * 2**20
 _ROW_OVERHEAD_BYTES = 100
@@ -27,13 +27,13 @@ def _anchored(vocabulary: DataFrame) -> DataFrame:
     word that starts thousands of names from multiplying the candidates. A symbol, which many texts
     have, is only chosen for a name without any word.
     """
-    tokens = (
+    tokens = stage(
         vocabulary.select("name", fold_case("name").alias("folded"))
         .distinct()
         .withColumn("token", F.explode(_tokens("folded", with_symbols=True)))
         .withColumn("is_symbol", ~F.col("token").rlike("[a-z0-9]"))
     )
-    counted = tokens.join(tokens.groupBy("token").count(), "token")
+    counted = tokens.join(stage(tokens.groupBy("token").count()), "token")
     preference = ["is_symbol", "count", F.desc(F.length("token")), "token"]
     return first_per_key(counted, ["name"], preference).drop("count")
 

@@ -51,7 +51,8 @@ def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage, and it gives Spark the true size of the rows: a staged side of a join
-    is broadcast if it is under the session's threshold and is shuffled otherwise.
+    is broadcast if it is under the session's threshold. Otherwise it is shuffled, and adaptive
+    execution can split a hot key, which it cannot in a join straight onto an aggregate's output.
     """
     path = scratch_path(rows.sparkSession, "staged")
     rows.write.parquet(path)

@@ -25,7 +25,7 @@ from vacancymill.operators.staging import stage_measured
 from vacancymill.plans.enrichment import FROM_MODEL, ROLE, SKILLS, Enricher
 from vacancymill.plans.gold import arrivals_by_day
 from vacancymill.rules import Rules
-from vacancymill.schemas import BRONZE, DEMAND_HISTORY, MODEL_REPLIES, SILVER
+from vacancymill.schemas import BRONZE, DEMAND_HISTORY, SILVER
 from vacancymill.sources.model import EXHAUSTED, OK, Model
 from vacancymill.sources.sinks import update_by_key
 from vacancymill.sources.warehouse import Warehouse, spread
@@ -115,7 +115,7 @@ def backfill_with_model(
         return BackfillReport(outcomes[0])
 
     silver = warehouse.existing(SILVER)
-    enricher = Enricher(model, warehouse[MODEL_REPLIES], rules, now or utc_now())
+    enricher = Enricher(model, warehouse, rules, now or utc_now())
     waiting_days = (
         silver.read()
         .groupBy(silver.day.alias("day"))

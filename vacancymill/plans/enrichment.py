@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from vacancymill.operators.inference import ask_model
 from vacancymill.operators.staging import stage
 from vacancymill.rules import OTHER_ROLE, Role, Rules, Term
 from vacancymill.sources.model import EXHAUSTED, OK, Model
-from vacancymill.sources.tables import Table
+from vacancymill.sources.warehouse import Warehouse
 
 SKILLS = "skills"
 ROLE = "role"
@@ -67,14 +68,14 @@ def tag_with_keywords(postings: DataFrame, terms: Sequence[Term]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Enricher:
-    """Asks ``model`` about postings, keeping its replies in ``log``.
+    """Asks ``model`` about postings, keeping its replies in ``warehouse``.
 
-    The methods read their input more than once, so it should be a stored or staged table with one
-    row per ``job_id``.
+    The methods read their input more than once, so it should be cheap to compute. It has one row
+    per ``job_id``.
     """
 
     model: Model
-    log: Table
+    warehouse: Warehouse
     rules: Rules
     now: datetime
 
@@ -84,24 +85,19 @@ class Enricher:
         The oldest postings are asked about first. Those for which no quota was left count as
         exhausted, and model skills are cleaned against the posting's own text.
         """
-        wanted = [
-            F.struct(
-                F.lit(task).alias("task"), build_prompt(task, self.rules.roles).alias("prompt")
-            )
-            for task in tasks
-        ]
-        turn = F.struct(oldest_by, "job_id").alias("turn")
-        prompts = postings.select("job_id", turn, F.inline(F.array(*wanted)))
-        outcomes = ask_model(prompts, self.model, self.log, self.now, self._is_reusable())
+        texts = F.array(*(build_prompt(task, self.rules.roles) for task in tasks))
+        prompts = postings.select("job_id", oldest_by, F.posexplode(texts).alias("step", "prompt"))
+        prompts = prompts.select(
+            "job_id",
+            F.get(F.lit(list(tasks)), "step").alias("task"),
+            "prompt",
+            F.struct(oldest_by, "job_id", "step").alias("turn"),
+        )
+        outcomes = ask_model(prompts, self.model, self.warehouse, self.now, self._is_reusable())
 
         for task in tasks:
-            replies = outcomes.where(F.col("task") == task)
-            answers = (
-                self._skill_answers(replies) if task == SKILLS else self._role_answers(replies)
-            )
-            postings = postings.join(answers, "job_id", "left").fillna(
-                {f"{task}_status": EXHAUSTED}
-            )
+            answered = postings.join(self._answers(outcomes, task), "job_id", "left")
+            postings = answered.fillna({f"{task}_status": EXHAUSTED})
         if SKILLS not in tasks:
             return postings
         cleaned = clean_skills("model_skills", posting_text(), self.rules.aliases)
@@ -137,15 +133,16 @@ class Enricher:
         is_from_today = F.to_date("asked_at") == date_literal(self.now.date())
         return is_from_today | (F.col("task") != SKILLS) | F.isnotnull(parse_skill_reply())
 
-    def _skill_answers(self, replies: DataFrame) -> DataFrame:
-        status = f"if(status = '{OK}' AND model_skills IS NULL, '{UNPARSEABLE}', status)"
-        parsed = replies.withColumn("model_skills", parse_skill_reply())
-        return parsed.selectExpr("job_id", f"{status} AS skills_status", "model_skills")
-
-    def _role_answers(self, replies: DataFrame) -> DataFrame:
-        role = normalize_role_reply("reply", self.rules.roles)
-        return replies.select(
-            "job_id", F.col("status").alias("role_status"), role.alias("model_role")
+    def _answers(self, outcomes: DataFrame, task: str) -> DataFrame:
+        readers = {
+            SKILLS: parse_skill_reply,
+            ROLE: partial(normalize_role_reply, roles=self.rules.roles),
+        }
+        status = f"if(status = '{OK}' AND answer IS NULL, '{UNPARSEABLE}', status)"
+        return (
+            outcomes.where(F.col("task") == task)
+            .withColumn("answer", readers[task]("reply"))
+            .selectExpr("job_id", f"{status} AS {task}_status", f"answer AS model_{task}")
         )
 
     def _with_fallback(self, answered: DataFrame, use_model: Column) -> DataFrame:

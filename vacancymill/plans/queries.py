@@ -28,7 +28,6 @@ from vacancymill.schemas import (
     BRONZE,
     DEMAND_HISTORY,
     MODEL_CALLS,
-    MODEL_REPLIES,
     REJECTED_POSTINGS,
     ROLE_SKILL_HISTORY,
     SALARY_HISTORY,
@@ -122,8 +121,8 @@ def replayed_model(spark: SparkSession, sf_dir: str) -> Model:
 
 
 def replaying_enricher(spark: SparkSession, sf_dir: str) -> Enricher:
-    log = Warehouse.scratch(spark)[MODEL_REPLIES]
-    return Enricher(replayed_model(spark, sf_dir), log, load_rules(spark, sf_dir), utc_now())
+    warehouse = Warehouse.scratch(spark)
+    return Enricher(replayed_model(spark, sf_dir), warehouse, load_rules(spark, sf_dir), utc_now())
 
 
 def batch_infer(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -136,8 +135,8 @@ def batch_infer(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy("job_id", "task")
         .agg(F.min("called_at").alias("turn"), F.lit("").alias("prompt"))
     )
-    log = Warehouse.scratch(spark)[MODEL_REPLIES]
-    return ask_model(prompts, replayed_model(spark, sf_dir), log, utc_now())
+    warehouse = Warehouse.scratch(spark)
+    return ask_model(prompts, replayed_model(spark, sf_dir), warehouse, utc_now())
 
 
 def parse_skill_replies(spark: SparkSession, sf_dir: str) -> DataFrame:

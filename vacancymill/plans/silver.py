@@ -19,7 +19,7 @@ from vacancymill.operators.frames import without_keys_of
 from vacancymill.operators.staging import stage_measured
 from vacancymill.plans.enrichment import Enricher, tag_with_keywords
 from vacancymill.rules import Rules
-from vacancymill.schemas import BRONZE, MODEL_REPLIES, SILVER
+from vacancymill.schemas import BRONZE, SILVER
 from vacancymill.sources.model import Model
 from vacancymill.sources.tables import Append, Batch, Table
 from vacancymill.sources.warehouse import Warehouse, spread
@@ -79,7 +79,7 @@ def transform_new_postings(
         logger.warning("No model is configured, so skills come from the keyword fallback.")
         enriched = tag_with_keywords(pending, rules.terms)
     else:
-        enriched = Enricher(model, warehouse[MODEL_REPLIES], rules, now).enrich(pending)
+        enriched = Enricher(model, warehouse, rules, now).enrich(pending)
 
     stamped = with_typed_fields(enriched).withColumn("transformed_at", timestamp_literal(now))
     batch = silver.write(stamped)

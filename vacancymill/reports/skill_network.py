@@ -48,10 +48,9 @@ def _with_each_count(pairs: DataFrame, counts: DataFrame, within: Sequence[str]
 def skill_pairs(silver: DataFrame) -> DataFrame:
     """Every pair of skills that share a posting in a country, and its lift over chance."""
     country = ["country"]
+    counts = stage(postings_per_skill(silver, country))
     return (
-        _with_each_count(
-            co_occurrences(silver, country), postings_per_skill(silver, country), country
-        )
+        _with_each_count(co_occurrences(silver, country), counts, country)
         .join(silver.groupBy(country).count(), country)
         .selectExpr(
             "country",
@@ -81,10 +80,8 @@ def skill_families(silver: DataFrame, min_shared: int = 2, min_overlap: float =
     overlap = F.expr("weight / (postings_a + postings_b - weight)")
     links = _with_each_count(pairs, counts).where(overlap >= min_overlap)
 
-    members = connected_components(links).withColumnsRenamed(
-        {"node": "skill", "component": "family"}
-    )
-    sized = members.join(members.groupBy("family").count(), "family")
+    members = connected_components(links).selectExpr("node AS skill", "component AS family")
+    sized = members.join(stage(members.groupBy("family").count()), "family")
     return counts.join(sized, "skill", "left").selectExpr(
         "skill",
         "postings",

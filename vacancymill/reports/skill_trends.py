@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancymill.functions.base import constant
+from vacancymill.functions.base import constant, date_literal
 from vacancymill.functions.filters import has_model_skills
 from vacancymill.functions.measures import or_zero, percent
 from vacancymill.functions.skills import (
@@ -89,9 +89,10 @@ def skill_crossover(dated: DataFrame, core: list[str], role: str = FOCUS_ROLE) -
 
 def emerging_skills(dated: DataFrame, rules: Rules) -> DataFrame:
     """Skills that the model found and the keyword vocabulary lacks: since when, and how widely."""
-    names = F.array_except(
-        lowercased(canonical_skills("skills", rules.aliases)),
-        constant([term.text.lower() for term in rules.terms], "array<string>"),
+    known = constant([term.text.lower() for term in rules.terms], "array<string>")
+    names = F.filter(
+        F.array_distinct(lowercased(canonical_skills("skills", rules.aliases))),
+        lambda name: ~F.array_contains(known, name),
     )
     # Postings with no new skill are kept, under no employer, because they too set the last day.
     sightings, measured = stage_measured(
@@ -101,7 +102,7 @@ def emerging_skills(dated: DataFrame, rules: Rules) -> DataFrame:
         .count(),
         last_day=F.max("day"),
     )
-    is_recent = F.date_diff(F.lit(measured["last_day"]), "day") < RECENT_DAYS
+    is_recent = F.date_diff(date_literal(measured["last_day"]), "day") < RECENT_DAYS
     return (
         sightings.where("skill IS NOT NULL")
         .groupBy("skill")

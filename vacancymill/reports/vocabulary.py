@@ -95,17 +95,16 @@ def tagger_model_agreement(silver: DataFrame, rules: Rules) -> DataFrame:
     for term in rules.terms:
         by_lowercase.setdefault(term.text.lower(), []).append(term.text)
     terms_of = constant(by_lowercase, "map<string,array<string>>")
-    listed = F.array_intersect(
-        lowercased(canonical_skills("skills", rules.aliases)), F.map_keys(terms_of)
+    listed = F.transform(
+        canonical_skills("skills", rules.aliases),
+        lambda name: F.try_element_at(terms_of, F.lower(name)),
     )
 
     counts = (
         silver.where(has_model_skills())
         .select(
             tag_skills(posting_text(), rules.terms).alias("by_tagger"),
-            F.flatten(F.transform(listed, lambda name: F.try_element_at(terms_of, name))).alias(
-                "by_model"
-            ),
+            F.flatten(F.array_compact(listed)).alias("by_model"),
         )
         .withColumn("term", F.explode(F.array_union("by_tagger", "by_model")))
         .selectExpr(

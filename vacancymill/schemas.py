@@ -141,7 +141,7 @@ REJECTED_ARRIVALS = replace(ARRIVALS, name="rejected_arrivals")
 MODEL_REPLIES = TableSpec(
     "model_replies",
     """job_id string, task string, status string, reply string, attempts int, paused_s double,
-    asked_at timestamp_ntz""",
+    calls string, asked_at timestamp_ntz""",
     key=("job_id", "task", "asked_at"),
     dated_by="asked_at",
 )

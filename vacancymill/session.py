@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording a Python call site for every expression triples the time to build a plan.
+    # Recording a Python call site for every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A daily run or one streaming batch generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _EVERYWHERE = {

@@ -78,7 +78,7 @@ def _replay(request: Request) -> Response | None:
     return Response(**script[request.attempt]) if request.attempt < len(script) else None
 
 
-REPLAY = CallPolicy(wait=_do_not_wait, stop_when_exhausted=False)
+REPLAY = CallPolicy(wait=_do_not_wait, stop_when_exhausted=False, record_calls=False)
 
 
 def recorded_model(calls: DataFrame, policy: CallPolicy = REPLAY) -> Model:

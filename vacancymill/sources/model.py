@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from collections.abc import Callable, Iterable, Iterator
@@ -41,7 +42,11 @@ class Response(NamedTuple):
 
 
 class Outcome(NamedTuple):
-    """How a prompt ended after all attempts. ``reply`` is only set with the status ``ok``."""
+    """How a prompt ended after all attempts.
+
+    ``reply`` is only set with the status ``ok``. ``calls`` is a JSON array of every response with
+    its time in ``micros``, if the policy records them.
+    """
 
     job_id: str
     task: str
@@ -49,6 +54,7 @@ class Outcome(NamedTuple):
     reply: str | None
     attempts: int
     paused_s: float
+    calls: str | None
 
 
 # A client returns None if it could not place the call at all.
@@ -73,7 +79,8 @@ class CallPolicy:
 
     ``pace_s`` is a pause after every answer, and ``wait`` is how to pause. ``workers`` limits the
     concurrent clients. Replies are stored after every ``prompts_per_commit`` prompts, which is
-    the most that a stopped job has to ask again.
+    the most that a stopped job has to ask again. With ``record_calls`` every single call is kept,
+    for the reports on quota use and for replaying.
     """
 
     max_attempts: int = 8
@@ -86,6 +93,7 @@ class CallPolicy:
     workers: int | None = None
     prompts_per_commit: int | None = None
     quota: Quota | None = None
+    record_calls: bool = True
 
     def __post_init__(self) -> None:
         if self.quota and not self.workers:
@@ -124,12 +132,17 @@ def _call(client: Client, request: Request) -> Response | None:
         return Response(None)
 
 
+def _as_json(calls: list[tuple[int, Response]]) -> str:
+    return json.dumps([{"micros": micros, **response._asdict()} for micros, response in calls])
+
+
 def settle(client: Client, request: Request, policy: CallPolicy, max_attempts: int) -> Outcome:
     """Send one prompt until it is answered, fails or runs into a lasting rate limit."""
-    status, reply, attempts, paused_s = EXHAUSTED, None, 0, 0.0
-    while attempts < max_attempts:
-        response = _call(client, request._replace(attempt=attempts))
-        attempts += response is not None
+    status, reply, calls, paused_s = EXHAUSTED, None, [], 0.0
+    while len(calls) < max_attempts:
+        response = _call(client, request._replace(attempt=len(calls)))
+        if response is not None:
+            calls.append((time.time_ns() // 1_000, response))
         match response:
             case (200, str(reply), _, _):
                 status = OK
@@ -144,7 +157,8 @@ def settle(client: Client, request: Request, policy: CallPolicy, max_attempts: i
             case _:
                 status = ERROR
         break
-    return Outcome(request.job_id, request.task, status, reply, attempts, paused_s)
+    record = _as_json(calls) if policy.record_calls else None
+    return Outcome(request.job_id, request.task, status, reply, len(calls), paused_s, record)
 
 
 def settle_in_turn(

@@ -8,7 +8,7 @@ to a new batch folder, and a small version file, created last, lists the batches
 
 A batch may replace whole days of the batches before it. No file is ever changed or removed, so a
 stopped job leaves the table as it was, and a reader keeps the state that it started with. A table
-has one writer at a time.
+should have one writer at a time; a write that another has overtaken is refused.
 """
 
 from __future__ import annotations
@@ -32,14 +32,19 @@ from vacancymill.sources import files
 UNDATED = date(1970, 1, 1)
 
 
+class ConcurrentChange(RuntimeError):
+    """Another job changed the table while a batch was being written. Run the job again."""
+
+
 @dataclass(frozen=True)
 class Batch:
-    """Rows that were written for a table. They are part of it once they are published."""
+    """Rows written for the version ``based_on`` of a table. They count once they are published."""
 
     folder: str
     rows: DataFrame
     row_count: int
     days: frozenset[date]
+    based_on: int
 
 
 @dataclass(frozen=True)
@@ -152,7 +157,7 @@ class Table:
 
     def write(self, rows: DataFrame) -> Batch:
         """Write ``rows`` to a new folder that no reader sees yet."""
-        folder = f"batch-{uuid4().hex}"
+        folder, version = f"batch-{uuid4().hex}", self.version
         measured = write_measured(
             conform(rows, self.spec),
             f"{self.path}/{folder}",
@@ -162,11 +167,11 @@ class Table:
         if measured["incomplete"]:
             raise KeyViolation(f"{self.spec.name}: null in one of {self.spec.required}")
         written = self._parquet([f"{self.path}/{folder}"])
-        return Batch(folder, written, measured["row_count"], frozenset(measured["days"]))
+        return Batch(folder, written, measured["row_count"], frozenset(measured["days"]), version)
 
     def empty_batch(self) -> Batch:
         """What a job returns when it had nothing to write."""
-        return Batch("", self._scan([]), 0, frozenset())
+        return Batch("", self._scan([]), 0, frozenset(), self.version)
 
     def publish(
         self,
@@ -179,8 +184,13 @@ class Table:
         ``progress`` is saved in the same step, so a job can tell how far it has come.
         """
         current = self._load_checked()
-        kept = (listing.without(_iso(replacing)) for listing in current.listings)
-        listings = [listing for listing in kept if listing.is_live or listing.is_append] + [
+        if any(batch.based_on != current.number for batch in batches):
+            raise ConcurrentChange(self.path)
+
+        replaced = _iso(replacing)
+        kept = (listing.without(replaced) for listing in current.listings)
+        listings = [listing for listing in kept if listing.is_live or listing.is_append]
+        listings += [
             _Listing(batch.folder, sorted(_iso(batch.days)), is_append=not replacing)
             for batch in batches
             if batch.row_count
@@ -202,12 +212,20 @@ class Table:
         ]
 
     def folders(self) -> list[str]:
-        """The folders in use. Other batch folders only hold superseded or unfinished writes."""
+        """The folders in use.
+
+        Other batch folders hold superseded or unfinished writes. They can go once running readers
+        have finished and the streams that follow the table have caught up.
+        """
         return [self._resolve(listing) for listing in self._load().listings if listing.is_live]
 
     def _among(self, days: Collection[str]) -> Column:
-        dates = ", ".join(f"DATE '{day}'" for day in sorted(days))
-        return F.expr(f"{self._day} IN ({dates})") if days else F.lit(False)
+        if not days:
+            return F.lit(False)
+        # Unlike the list, the range is pushed down to Parquet's row groups.
+        dates = [f"DATE '{day}'" for day in sorted(days)]
+        in_range = f"{self._day} >= {dates[0]} AND {self._day} <= {dates[-1]}"
+        return F.expr(f"{in_range} AND {self._day} IN ({', '.join(dates)})")
 
     def _resolve(self, listing: _Listing) -> str:
         return listing.folder if "/" in listing.folder else f"{self.path}/{listing.folder}"
@@ -230,9 +248,8 @@ class Table:
     def _load(self) -> _Version:
         if number := self.version:
             saved = json.loads(files.read_text(self.spark, self._version_file(number)))
-            return _Version(
-                **saved | {"listings": [_Listing(**each) for each in saved["listings"]]}
-            )
+            listings = [_Listing(**each) for each in saved.pop("listings")]
+            return _Version(listings=listings, **saved)
         if not self._starts_from:
             return _Version(0, self.spec.columns, [])
 
