@@ -62,6 +62,13 @@ def test_a_missing_secret_stops_the_job(run, monkeypatch):
         run("enrich", "--model", "https://model.invalid/chat", "small")
 
 
+def test_mistakes_end_in_a_message(run, awkward):
+    with pytest.raises(SystemExit, match="there is no table at"):
+        run("publish")
+    with pytest.raises(SystemExit, match="are: country, role_type"):
+        cli.main(["query", "top_skills_by_role", "role=devops", "--data", awkward])
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()

@@ -117,6 +117,13 @@ def test_workers_and_runs_share_one_daily_quota(spark, warehouse, tmp_path):
     assert calls_so_far == [10, 10, 20]
 
 
+def test_replays_use_no_quota(spark, warehouse):
+    failures = frame(spark, MODEL_CALLS, [call(1, "0", "role", http_status=500)])
+    ask_model(prompts(spark, 1), recorded_model(failures), warehouse, at())
+    live = scripted_model(workers=1, quota=Quota(requests_per_day=1), prompts_per_commit=5)
+    assert by_id(ask_model(prompts(spark, 9), live, warehouse, at()), "status") == {"0": "ok"}
+
+
 def test_live_calls_are_recorded_and_can_be_replayed(spark, warehouse):
     model = scripted_model({("1", "role"): limited(0.5), ("2", "role"): BROKEN})
     started = utc_now()

@@ -135,6 +135,18 @@ def test_a_late_delivery_joins_two_spells_even_in_a_file_that_looks_old(warehous
     assert_same_rows(table.read(), [("a", at(0), at(6), 3)])
 
 
+def test_a_stream_with_a_new_checkpoint_does_not_take_its_batches_for_replays(
+    spark, warehouse, tmp_path
+):
+    successor = Warehouse(spark, str(tmp_path / "successor"), warehouse.root)
+    for number, target in enumerate((warehouse, successor)):
+        path = write_file(
+            tmp_path / f"{number}.parquet", ARRIVALS, [posting("a", arrival_seq=number)]
+        )
+        spells.track_listing_spells(target, FileFeed(path))
+    assert by_id(successor[spells.LISTING_SPELLS].read(), "deliveries") == {"a": 2}
+
+
 def test_refresh_appends_once_and_never_rereads_finished_files(warehouse, tmp_path):
     feed = FileFeed(str(tmp_path / "pages"))
     first = write_file(

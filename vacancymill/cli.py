@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from vacancymill.catalog import QUERIES
 from vacancymill.functions.base import date_literal, utc_now
+from vacancymill.operators.keys import KeyViolation, SchemaMismatch
 from vacancymill.plans import backfills, bronze, fetch, gold, history, migrate, silver, versions
 from vacancymill.plans.daily import run_daily
 from vacancymill.rules import Rules
@@ -27,6 +28,7 @@ from vacancymill.sources.model import Model, Quota
 from vacancymill.sources.pages import read_pages
 from vacancymill.sources.rule_lists import load_rules
 from vacancymill.sources.search import HttpSearch, live_fetcher
+from vacancymill.sources.tables import ConcurrentChange
 from vacancymill.sources.warehouse import Warehouse
 from vacancymill.streaming import aggregates, new_postings, refresh, reply_join, spells
 from vacancymill.streaming.runner import FileFeed
@@ -38,6 +40,16 @@ DATABASE_CREDENTIALS = "VACANCYMILL_DATABASE_CREDENTIALS"
 
 _TABLES = {spec.name: spec for spec in migrate.CORE_TABLES}
 
+# Errors about the input or the settings, which need a message rather than a traceback.
+_REFUSALS = (
+    FileNotFoundError,
+    ConcurrentChange,
+    KeyViolation,
+    SchemaMismatch,
+    bronze.BadPage,
+    fetch.FetchFailed,
+)
+
 
 def _secret(variable: str) -> str:
     if not os.environ.get(variable):
@@ -185,16 +197,19 @@ def _stream(spark: SparkSession, args: Namespace) -> dict:
 
 def _compact(spark: SparkSession, args: Namespace) -> dict:
     """Rewrite a table's many small batches as one."""
-    table = _warehouse(spark, args)[_TABLES[args.table]]
+    table = _warehouse(spark, args).existing(_TABLES[args.table])
     sinks.compact(table)
     return {"folders_in_use": table.folders()}
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Show or save a report, or try a job out on a private copy."""
-    result = QUERIES[args.name](
-        spark, args.data, **dict(each.split("=", 1) for each in args.options)
-    )
+    query = QUERIES[args.name]
+    options = dict(each.partition("=")[::2] for each in args.options)
+    allowed = inspect.getfullargspec(query).kwonlyargs
+    if not options.keys() <= set(allowed):
+        raise SystemExit(f"the options of {args.name} are: {', '.join(allowed) or 'none'}")
+    result = query(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -292,5 +307,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("vacancymill").setLevel(logging.INFO)
-    if report := args.run(build_session(), args):
+    try:
+        report = args.run(build_session(), args)
+    except _REFUSALS as refusal:
+        raise SystemExit(f"{type(refusal).__name__}: {refusal}") from refusal
+    if report:
         print(json.dumps(report))

@@ -7,6 +7,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacancymill.functions.filters import has_skills
 from vacancymill.functions.skills import distinct_skills
 from vacancymill.operators.frames import top_per_key
 from vacancymill.operators.staging import stage_measured
@@ -22,9 +23,8 @@ def cluster_postings(silver: DataFrame, clusters: int = 16, seed: int = 1) -> Da
     Every iteration goes over the distinct skill sets, weighted by their postings, rather than over
     the postings themselves.
     """
-    postings = silver.select("job_id", F.sort_array(distinct_skills()).alias("skills")).where(
-        "array_size(skills) > 0"
-    )
+    skills = F.sort_array(distinct_skills()).alias("skills")
+    postings = silver.select("job_id", skills).where(has_skills())
     skill_sets, measured = stage_measured(postings.groupBy("skills").count())
     if not measured["row_count"]:
         return postings.withColumn("cluster_id", F.lit(0))

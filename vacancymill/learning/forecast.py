@@ -61,9 +61,8 @@ def _market_forecast(history: DataFrame, horizon_days: int) -> list[float]:
 
 def forecast(arrivals: DataFrame, start: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Each segment's ``forecast`` for the days from ``start``, from its earlier arrivals."""
-    history = arrivals.withColumn("offset", F.date_diff("ingest_date", date_literal(start))).where(
-        "offset < 0 AND category IS NOT NULL"
-    )
+    offset = F.date_diff("ingest_date", date_literal(start))
+    history = arrivals.withColumn("offset", offset).where("offset < 0 AND category IS NOT NULL")
     recency = F.pow(F.lit(2.0), F.col("offset") / _SHARE_HALF_LIFE_DAYS)
     segments = history.groupBy(BY_CATEGORY).agg(
         F.sum(F.col("new_postings") * recency).alias("weight")

@@ -6,10 +6,11 @@ another. A suggestion scores by its best predecessor among the visible skills, t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancymill.functions.base import constant
+from vacancymill.functions.filters import has_skills
 from vacancymill.functions.skills import distinct_skills
 from vacancymill.learning.common import TEST, TRAIN, Predictions, in_split, is_held_out
 from vacancymill.operators.frames import top_per_key
@@ -22,9 +23,8 @@ _FADE = 0.7
 _PRIOR_COUNT = 3
 
 
-def _followers(transitions: DataFrame, length: int) -> DataFrame:
+def _followers(transitions: DataFrame, seen: DataFrame, length: int) -> DataFrame:
     """Each skill's ``length`` likeliest ``followers``, best first."""
-    seen = transitions.groupBy("skill").agg(F.sum("count").alias("seen"))
     onward = transitions.where("follower IS NOT NULL")
     entry = F.expr(f"struct(-count / (seen + {_PRIOR_COUNT}) AS cost, follower)")
     return (
@@ -35,6 +35,17 @@ def _followers(transitions: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _candidates(count: int) -> Column:
+    """A visible skill's ``count`` best followers that are not visible, faded by its place."""
+    steps_back = F.array_size("visible") - 1 - F.col("index")
+    fade = F.pow(F.lit(_FADE), steps_back)
+    enough = F.slice("followers", 1, F.array_size("visible") + count)
+    unseen = F.filter(enough, lambda each: ~F.array_contains("visible", each["follower"]))
+    return F.transform(
+        F.slice(unseen, 1, count), lambda each: each.withField("cost", each["cost"] * fade)
+    )
+
+
 def suggest(postings: DataFrame, train: DataFrame, count: int = 5) -> DataFrame:
     """Add ``count`` ``suggestions`` to each row's ``visible`` skills, as learned from ``train``.
 
@@ -47,29 +58,19 @@ def suggest(postings: DataFrame, train: DataFrame, count: int = 5) -> DataFrame:
         .groupBy("skill", F.expr("get(visible, index + 1) AS follower"))
         .count()
     )
-    popular = (
-        transitions.groupBy("skill")
-        .agg(F.sum("count").alias("seen"))
-        .orderBy(F.desc("seen"), "skill")
-    )
-    fallback = constant([row.skill for row in popular.take(length)], "array<string>")
+    seen = transitions.groupBy("skill").agg(F.sum("count").alias("seen"))
+    popular = [row.skill for row in seen.orderBy(F.desc("seen"), "skill").take(length)]
 
-    enough = f"slice(followers, 1, {count} + array_size(visible))"
-    unseen = f"slice(filter({enough}, f -> NOT array_contains(visible, f.follower)), 1, {count})"
-    fade = f"pow({_FADE}D, array_size(visible) - 1 - index)"
-    scored = (
-        f"transform({unseen}, f -> struct(f.cost * {fade} AS cost, f.follower))"
-    )
-    ranked = F.sort_array(F.flatten(F.collect_list(F.expr(scored))))["follower"]
+    ranked = F.sort_array(F.flatten(F.collect_list("candidates")))["follower"]
+    choices = F.array_except(F.concat(ranked, constant(popular, "array<string>")), "visible")
+    # Shuffling first keeps the long lists of followers out of the aggregate, which sorts its input.
     return (
         postings.selectExpr("*", "posexplode(visible) AS (index, skill)")
-        .join(stage(_followers(transitions, length)), "skill", "left")
+        .join(stage(_followers(transitions, seen, length)), "skill", "left")
+        .withColumn("candidates", _candidates(count))
+        .repartition("job_id")
         .groupBy(postings.columns)
-        .agg(
-            F.slice(F.array_except(F.concat(ranked, fallback), "visible"), 1, count).alias(
-                "suggestions"
-            )
-        )
+        .agg(F.slice(choices, 1, count).alias("suggestions"))
     )
 
 
@@ -81,7 +82,7 @@ def evaluate_suggestions(silver: DataFrame, count: int = 5) -> Predictions:
     is_test = is_held_out() & (F.array_size("skills") > 1)
     postings = (
         silver.select("job_id", distinct_skills().alias("skills"))
-        .where("array_size(skills) > 0")
+        .where(has_skills())
         .select(
             "job_id",
             F.when(is_test, TEST).otherwise(TRAIN).alias("split"),

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vacancymill.functions.base import ColumnOrName
+from vacancymill.functions.base import ColumnOrName, named
 from vacancymill.functions.measures import or_zero
 from vacancymill.operators.frames import join_null_safe
 from vacancymill.operators.staging import stage_measured
@@ -175,18 +175,16 @@ class OrderedGroups:
 
     def _corrections(self, measures: dict[str, Measure]) -> DataFrame:
         position = F.struct(*self.order)
-        summaries = [measure.summary(position).alias(name) for name, measure in measures.items()]
-        outside = [
-            measure.outside(F.col(name), _window(self.keys, ["_slice"], measure.backwards)).alias(
-                name
-            )
-            for name, measure in measures.items()
-        ]
+        summaries, outside = {}, {}
+        for name, measure in measures.items():
+            slices = _window(self.keys, ["_slice"], measure.backwards)
+            summaries[name] = measure.summary(position)
+            outside[name] = measure.outside(F.col(name), slices)
         return (
             self._rows.where("_is_cut")
-            .groupBy(*self.keys, "_slice")
-            .agg(*summaries)
-            .select(*self.keys, "_slice", F.struct(*outside).alias("_outside"))
+            .groupBy(self._scope)
+            .agg(*named(summaries))
+            .select(*self._scope, F.struct(*named(outside)).alias("_outside"))
         )
 
 

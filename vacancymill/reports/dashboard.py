@@ -116,9 +116,8 @@ def rank_changes(history: DataFrame, count: int = TOP_LIST_LENGTH) -> DataFrame:
     """The skills that entered, left or stayed in a top list from one snapshot to the next."""
     snapshot = [*BY_CATEGORY, "snapshot_date"]
     shares = history.selectExpr(*snapshot, "skill", "-pct_of_postings AS highest_first")
-    ranked = OrderedGroups.of(shares, snapshot, ["highest_first", "skill"]).with_measures(
-        place=row_number()
-    )
+    lists = OrderedGroups.of(shares, snapshot, ["highest_first", "skill"])
+    ranked = lists.with_measures(place=row_number())
 
     in_time = Window.partitionBy(BY_CATEGORY).orderBy("snapshot_date")
     comparisons = (

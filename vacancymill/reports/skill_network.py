@@ -100,7 +100,7 @@ def frequent_skill_sets(silver: DataFrame, one_in: int = 200, min_postings: int
     if usable < needed:
         sets = empty_frame(silver.sparkSession, "items array<string>, freq bigint")
     else:
-        # FP-growth takes a fraction and rounds its count up, so aim half a posting below.
+        # FP-growth takes the ceiling of fraction times rows, so aim half a posting below.
         mining = FPGrowth(minSupport=(needed - 0.5) / usable)
         sets = mining.fit(baskets.where(can_hold_a_set)).freqItemsets
     return sets.where(can_hold_a_set).select(

@@ -16,6 +16,7 @@ from vacancymill.functions.skills import (
 )
 from vacancymill.operators.staging import stage, stage_measured
 from vacancymill.plans.gold import BY_CATEGORY
+from vacancymill.reports.skill_network import postings_per_skill
 from vacancymill.rules import FOCUS_ROLE, Rules
 
 CORE_SKILL_COUNT = 15
@@ -60,11 +61,8 @@ def core_skills(
     silver: DataFrame, role: str = FOCUS_ROLE, count: int = CORE_SKILL_COUNT
 ) -> list[str]:
     """The ``count`` skills that the most postings for ``role`` ask for."""
-    held = silver.where(F.col("role_type") == role).select(
-        F.explode(distinct_skills()).alias("skill")
-    )
-    leaders = held.groupBy("skill").count().orderBy(F.desc("count"), "skill").take(count)
-    return [leader.skill for leader in leaders]
+    held = postings_per_skill(silver.where(F.col("role_type") == role))
+    return [row.skill for row in held.orderBy(F.desc("postings"), "skill").take(count)]
 
 
 def skill_crossover(dated: DataFrame, core: list[str], role: str = FOCUS_ROLE) -> DataFrame:

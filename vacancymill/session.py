@@ -33,8 +33,8 @@ _ON_A_CLUSTER = {
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether all tasks run on this one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def build_session(

@@ -96,8 +96,8 @@ class CallPolicy:
     record_calls: bool = True
 
     def __post_init__(self) -> None:
-        if self.quota and not self.workers:
-            raise ValueError("a quota is divided among a fixed number of workers; set workers")
+        if self.quota and not (self.workers and self.record_calls):
+            raise ValueError("sharing a quota takes a fixed number of workers, and record_calls")
         counts = (self.max_attempts, self.workers, self.prompts_per_commit)
         if any(count is not None and count < 1 for count in counts):
             raise ValueError("max_attempts, workers and prompts_per_commit must be positive")

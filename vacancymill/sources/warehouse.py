@@ -42,10 +42,7 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"), starts_from)
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        folder = self.starts_from
-        places = [f"{folder}/{spec.name}", export_path(folder, spec)] if folder else []
-        seed = next((place for place in places if files.exists(self.spark, place)), None)
-        return Table(self.spark, spec, self.path(spec.name), seed)
+        return Table(self.spark, spec, self.path(spec.name), self._seed(spec))
 
     def existing(self, spec: TableSpec) -> Table:
         """A job's input. Taking a mistyped location for an empty table could clear good results."""
@@ -57,6 +54,15 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def _seed(self, spec: TableSpec) -> str | None:
+        if self.starts_from is None:
+            return None
+        stored = Warehouse(self.spark, self.starts_from)[spec]
+        if stored.exists:
+            return stored.path
+        exported = export_path(self.starts_from, spec)
+        return exported if files.exists(self.spark, exported) else None
+
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read a table of a warehouse or an export with its declared schema."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancymill.functions.replies import was_answered
+from vacancymill.operators.frames import union_all
 from vacancymill.operators.staging import side_by_side
 from vacancymill.schemas import BRONZE, MODEL_CALLS, TableSpec
 from vacancymill.sources.warehouse import Warehouse
@@ -62,7 +63,7 @@ def track_reply_delays(warehouse: Warehouse, bronze: FileFeed, calls: FileFeed)
 
     def absorb(batch: MicroBatch) -> None:
         arrived = batch.rows.where("call_id IS NOT NULL").select(SEEN_REPLIES.columns).distinct()
-        if replies.version:
+        if replies.exists:
             # Copies of a call share its time, so only the same days can hold an earlier one.
             arrived = arrived.join(replies.read(replies.days_of(arrived)), "call_id", "left_anti")
         new_postings, new_replies = side_by_side(
@@ -70,15 +71,13 @@ def track_reply_delays(warehouse: Warehouse, bronze: FileFeed, calls: FileFeed)
             lambda: postings.write(batch.rows.where("call_id IS NULL")),
             lambda: replies.write(arrived),
         )
-        known_postings = postings.read(_and_shifted(new_replies.days, -1)).unionByName(
-            new_postings.rows
-        )
+        waiting_postings = postings.read(_and_shifted(new_replies.days, -1))
         waiting_replies = replies.read(_and_shifted(new_postings.days, 1))
-        matches = delays.write(
-            match_replies(known_postings, new_replies.rows).unionByName(
-                match_replies(new_postings.rows, waiting_replies)
-            )
-        )
+        sides = [
+            (waiting_postings.unionByName(new_postings.rows), new_replies.rows),
+            (new_postings.rows, waiting_replies),
+        ]
+        matches = delays.write(union_all(match_replies(*pair) for pair in sides))
         # The matches go first: they are only right while the other two tables are unchanged.
         for table, written in ((delays, matches), (postings, new_postings), (replies, new_replies)):
             if not batch.was_applied_to(table):
