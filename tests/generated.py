@@ -29,6 +29,7 @@ _GLUE = [" ", " ", " ", ", ", "", "_", "\n", "\xa0", "/"]
 _CREATED = [
     *("2026-02-01", "20260301", "2026-03-08T02:30:00Z", "2026-02-28T23:30:00-05:00", "2031-01-01"),
     *("2026-04-01 10:00", "2026-02-30", "2026", "", " 2026-02-01", "2026-02-01T24:00", None),
+    *("0001-01-01", "1582-10-10", "9999-12-31T23:59:59"),
 ]
 _CATEGORIES = ["it-jobs", "it-jobs", "engineering-jobs", "IT-Jobs", "", None]
 _COMPANIES = ["Agency", "Agency", "Agency", " agency ", "Émile & Co", "Mill", "Forge", "", None]

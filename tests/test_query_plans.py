@@ -81,5 +81,6 @@ def test_copies_of_a_hot_key_are_dropped_before_the_shuffle(spark, supplied):
 
 def test_only_an_input_of_few_files_is_dealt_out(spark, supplied, tmp_path):
     one_file = spread(read_table(spark, supplied, SILVER))
+    assert "Exchange" in plan_of(one_file)
     one_file.write.parquet(str(tmp_path / "many"))
     assert "Exchange" not in plan_of(spread(spark.read.parquet(str(tmp_path / "many"))))

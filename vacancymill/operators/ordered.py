@@ -146,7 +146,8 @@ class OrderedGroups:
 
     @property
     def _scope(self) -> list[str]:
-        return [*self.keys, "_slice"] if self.is_sliced else list(self.keys)
+        # With ``_is_cut`` among the partition columns, Spark can filter on it before a window.
+        return [*self.keys, "_is_cut", "_slice"] if self.is_sliced else list(self.keys)
 
     def slice_sizes(self) -> DataFrame:
         """The ``count`` of rows in each window partition, for seeing how even the work is."""

@@ -9,55 +9,6 @@ from typing import NamedTuple
 OTHER_ROLE = "other"
 FOCUS_ROLE = "data_engineering"
 
-# The default keyword vocabulary, in the order in which matches are listed.
-_KEYWORDS = """
-    Python, SQL, Java, Scala, Go, JavaScript, TypeScript, C++, C#, Rust, Bash, MATLAB, SAS, Julia,
-    VBA, Perl, Spark, Kafka, Airflow, dbt, Flink, Hadoop, Hive, Prefect, Luigi, MLflow, Dagster,
-    Fivetran, Airbyte, Polars, DuckDB, Trino, Presto, Delta Lake, Apache Iceberg, AWS, GCP, Azure,
-    Google Cloud, S3, Glue, Athena, EMR, Lambda, Azure Data Factory, Azure Synapse, Dataflow,
-    Pub/Sub, PostgreSQL, MySQL, MongoDB, Snowflake, Redshift, BigQuery, Databricks, Cassandra,
-    Redis, Elasticsearch, Oracle, DynamoDB, ClickHouse, SQL Server, Teradata, Vertica, MariaDB,
-    Docker, Kubernetes, Terraform, Ansible, Linux, Git, Jenkins, GitHub Actions, GitLab, CI/CD,
-    Helm, Tableau, Power BI, Looker, Grafana, Excel, Metabase, Superset, Alteryx, Qlik, SSRS, SSIS,
-    Power Query, Pandas, NumPy, scikit-learn, TensorFlow, PyTorch, XGBoost, LightGBM, Keras, spaCy,
-    Hugging Face, LangChain, Bloomberg, QuickBooks, SAP, Workday, Salesforce, Hyperion, NetSuite
-"""
-
-# Keywords that are also everyday words, and so only count in their exact case.
-_CASE_SENSITIVE = {"Go"}
-
-# The default aliases: each canonical skill name with the lowercase spellings that stand for it.
-_SPELLINGS = {
-    "Airflow": ["apache airflow"],
-    "AWS": ["amazon web services"],
-    "Excel": ["microsoft excel", "ms excel"],
-    "Flink": ["apache flink"],
-    "GCP": ["google cloud platform"],
-    "Hadoop": ["apache hadoop"],
-    "Hive": ["apache hive"],
-    "Java": ["javac"],
-    "Kafka": ["apache kafka"],
-    "Kubernetes": ["k8s"],
-    "Node.js": ["nodejs", "node js"],
-    "Oracle": ["oracle db", "oracle database"],
-    "PostgreSQL": ["postgres", "postgresql"],
-    "Power BI": ["powerbi", "power-bi"],
-    "React": ["reactjs", "react.js", "react js"],
-    "SAS": ["sas viya", "sas studio", "sas enterprise miner", "sas base"],
-    "scikit-learn": ["sklearn", "scikit learn"],
-    "Spark": ["apache spark"],
-}
-
-# The default role labels. Only the tech roles get skill statistics.
-_TECH_ROLES = """
-    data_engineering data_science ml_engineering data_analytics software_engineering devops
-    security_engineering mobile_engineering
-"""
-_OTHER_ROLES = """
-    financial_analyst accounting quantitative_finance mechanical_engineering
-    electrical_engineering civil_engineering chemical_engineering other
-"""
-
 
 class Term(NamedTuple):
     """A keyword to look for in postings."""
@@ -73,13 +24,79 @@ class Role(NamedTuple):
     is_tech: bool
 
 
-DEFAULT_TERMS = tuple(
-    Term(text, text in _CASE_SENSITIVE) for text in map(str.strip, _KEYWORDS.split(","))
+# The default keyword vocabulary, in the order in which matches are listed.
+_KEYWORDS = (
+    "Python", "SQL", "Java", "Scala", "Go", "JavaScript", "TypeScript", "C++", "C#", "Rust", "Bash",
+    "MATLAB", "SAS", "Julia", "VBA", "Perl", "Spark", "Kafka", "Airflow", "dbt", "Flink", "Hadoop",
+    "Hive", "Prefect", "Luigi", "MLflow", "Dagster", "Fivetran", "Airbyte", "Polars", "DuckDB",
+    "Trino", "Presto", "Delta Lake", "Apache Iceberg", "AWS", "GCP", "Azure", "Google Cloud", "S3",
+    "Glue", "Athena", "EMR", "Lambda", "Azure Data Factory", "Azure Synapse", "Dataflow", "Pub/Sub",
+    "PostgreSQL", "MySQL", "MongoDB", "Snowflake", "Redshift", "BigQuery", "Databricks",
+    "Cassandra", "Redis", "Elasticsearch", "Oracle", "DynamoDB", "ClickHouse", "SQL Server",
+    "Teradata", "Vertica", "MariaDB", "Docker", "Kubernetes", "Terraform", "Ansible", "Linux",
+    "Git", "Jenkins", "GitHub Actions", "GitLab", "CI/CD", "Helm", "Tableau", "Power BI", "Looker",
+    "Grafana", "Excel", "Metabase", "Superset", "Alteryx", "Qlik", "SSRS", "SSIS", "Power Query",
+    "Pandas", "NumPy", "scikit-learn", "TensorFlow", "PyTorch", "XGBoost", "LightGBM", "Keras",
+    "spaCy", "Hugging Face", "LangChain", "Bloomberg", "QuickBooks", "SAP", "Workday", "Salesforce",
+    "Hyperion", "NetSuite",
 )
-DEFAULT_ALIASES = {spelling: name for name, known in _SPELLINGS.items() for spelling in known}
+
+# Keywords that are also everyday words, and so only count in their exact case.
+_CASE_SENSITIVE = {"Go"}
+
+DEFAULT_TERMS = tuple(Term(text, text in _CASE_SENSITIVE) for text in _KEYWORDS)
+
+# The default aliases: a lowercase spelling, and the canonical skill name that it stands for.
+DEFAULT_ALIASES = {
+    "apache airflow": "Airflow",
+    "amazon web services": "AWS",
+    "microsoft excel": "Excel",
+    "ms excel": "Excel",
+    "apache flink": "Flink",
+    "google cloud platform": "GCP",
+    "apache hadoop": "Hadoop",
+    "apache hive": "Hive",
+    "javac": "Java",
+    "apache kafka": "Kafka",
+    "k8s": "Kubernetes",
+    "nodejs": "Node.js",
+    "node js": "Node.js",
+    "oracle db": "Oracle",
+    "oracle database": "Oracle",
+    "postgres": "PostgreSQL",
+    "postgresql": "PostgreSQL",
+    "powerbi": "Power BI",
+    "power-bi": "Power BI",
+    "reactjs": "React",
+    "react.js": "React",
+    "react js": "React",
+    "sas viya": "SAS",
+    "sas studio": "SAS",
+    "sas enterprise miner": "SAS",
+    "sas base": "SAS",
+    "sklearn": "scikit-learn",
+    "scikit learn": "scikit-learn",
+    "apache spark": "Spark",
+}
+
+# The default role labels. Only the tech roles get skill statistics.
 DEFAULT_ROLES = (
-    *(Role(label, True) for label in _TECH_ROLES.split()),
-    *(Role(label, False) for label in _OTHER_ROLES.split()),
+    Role("data_engineering", is_tech=True),
+    Role("data_science", is_tech=True),
+    Role("ml_engineering", is_tech=True),
+    Role("data_analytics", is_tech=True),
+    Role("software_engineering", is_tech=True),
+    Role("devops", is_tech=True),
+    Role("security_engineering", is_tech=True),
+    Role("mobile_engineering", is_tech=True),
+    Role("financial_analyst", is_tech=False),
+    Role("accounting", is_tech=False),
+    Role("quantitative_finance", is_tech=False),
+    Role("mechanical_engineering", is_tech=False),
+    Role("electrical_engineering", is_tech=False),
+    Role("civil_engineering", is_tech=False),
+    Role("chemical_engineering", is_tech=False),
+    Role("other", is_tech=False),
 )
 
 

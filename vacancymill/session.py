@@ -42,7 +42,7 @@ def build_session(
 ) -> SparkSession:
     """Start a session. SQL settings given here or through ``spark-submit`` are left as they are.
 
-    The jobs do not depend on this function: they also run in a session that the caller built.
+    The jobs never change a setting themselves, and also run in a session that the caller built.
     """
     builder = SparkSession.builder.appName("vacancymill").config(map=_AT_START)
     if master:

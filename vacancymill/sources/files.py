@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -29,9 +30,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def reads_little(rows: DataFrame, file_count: int, total_bytes: int) -> bool:
+    """Whether ``rows`` come from under ``file_count`` files of under ``total_bytes`` in all."""
+    # The public ``inputFiles`` would fetch every path of a large table one by one.
+    paths = rows._jdf.inputFiles()
+    if len(paths) >= file_count:
+        return False
+    located = (_locate(rows.sparkSession, unquote(path)) for path in paths)
+    return sum(system.getFileStatus(path).getLen() for system, path in located) < total_bytes
 
 
 def last_name(spark: SparkSession, pattern: str) -> str | None:

@@ -17,7 +17,15 @@ WHOLE_PAGE = -1
 # The keys that a posting must have. They may hold null, except for the id.
 REQUIRED_KEYS = ("id", "title", "description", "salary_is_predicted", "created", "category.tag")
 
-# The declared layout of a posting: where each bronze column lies in its JSON object.
+# The declared schema of a posting. A variant tells an absent key from one that holds null, and a
+# number from text.
+POSTING_SCHEMA = """struct<
+    id: variant, title: variant, description: variant,
+    location: struct<display_name: string>, company: struct<display_name: string>,
+    salary_min: variant, salary_max: variant, salary_is_predicted: variant, created: variant,
+    category: struct<tag: variant>, redirect_url: string, contract_type: string>"""
+
+# Where each bronze column lies in that schema.
 POSTING_PATHS = {
     "job_id": "id",
     "title": "title",
@@ -44,8 +52,8 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 def page_results() -> Column:
     """The elements of a page's ``results`` array, or null if the page is unreadable.
 
-    Elements are variants, which tell an absent key from a null one and a number from text. The
-    parser would overlook text after the first value, so it is made to read on to an end mark.
+    Elements are variants, so that one of the wrong shape does not spoil the page. The parser would
+    overlook text after the first value, so it is made to read on to an end mark.
     """
     marked = F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]'))
 
@@ -58,17 +66,14 @@ def page_results() -> Column:
 
 def _field(column: str, path: str) -> str:
     kind = BRONZE.types[column]
-    value = f"try_variant_get(element, '$.{path}', '{kind}')"
+    value = f"try_cast(posting.{path} AS {kind})"
     if kind == "double":
-        found = f"schema_of_variant(try_variant_get(element, '$.{path}'))"
-        value = f"CASE WHEN {found} NOT IN ('STRING', 'BOOLEAN') THEN {value} END"
+        value = f"if(schema_of_variant(posting.{path}) IN ('STRING', 'BOOLEAN'), NULL, {value})"
     return f"{value} AS {column}"
 
 
 def _missing_keys() -> str:
-    names = (
-        f"if(try_variant_get(element, '$.{key}') IS NULL, '{key}', '')" for key in REQUIRED_KEYS
-    )
+    names = (f"if(posting.{key} IS NULL, '{key}', '')" for key in REQUIRED_KEYS)
     return f"array_remove(array({', '.join(names)}), '')"
 
 
@@ -92,6 +97,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         )
         .selectExpr("* EXCEPT (results)", "posexplode_outer(results) AS (position, element)")
         .where("position IS NOT NULL")
+        .withColumn("posting", F.col("element").try_cast(POSTING_SCHEMA))
     )
     flat = elements.selectExpr(
         "* EXCEPT (position)",
@@ -109,7 +115,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return (
         flat.withColumn("reason", reason)
         .withColumn("raw", raw)
-        .drop("http_status", "unreadable", "body", "element")
+        .drop("http_status", "unreadable", "body", "element", "posting")
     )
 
 

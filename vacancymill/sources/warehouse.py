@@ -7,7 +7,6 @@ Parquet files or folders called ``<table>.parquet``. Reports read either kind.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,10 +76,6 @@ def spread(rows: DataFrame) -> DataFrame:
 
     An input with enough files or bytes to occupy the cores is returned as it is, unshuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
-    if len(paths) >= cores:
-        return rows
-    size = sum(files.total_bytes(spark, unquote(path)) for path in paths)
-    return rows.repartition(cores) if size < cores * _ROW_GROUP_BYTES else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = files.reads_little(rows, cores, cores * _ROW_GROUP_BYTES)
+    return rows.repartition(cores) if is_small else rows
