@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 from itertools import pairwise
 from random import Random
@@ -74,6 +75,18 @@ def test_a_hot_group_is_spread_over_many_small_slices(skewed):
     assert sizes.agg(F.max("count")).first()[0] < 150
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_planning_stays_quick_with_as_many_cuts_as_a_large_cluster_uses(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "_CUTS_PER_SHUFFLE_PARTITION", 8_192)
+    rows = spark.range(300_000).selectExpr("'hot' AS key", "id")
+    numbered = ordered.OrderedGroups.of(rows, ["key"], ["id"]).with_measures(
+        place=ordered.row_number()
+    )
+    started = time.monotonic()
+    assert numbered.rows.where("place = id + 1").count() == 300_000
+    assert time.monotonic() - started < 120
+
+
 @pytest.mark.usefixtures("tiny_slices")
 def test_exact_quantiles_equal_those_of_numpy(skewed):
     fractions = {"least": 0, "low": 0.1, "median": 0.5, "high": 0.75, "most": 1}

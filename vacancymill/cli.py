@@ -20,7 +20,15 @@ from vacancymill.operators.keys import KeyViolation, SchemaMismatch
 from vacancymill.plans import backfills, bronze, fetch, gold, history, migrate, silver, versions
 from vacancymill.plans.daily import run_daily
 from vacancymill.rules import Rules
-from vacancymill.schemas import ARRIVALS, BRONZE, MODEL_CALLS, SILVER, TableSpec
+from vacancymill.schemas import (
+    ARRIVALS,
+    BRONZE,
+    MODEL_CALLS,
+    MODEL_REPLIES,
+    REJECTED_POSTINGS,
+    SILVER,
+    TableSpec,
+)
 from vacancymill.session import build_session
 from vacancymill.sources import sinks
 from vacancymill.sources.clients import CAUTIOUS, ChatClient, hosted_model, recorded_model
@@ -38,7 +46,19 @@ SEARCH_CREDENTIALS = "VACANCYMILL_SEARCH_CREDENTIALS"
 MODEL_KEY = "VACANCYMILL_MODEL_KEY"
 DATABASE_CREDENTIALS = "VACANCYMILL_DATABASE_CREDENTIALS"
 
-_TABLES = {spec.name: spec for spec in migrate.CORE_TABLES}
+_TABLES = {
+    spec.name: spec
+    for spec in (
+        *migrate.CORE_TABLES,
+        MODEL_CALLS,
+        MODEL_REPLIES,
+        REJECTED_POSTINGS,
+        new_postings.FIRST_DELIVERIES,
+        reply_join.SEEN_POSTINGS,
+        reply_join.SEEN_REPLIES,
+        spells.LISTING_SPELLS,
+    )
+}
 
 # Errors about the input or the settings, which need a message rather than a traceback.
 _REFUSALS = (

@@ -219,4 +219,7 @@ def _assign_slices(
         further = F.col("_slice") + 2**bit
         is_past = F.try_element_at("_cuts", further) <= position
         rows = rows.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
+    # The optimizer traces a join key back through projections, which triples its work with every
+    # bit. It stops at a generator.
+    rows = rows.withColumn("_slice", F.explode(F.array("_slice")))
     return rows.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 OTHER_ROLE = "other"
@@ -111,7 +113,8 @@ class Rules:
 
 def spellings_by_skill(aliases: Mapping[str, str]) -> dict[str, list[str]]:
     """Every sorted spelling of each lowercased canonical name, the name itself included."""
-    return {
-        skill: sorted({skill, *(known for known, name in aliases.items() if name.lower() == skill)})
-        for skill in sorted({name.lower() for name in aliases.values()})
+    pairs = {
+        (name.lower(), each) for known, name in aliases.items() for each in (known, name.lower())
     }
+    by_skill = groupby(sorted(pairs), key=itemgetter(0))
+    return {skill: [spelling for _, spelling in group] for skill, group in by_skill}
