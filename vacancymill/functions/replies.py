@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vacancymill.functions.base import ColumnOrName
+from vacancymill.functions.base import ColumnOrName, let
+from vacancymill.functions.json_text import parse_strictly, without_string_values
 from vacancymill.functions.text import trim_white_space
 from vacancymill.rules import OTHER_ROLE, Role
 
@@ -31,10 +32,15 @@ def parse_skill_reply(reply: ColumnOrName = "reply") -> Column:
     An empty list is a success. Null means that the reply holds no such span or that the span is
     not strict JSON. Parsing to a variant keeps numbers and booleans from passing as strings.
     """
-    span = F.regexp_extract(reply, _FIRST_BRACKETED_SPAN, 1)
-    elements = F.try_parse_json(span).try_cast("array<variant>")
-    strings = F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING")
-    return strings.cast("array<string>")
+
+    def strings_of(span: Column) -> Column:
+        elements = F.try_parse_json(span).try_cast("array<variant>")
+        strings = F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING")
+        texts, shapes = (parse_strictly(t, "array<string>") for t in (span, without_string_values(span)))
+        despite_repeated_keys = F.zip_with(texts, shapes, lambda text, shape: F.when(shape == "", text))
+        return F.coalesce(strings.cast("array<string>"), F.array_compact(despite_repeated_keys))
+
+    return let(F.regexp_extract(reply, _FIRST_BRACKETED_SPAN, 1), strings_of)
 
 
 def normalize_role_reply(reply: ColumnOrName, roles: Sequence[Role]) -> Column:

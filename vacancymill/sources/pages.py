@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancymill.functions.base import let
+from vacancymill.functions.json_text import parse_strictly, without_string_values
 from vacancymill.schemas import BRONZE, REJECTED_POSTINGS, SEARCH_PAGES
 
 # The order in which postings were delivered.
@@ -41,8 +42,6 @@ POSTING_PATHS = {
     "contract_type": "contract_type",
 }
 
-_END_MARK = "end of body"
-
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """All replies that were landed under ``path``."""
@@ -53,17 +52,43 @@ def page_results() -> Column:
     """The elements of a page's ``results`` array, or null if the page is unreadable.
 
     Elements are variants, so that one of the wrong shape does not spoil the page. The parser would
-    overlook text after the first value, so it is made to read on to an end mark.
+    overlook text after the first value, so it is made to read on to an end mark: the body's own
+    digest, which the body cannot contain.
     """
-    marked = F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]'))
+    end_mark = F.md5("body")
+    marked = F.concat(F.lit("["), "body", F.lit(',"'), end_mark, F.lit('"]'))
 
     def results_of(document: Column) -> Column:
-        is_whole = F.try_variant_get(document, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, F.try_variant_get(document, "$[0].results", "array<variant>"))
+        is_whole = F.try_variant_get(document, "$[1]", "string") == end_mark
+        results = F.try_variant_get(document, "$[0].results", "array<variant>")
+        is_valid = F.get(parse_strictly(marked, "array<string>"), 1) == end_mark
+        repeats_a_key = document.isNull() & F.col("body").rlike(r"\A\s*\{") & is_valid
+        return F.when(is_whole, results).when(repeats_a_key, _results_despite_repeated_keys())
 
     return F.when(F.col("http_status") == 200, let(F.try_parse_json(marked), results_of))
 
 
+def _results_despite_repeated_keys() -> Column:
+    """Take the elements one by one, and rebuild those with a repeated key from their known keys."""
+
+    def known_key(element: Column, path: str) -> Column:
+        outer, _, inner = path.partition(".")
+        kind = f"struct<{inner}: variant>" if inner else "variant"
+        return parse_strictly(element, f"{outer} {kind}")[outer].alias(outer)
+
+    def as_variant(element: Column, shape: Column) -> Column:
+        rebuilt = F.to_json(F.struct(*(known_key(element, path) for path in POSTING_PATHS.values())))
+        parsed = F.coalesce(parse_strictly(element, "variant"), parse_strictly(rebuilt, "variant"))
+        return F.when(shape.startswith("{"), parsed).otherwise(element.cast("variant"))
+
+    body = F.col("body")
+    elements, shapes = (
+        parse_strictly(text, "results array<string>")["results"]
+        for text in (body, without_string_values(body))
+    )
+    return F.zip_with(elements, shapes, as_variant)
+
+
 def _field(column: str, path: str) -> str:
     kind = BRONZE.types[column]
     value = f"try_cast(posting.{path} AS {kind})"
