@@ -116,7 +116,10 @@ def next_row(*columns: str) -> Measure:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted ascending by ``order``, which must leave no ties."""
+    """Rows grouped by ``keys`` and sorted ascending by ``order``, which must leave no ties.
+
+    Without keys, all rows are one group.
+    """
 
     _rows: DataFrame
     keys: Sequence[str]
@@ -127,6 +130,8 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Stage ``rows``, which should hold only the columns needed, and slice large groups."""
         settings = rows.sparkSession.conf
+        if not keys:
+            rows, keys = rows.withColumn("_whole", F.lit(0)), ["_whole"]
         staged, measured = stage_measured(rows)
         cut_count = min(
             measured["row_count"] // int(
@@ -142,7 +147,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop("_slice", "_is_cut")
+        return self._rows.drop("_slice", "_is_cut", "_whole")
 
     @property
     def _scope(self) -> list[str]:
