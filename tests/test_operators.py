@@ -151,7 +151,14 @@ def test_pagerank_solves_its_linear_system(spark, links_per_shard):
     assert [row.score for row in ranked] == pytest.approx(exact, rel=1e-7)
 
 
-def test_nearest_sets_stay_good_when_blocks_and_sketches_are_small(spark):
+def test_rows_without_keys_are_one_group_that_can_be_sliced(spark, tiny_slices):
+    whole = ordered.OrderedGroups.of(spark.range(100), [], ["id"])
+    assert whole.is_sliced
+    numbered = whole.with_measures(place=ordered.row_number()).rows
+    assert_same_rows(numbered, enumerate(range(1, 101)))
+
+
+def test_nearest_sets_stay_good_when_blocks_are_small(spark):
     random = Random(8)
     themes = [random.sample(range(300), 30) for _ in range(12)]
     sets = {
@@ -166,7 +173,7 @@ def test_nearest_sets_stay_good_when_blocks_and_sketches_are_small(spark):
         return len(sets[a] & sets[b]) / len(sets[a] | sets[b])
 
     rows = tuples(spark, "owner string, item string", [*members, *members[:50], ("tiny", "1")])
-    found = nearest_sets(rows, 5, min_size=10, block_size=64, sketch_size=32).collect()
+    found = nearest_sets(rows, 5, min_size=10, quality=0.95, block_size=64).collect()
     best = sum(sum(sorted(jaccard(a, b) for b in sets if b != a)[-5:]) for a in sets)
 
     assert all(row.similarity == jaccard(row.owner, row.neighbor) > 0 for row in found)

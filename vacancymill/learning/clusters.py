@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from vacancymill.functions.filters import has_skills
 from vacancymill.functions.skills import distinct_skills
+from vacancymill.learning.common import UNTIL_CONVERGED, hashing_width
 from vacancymill.operators.frames import top_per_key
 from vacancymill.operators.staging import stage_measured
 
-# The cluster centres are dense vectors of this length, however large the vocabulary grows.
-_FEATURES = 2**12
-_ITERATIONS = 12
+# Iteration ends when no centre moves further than this. One skill is a distance of 1.
+_TOLERANCE = 1e-3
 
 
 def cluster_postings(silver: DataFrame, clusters: int = 16, seed: int = 1) -> DataFrame:
@@ -29,12 +29,14 @@ def cluster_postings(silver: DataFrame, clusters: int = 16, seed: int = 1) -> Da
     if not measured["row_count"]:
         return postings.withColumn("cluster_id", F.lit(0))
 
-    vectors = HashingTF(inputCol="skills", outputCol="features", numFeatures=_FEATURES, binary=True)
+    width = hashing_width(skill_sets, "skills")
+    vectors = HashingTF(inputCol="skills", outputCol="features", numFeatures=width, binary=True)
     # The default block solver fails when there are fewer distinct sets than clusters.
     kmeans = KMeans(
         k=clusters,
         seed=seed,
-        maxIter=_ITERATIONS,
+        maxIter=UNTIL_CONVERGED,
+        tol=_TOLERANCE,
         solver="row",
         weightCol="count",
         predictionCol="cluster_id",

@@ -15,6 +15,11 @@ TRAIN = "train"
 TEST = "test"
 UNLABELED = "unlabeled"
 
+# Spark's solvers need some limit on their rounds. With this one, only their tolerance ends them.
+UNTIL_CONVERGED = 2**31 - 1
+
+_SLOTS_PER_TOKEN = 8
+
 
 @dataclass(frozen=True)
 class Predictions:
@@ -51,6 +56,12 @@ def traits(name: str, values: Column) -> Column:
     return F.transform(values, lambda value: trait(name, value))
 
 
+def hashing_width(rows: DataFrame, tokens: str) -> int:
+    """A vector length that grows with the vocabulary, so that few tokens ever share a slot."""
+    vocabulary = rows.select(F.explode(tokens)).agg(F.approx_count_distinct("col")).first()[0]
+    return 1 << (_SLOTS_PER_TOKEN * vocabulary).bit_length()
+
+
 def saved_and_reloaded(model: PipelineModel, path: str) -> PipelineModel:
     """Save to a new folder and load again, so that predictions come from what was really stored."""
     model.save(path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from vacancymill.functions.skills import distinct_skills, lowercased
 from vacancymill.learning.common import (
     TEST,
     TRAIN,
+    UNTIL_CONVERGED,
     Predictions,
+    hashing_width,
     in_split,
     saved_and_reloaded,
     split_of,
@@ -24,8 +26,7 @@ from vacancymill.learning.common import (
 from vacancymill.operators.staging import stage, stage_measured
 from vacancymill.reports.salaries import PLAUSIBLE_FACTOR
 
-# Few enough for the normal equations, which need one pass over the rows instead of dozens.
-_FEATURES = 400
+_TOLERANCE = 1e-4
 
 # The ridge penalty weighs as much as this many rows, so it fades as the data grows.
 _PRIOR_ROWS = 2.0
@@ -43,7 +44,7 @@ def _with_tokens(postings: DataFrame) -> DataFrame:
 
 
 def fit_salary_model(train: DataFrame) -> PipelineModel | None:
-    """Ridge regression of log pay. Hourly rates and typos are not learned from."""
+    """Ridge regression of log pay on every token. Hourly rates and typos are not learned from."""
     train = train.withColumn("pay", salary_midpoint())
     medians = stage(train.groupBy("country").agg(F.percentile_approx("pay", 0.5).alias("median")))
     examples, measured = stage_measured(
@@ -54,10 +55,15 @@ def fit_salary_model(train: DataFrame) -> PipelineModel | None:
     )
     if not measured["row_count"]:
         return None
+    width = hashing_width(examples, "tokens")
     steps = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_FEATURES, binary=True),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True),
         LinearRegression(
-            solver="normal", regParam=_PRIOR_ROWS / measured["row_count"], standardization=False
+            solver="l-bfgs",
+            regParam=_PRIOR_ROWS / measured["row_count"],
+            standardization=False,
+            maxIter=UNTIL_CONVERGED,
+            tol=_TOLERANCE,
         ),
     ]
     return Pipeline(stages=steps).fit(examples)

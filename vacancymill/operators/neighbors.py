@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours of sets under Jaccard similarity, in linear work."""
+"""Approximate nearest neighbours of sets under Jaccard similarity, to a measured quality."""
 
 from __future__ import annotations
 
@@ -16,22 +16,24 @@ ship_by_value(__name__)
 
 _SORT_KEY_LENGTH = 8
 _MATRIX_COLUMNS = 4096
-_CANDIDATES_PER_NEIGHBOR = 2
+_STANDARD_ERRORS = 3
+# The number of orderings doubles with each round, up to this many at once.
+_MOST_ORDERINGS_AT_ONCE = 16
+_MAX_ORDERINGS = 4096
 
 
-def _shared_counts(sketches: pa.ListArray) -> np.ndarray:
-    """How many hashes each two sketches have in common, as a square matrix."""
-    owners = sketches.value_parent_indices().to_numpy()
-    hashes = sketches.flatten().to_numpy()
-    _, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+def _shared_counts(sets: pa.ListArray) -> np.ndarray:
+    """How many items each two sets have in common, as a square matrix."""
+    owners = sets.value_parent_indices().to_numpy()
+    _, kinds, counts = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
     is_shared = counts > 1
     kept = is_shared[kinds]
     owners, columns = owners[kept], (np.cumsum(is_shared) - 1)[kinds[kept]]
 
-    shared = np.zeros((len(sketches), len(sketches)), np.float32)
+    shared = np.zeros((len(sets), len(sets)))
     width = int(is_shared.sum())
     for start in range(0, width, _MATRIX_COLUMNS):
-        matrix = np.zeros((len(sketches), min(_MATRIX_COLUMNS, width - start)), np.float32)
+        matrix = np.zeros((len(sets), min(_MATRIX_COLUMNS, width - start)), np.float32)
         inside = (columns >= start) & (columns < start + _MATRIX_COLUMNS)
         matrix[owners[inside], columns[inside] - start] = 1
         shared += matrix @ matrix.T
@@ -39,108 +41,108 @@ def _shared_counts(sketches: pa.ListArray) -> np.ndarray:
 
 
 def _best_in_block(count: int, block: pa.Table) -> pa.Table:
-    """Each owner's ``count`` most similar others in a block, judged by their sketches."""
+    """The ``count`` most similar others in a block, exactly, for each set that ``asks``."""
     block = block.sort_by("owner")
-    sketches = block["sketch"].combine_chunks()
-    sizes = block["size"].to_numpy().astype(np.float32)
-    coverage = sketches.value_lengths().to_numpy().astype(np.float32) / sizes
-
-    common = _shared_counts(sketches) / np.minimum.outer(coverage, coverage)
-    common = np.minimum(common, np.minimum.outer(sizes, sizes))
+    common, sizes = _shared_counts(block["items"].combine_chunks()), block["size"].to_numpy()
     similarity = common / (np.add.outer(sizes, sizes) - common)
     np.fill_diagonal(similarity, 0)
+    similarity[~block["asks"].to_numpy()] = 0
 
-    best = np.argpartition(-similarity, min(count, len(block) - 1), axis=1)[:, :count]
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :count]
     owners, places = np.nonzero(np.take_along_axis(similarity, best, axis=1))
     neighbors = best[owners, places]
     return pa.table(
         {
             "owner": block["owner"].take(owners),
             "neighbor": block["owner"].take(neighbors),
-            "owner_size": block["size"].take(owners),
-            "neighbor_size": block["size"].take(neighbors),
-            "estimate": similarity[owners, neighbors],
+            "similarity": similarity[owners, neighbors],
         }
     )
 
 
-def _blocks(sketches: DataFrame, orderings: int, block_size: int) -> DataFrame:
-    """Sort the sets by several MinHash keys, and cut each ordering into blocks of equal size."""
-    rehashed = "transform(sketch, item -> xxhash64(item, ordering))"
-    keyed = sketches.selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering").selectExpr(
-        "*", f"slice(sort_array({rehashed}), 1, {_SORT_KEY_LENGTH}) AS sort_key"
+def _search(blocks: DataFrame, count: int) -> DataFrame:
+    def best_in_block(block: pa.Table) -> pa.Table:
+        return _best_in_block(count, block)
+
+    grouped = blocks.select("block", "owner", "size", "items", "asks").groupBy("block")
+    return grouped.applyInArrow(best_in_block, "owner string, neighbor string, similarity double")
+
+
+def _best(found: DataFrame, count: int) -> DataFrame:
+    order = [F.desc("similarity"), "neighbor"]
+    return stage(top_per_key(found.distinct(), ["owner"], order, count, "neighbor_rank"))
+
+
+def _sorted_blocks(sets: DataFrame, orderings: range, block_size: int) -> DataFrame:
+    """Sort the sets by one MinHash key per ordering, and cut each into blocks of equal size."""
+    rehashed = "transform(items, item -> xxhash64(item, ordering))"
+    numbers = f"explode(sequence({orderings[0]}, {orderings[-1]})) AS ordering"
+    keyed = sets.selectExpr("owner", "items", numbers).selectExpr(
+        "owner", "ordering", f"slice(sort_array({rehashed}), 1, {_SORT_KEY_LENGTH}) AS sort_key"
     )
     ordered = OrderedGroups.of(keyed, ["ordering"], ["sort_key", "owner"])
-    placed = ordered.with_measures(place=row_number()).rows
-    return placed.selectExpr(
-        "ordering", f"(place - 1) DIV {block_size} AS block", "owner", "size", "sketch"
+    placed = ordered.with_measures(place=row_number()).rows.selectExpr(
+        "owner", f"struct(ordering, (place - 1) DIV {block_size}) AS block", "true AS asks"
     )
+    return placed.join(sets, "owner")
 
 
-def _exact_similarities(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    """Look the smaller set's items up in the larger set, so a huge set is never expanded."""
-    oriented = candidates.selectExpr(
-        "owner",
-        "neighbor",
-        "owner_size + neighbor_size AS sizes",
-        "if(owner_size <= neighbor_size, owner, neighbor) AS smaller",
-        "if(owner_size <= neighbor_size, neighbor, owner) AS larger",
-    )
-    return (
-        oriented.join(members.withColumnRenamed("owner", "smaller"), "smaller")
-        .join(members.withColumnRenamed("owner", "larger"), ["larger", "item"], "left_semi")
-        .groupBy("owner", "neighbor", "sizes")
-        .count()
-        .selectExpr("owner", "neighbor", "count / (sizes - count) AS similarity")
-    )
+def _true_sums(sets: DataFrame, count: int, probe_count: int, block_count: int) -> DataFrame:
+    """For a hash sample of the sets: the ``best`` possible sum, from comparing with all others."""
+    probes = stage(sets.orderBy(F.xxhash64("owner"), "owner").limit(probe_count))
+    blocks = f"explode(sequence(0, {block_count - 1})) AS block"
+    others = sets.join(probes, "owner", "left_anti")
+    dealt = others.selectExpr("*", f"pmod(hash(owner), {block_count}) AS block", "false AS asks")
+    found = _search(dealt.unionByName(probes.selectExpr("*", blocks, "true AS asks")), count)
+    return _best(found, count).groupBy("owner").agg(F.sum("similarity").alias("best"))
+
+
+def _assured_quality(found: DataFrame, true_sums: DataFrame) -> float:
+    """The share of the probes' best possible sum that was found, less its sampling error."""
+    sums = found.groupBy("owner").agg(F.sum("similarity").alias("got"))
+    compared = true_sums.join(sums, "owner", "left").selectExpr("best", "nvl(got, 0)").collect()
+    if not compared:
+        return 1.0
+    best, got = np.array(compared).T
+    share = got.sum() / best.sum()
+    return share - _STANDARD_ERRORS * np.linalg.norm(got - share * best) / best.sum()
 
 
 def nearest_sets(
     members: DataFrame,
     count: int,
     min_size: int = 1,
-    orderings: int = 8,
+    quality: float = 0.9,
     block_size: int = 1024,
-    sketch_size: int = 256,
+    probe_count: int = 256,
 ) -> DataFrame:
     """Up to ``count`` neighbours for each set of at least ``min_size`` items.
 
     ``members`` has the string columns ``owner`` and ``item``. The result has ``owner``,
-    ``neighbor``, ``similarity`` and ``neighbor_rank``. Similarities are exact; the choice of
-    neighbours is approximate once there are more than ``block_size`` sets.
+    ``neighbor``, ``similarity`` and ``neighbor_rank``. Similarities are exact, on whole sets.
 
     Sorting by MinHash values puts similar sets near each other (Bawa et al., "LSH Forest", 2005).
-    Blocks are cut by position rather than by hash value, so their size is fixed even if most sets
-    are equal, and sets travel as sketches of fixed size however large they are.
+    Blocks are cut by position, so their size is fixed even if most sets are equal. More orderings
+    are searched until the similarities found reach ``quality`` times those of the true neighbours,
+    as measured on ``probe_count`` sets that are compared with all others.
     """
-    members = stage(members.select("owner", "item").distinct())
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(f"size >= {min_size}")
-    hashes = members.select("owner", F.xxhash64("item").alias("hash"))
-    sketches, measured = stage_measured(
-        top_per_key(hashes, ["owner"], ["hash"], sketch_size, "place")
+    members = stage(members.select("owner", F.xxhash64("item").alias("item")).distinct())
+    # An item that only one set holds counts towards its size, and need not travel with it.
+    shared = stage(members.groupBy("item").count().where("count > 1"))
+    sets, measured = stage_measured(
+        members.join(shared, "item", "left")
         .groupBy("owner")
-        .agg(F.collect_list("hash").alias("sketch"))
-        .join(sizes, "owner")
-    )
-
-    wanted = count * _CANDIDATES_PER_NEIGHBOR
-
-    def best_in_block(block: pa.Table) -> pa.Table:
-        return _best_in_block(wanted, block)
-
-    pair = ["owner", "neighbor", "owner_size", "neighbor_size"]
-    found = (
-        _blocks(sketches, orderings if measured["row_count"] > block_size else 1, block_size)
-        .groupBy("ordering", "block")
-        .applyInArrow(
-            best_in_block,
-            "owner string, neighbor string, owner_size long, neighbor_size long, estimate float",
-        )
-        .groupBy(*pair)
-        .agg(F.max("estimate").alias("estimate"))
-    )
-    candidates = top_per_key(found, ["owner"], [F.desc("estimate"), "neighbor"], wanted, "place")
-    scored = _exact_similarities(candidates, members)
-    return top_per_key(
-        scored, ["owner"], [F.desc("similarity"), "neighbor"], count, "neighbor_rank"
+        .agg(F.expr("count(*) AS size"), F.expr("collect_list(if(count > 1, item, NULL)) AS items"))
+        .where(f"size >= {min_size} AND size(items) > 0")
     )
+    true_sums = _true_sums(sets, count, probe_count, measured["row_count"] // block_size + 1)
+
+    found, searched = None, 0
+    while searched < _MAX_ORDERINGS:
+        orderings = range(searched, searched + min(searched + 1, _MOST_ORDERINGS_AT_ONCE))
+        more = _search(_sorted_blocks(sets, orderings, block_size), count)
+        found = _best(more.union(found.drop("neighbor_rank")) if searched else more, count)
+        searched = orderings.stop
+        if _assured_quality(found, true_sums) >= quality:
+            return found
+    raise RuntimeError(f"{searched} orderings fall short of {quality:.0%}; use larger blocks")
