@@ -6,14 +6,14 @@ another. A suggestion scores by its best predecessor among the visible skills, t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancymill.functions.base import constant
 from vacancymill.functions.filters import has_skills
 from vacancymill.functions.skills import distinct_skills
 from vacancymill.learning.common import TEST, TRAIN, Predictions, in_split, is_held_out
-from vacancymill.operators.frames import top_per_key
+from vacancymill.operators.frames import join_null_safe, top_per_key
+from vacancymill.operators.ordered import OrderedGroups, row_number
 from vacancymill.operators.staging import stage, stage_measured
 
 # Each step back from the last visible skill weakens a predecessor by this factor.
@@ -22,56 +22,69 @@ _FADE = 0.7
 # Added to a skill's count, so that what followed a skill seen once does not look certain.
 _PRIOR_COUNT = 3
 
+# Followers are stored in pages of this many. Most postings need only a skill's first page.
+_PAGE = 16
 
-def _followers(transitions: DataFrame, seen: DataFrame, length: int) -> DataFrame:
-    """Each skill's ``length`` likeliest ``followers``, best first."""
-    onward = transitions.where("follower IS NOT NULL")
-    entry = F.expr(f"struct(-count / (seen + {_PRIOR_COUNT}) AS cost, follower)")
-    return (
-        top_per_key(onward, ["skill"], [F.desc("count"), "follower"], length, "place")
-        .join(seen, "skill")
-        .groupBy("skill")
-        .agg(F.sort_array(F.collect_list(entry)).alias("followers"))
-    )
 
+def _follower_pages(train: DataFrame) -> DataFrame:
+    """Each skill's ``followers``, likeliest first, by ``page``.
 
-def _candidates(count: int) -> Column:
-    """A visible skill's ``count`` best followers that are not visible, faded by its place."""
-    steps_back = F.array_size("visible") - 1 - F.col("index")
-    fade = F.pow(F.lit(_FADE), steps_back)
-    enough = F.slice("followers", 1, F.array_size("visible") + count)
-    unseen = F.filter(enough, lambda each: ~F.array_contains("visible", each["follower"]))
-    return F.transform(
-        F.slice(unseen, 1, count), lambda each: each.withField("cost", each["cost"] * fade)
+    The null skill is followed by every skill, commonest first, at a cost above that of any real
+    follower. It fills up the suggestions of postings whose own skills lead to too few.
+    """
+    transitions = stage(
+        train.selectExpr("inline(arrays_zip(visible, slice(visible, 2, size(visible))))")
+        .toDF("skill", "follower")
+        .groupBy("skill", "follower")
+        .count()
+    )
+    seen = transitions.groupBy("skill").agg(F.sum("count").alias("seen"))
+    costs = (
+        transitions.where("follower IS NOT NULL")
+        .join(seen, "skill")
+        .selectExpr("skill", "follower", f"-count / (seen + {_PRIOR_COUNT}) AS cost")
+        .union(seen.selectExpr("NULL", "skill", "1 / seen"))
+    )
+    ranked = OrderedGroups.of(costs, ["skill"], ["cost", "follower"])
+    return stage(
+        ranked.with_measures(place=row_number())
+        .rows.groupBy("skill", F.expr(f"(place - 1) DIV {_PAGE} AS page"))
+        .agg(F.collect_list(F.struct("follower", "cost")).alias("followers"))
     )
 
 
 def suggest(postings: DataFrame, train: DataFrame, count: int = 5) -> DataFrame:
-    """Add ``count`` ``suggestions`` to each row's ``visible`` skills, as learned from ``train``.
+    """``count`` ``suggestions`` for each ``job_id`` with ``visible`` skills, learned from ``train``.
 
-    No list of candidates needs to be longer than ``count`` plus the most skills that one posting
-    can rule out, so shortening the lists to that changes no suggestion.
+    Of a skill's followers, a posting can rule out no more than it has skills, so it needs only
+    that many and ``count`` more. No list travels with its skills, so a long one costs about as
+    much as the same skills would in many postings.
     """
-    length = count + (postings.agg(F.max(F.array_size("visible"))).first()[0] or 0)
-    transitions = stage(
-        train.selectExpr("visible", "posexplode(visible) AS (index, skill)")
-        .groupBy("skill", F.expr("get(visible, index + 1) AS follower"))
-        .count()
+    pages = _follower_pages(train)
+    wanted = postings.selectExpr(
+        "job_id",
+        "size(visible) AS size",
+        "posexplode(array_append(visible, string(NULL))) AS (index, skill)",
+    ).selectExpr(
+        "job_id",
+        "skill",
+        f"pow({_FADE}D, size - 1 - index) AS fade",
+        f"(size + {count - 1}) DIV {_PAGE} AS last_page",
     )
-    seen = transitions.groupBy("skill").agg(F.sum("count").alias("seen"))
-    popular = [row.skill for row in seen.orderBy(F.desc("seen"), "skill").take(length)]
-
-    ranked = F.sort_array(F.flatten(F.collect_list("candidates")))["follower"]
-    choices = F.array_except(F.concat(ranked, constant(popular, "array<string>")), "visible")
-    # Shuffling first keeps the long lists of followers out of the aggregate, which sorts its input.
-    return (
-        postings.selectExpr("*", "posexplode(visible) AS (index, skill)")
-        .join(stage(_followers(transitions, seen, length)), "skill", "left")
-        .withColumn("candidates", _candidates(count))
+    first = join_null_safe(wanted, pages.where("page = 0"), ["skill"], "left")
+    further = join_null_safe(wanted.where("last_page > 0"), pages.where("page > 0"), ["skill"])
+    # Each visible skill also offers itself, without a cost, which marks it as ruled out.
+    offers = "array_append(nvl(followers, array()), struct(skill AS follower, double(NULL) AS cost))"
+    candidates = (
+        first.union(further.where("page <= last_page"))
         .repartition("job_id")
-        .groupBy(postings.columns)
-        .agg(F.slice(choices, 1, count).alias("suggestions"))
+        .selectExpr("job_id", "fade", f"inline({offers})")
+        .groupBy("job_id", "follower")
+        .agg(F.expr("if(count(cost) = count(*), min(cost * fade), NULL) AS cost"))
     )
+    best = top_per_key(candidates, ["job_id"], [F.asc_nulls_last("cost"), "follower"], count, "place")
+    listed = "sort_array(collect_list(if(cost IS NULL, NULL, struct(place, follower)))).follower"
+    return best.groupBy("job_id").agg(F.expr(f"{listed} AS suggestions"))
 
 
 def evaluate_suggestions(silver: DataFrame, count: int = 5) -> Predictions:
@@ -90,8 +103,9 @@ def evaluate_suggestions(silver: DataFrame, count: int = 5) -> Predictions:
             F.when(is_test, F.element_at("skills", -1)).alias("hidden"),
         )
     )
+    suggested = suggest(postings, postings.where(in_split(TRAIN)), count)
     rows, measured = stage_measured(
-        suggest(postings, postings.where(in_split(TRAIN)), count).drop("visible"),
+        postings.drop("visible").join(suggested, "job_id"),
         hit_rate=F.expr("avg(int(array_contains(suggestions, hidden)))"),
     )
     return Predictions(rows.drop("hidden"), measured["hit_rate"])

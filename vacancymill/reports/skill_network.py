@@ -13,7 +13,10 @@ from vacancymill.functions.measures import percent
 from vacancymill.functions.skills import distinct_skills
 from vacancymill.operators.frames import empty_frame
 from vacancymill.operators.graph import connected_components, pagerank
-from vacancymill.operators.staging import stage
+from vacancymill.operators.staging import stage, stage_measured
+
+# A longer list is cut into blocks of this many skills, and its pairs of blocks are dealt out.
+_BLOCK = 256
 
 
 def postings_per_skill(silver: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -21,23 +24,45 @@ def postings_per_skill(silver: DataFrame, within: Sequence[str] = ()) -> DataFra
     return held.groupBy(*within, "skill").agg(F.count("*").alias("postings"))
 
 
-def co_occurrences(silver: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def co_occurrences(
+    silver: DataFrame, within: Sequence[str] = (), among: DataFrame | None = None
+) -> DataFrame:
     """The number of postings, as ``weight``, that hold both of the skills ``a < b``.
 
     Pairs come from inside one posting's list, never from a join of postings. Postings with equal
-    lists are counted first, so a much-copied advert is taken apart only once.
+    lists are counted first, so a much-copied advert is taken apart only once. A caller that only
+    needs the pairs ``among`` some skills can say so, which spares long lists all others.
     """
+    skills = F.sort_array(distinct_skills()).alias("skills")
+    lists, measured = stage_measured(
+        silver.groupBy(*within, skills).count(), longest=F.max(F.size("skills"))
+    )
+    sides = (*within, "count", "skills AS lower", "skills AS upper", "true AS is_same")
+    tiles = lists.where(f"size(skills) <= {_BLOCK}").selectExpr(*sides)
+    if (measured["longest"] or 0) > _BLOCK:
+        tiles = tiles.union(_tiles_of(lists.where(f"size(skills) > {_BLOCK}"), within, among))
     return (
-        silver.select(*within, F.sort_array(distinct_skills()).alias("skills"))
-        .groupBy(*within, "skills")
-        .count()
-        .selectExpr("*", "posexplode(skills) AS (index, b)")
-        .selectExpr(*within, "count", "b", "explode(slice(skills, 1, index)) AS a")
+        tiles.selectExpr("*", "posexplode(upper) AS (index, b)")
+        .selectExpr(*within, "count", "b", "explode(if(is_same, slice(lower, 1, index), lower)) a")
         .groupBy(*within, "a", "b")
         .agg(F.sum("count").alias("weight"))
     )
 
 
+def _tiles_of(lists: DataFrame, within: Sequence[str], among: DataFrame | None) -> DataFrame:
+    """Each two blocks of each long, sorted list, spread over all tasks."""
+    key = [*within, "count", "list"]
+    held = lists.selectExpr(*within, "count", "md5(to_json(skills)) AS list", "skills")
+    held = held.selectExpr(*key, "posexplode(skills) AS (index, skill)")
+    if among is not None:
+        held = held.join(among, "skill", "left_semi")
+    blocks = held.groupBy(*key, F.expr(f"index DIV {_BLOCK} AS block"))
+    blocks = blocks.agg(F.sort_array(F.collect_list("skill")).alias("skills"))
+    tiles = blocks.toDF(*key, "i", "lower").join(blocks.toDF(*key, "j", "upper"), key)
+    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiles.where("i <= j").selectExpr(*key[:-1], "lower", "upper", "i = j").repartition(tasks)
+
+
 def _with_each_count(pairs: DataFrame, counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     for end in ("a", "b"):
         of_end = counts.withColumnsRenamed({"skill": end, "postings": f"postings_{end}"})
@@ -76,7 +101,8 @@ def skill_families(silver: DataFrame, min_shared: int = 2, min_overlap: float =
     of the postings with either. A family is whatever such links connect.
     """
     counts = stage(postings_per_skill(silver))
-    pairs = co_occurrences(silver).where(F.col("weight") >= min_shared)
+    common_enough = counts.where(F.col("postings") >= min_shared)
+    pairs = co_occurrences(silver, among=common_enough).where(F.col("weight") >= min_shared)
     overlap = F.expr("weight / (postings_a + postings_b - weight)")
     links = _with_each_count(pairs, counts).where(overlap >= min_overlap)
 
