@@ -30,15 +30,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def _supplied_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def supplied() -> str:
     """The supplied tables at a scale that is large enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _supplied_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def supplied_large() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _supplied_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +70,11 @@ def tiny_slices(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(MIN_SLICE_ROWS, "4")
     yield
     spark.conf.unset(MIN_SLICE_ROWS)
+
+
+@pytest.fixture
+def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Have every join shuffle both of its sides, as it would on a large load."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

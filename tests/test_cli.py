@@ -32,6 +32,8 @@ def test_a_day_in_the_life(spark, warehouse, run, tmp_path):
     assert run("backfill", "roles", "--replay", calls) == {"updated": 1, "failed": 1, "deferred": 0}
     assert run("backfill", "clean-skills")["mentions_after"] == 4
     assert run("publish", "--date", day())["role_skill_history"] == 2
+    assert run("reprocess") == {"changed": 0, "unchanged": 2, "orphans": 0}
+    assert run("export", "--to", tmp_path / "export")["role_skill_history"] == 2
     assert run("rebuild", "demand") == {"written": 1}
     assert run("stream", "weekly-skills") == {"caught_up": "weekly-skills"}
     assert len(run("compact", "silver_job_postings")["folders_in_use"]) == 1
@@ -42,6 +44,10 @@ def test_a_day_in_the_life(spark, warehouse, run, tmp_path):
         cli.main(["query", *selection, "--data", warehouse.root, "--output", output])
         assert_same_rows(spark.read.parquet(output).select("skill", "skill_rank"), expected)
 
+    scan = ["source_table_scan", "table=demand_history", "columns=country,total_postings"]
+    cli.main(["query", *scan, "--data", str(tmp_path / "export"), "--output", str(tmp_path / "scan")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "scan")), [("us", 2)])
+
 
 def test_an_export_can_be_adopted_and_extended(run, awkward, tmp_path):
     feed = write_file(
@@ -53,7 +59,7 @@ def test_an_export_can_be_adopted_and_extended(run, awkward, tmp_path):
     assert run("ingest", "--feed", feed) == {"ingested": 1, "rejected": 0}
     assert run("versions", "--feed", feed) == {"written": 2}
     assert run("enrich")["transformed"] > 1
-    assert run("enrich") == {"transformed": 0}
+    assert run("enrich")["transformed"] == 0
 
 
 def test_a_missing_secret_stops_the_job(run, monkeypatch):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import io
 import json
+from dataclasses import replace
 from email.message import Message
+from random import Random
 from urllib.error import HTTPError
 
 import pytest
@@ -17,8 +19,9 @@ from tests.models import BROKEN, SPENT, Journal, scripted_model
 from vacancymill.functions.base import utc_now
 from vacancymill.operators.inference import ask_model
 from vacancymill.schemas import MODEL_CALLS, MODEL_REPLIES
-from vacancymill.sources.clients import ChatClient, advised_wait, recorded_model
-from vacancymill.sources.model import CallPolicy, Quota, Request, Response, settle
+from vacancymill.sources.clients import ChatClient, advised_wait
+from vacancymill.sources.model import CallPolicy, Quota, Request, Response, settle, settle_in_turn
+from vacancymill.sources.replay import Replay
 from vacancymill.sources.warehouse import Warehouse
 
 REQUEST = Request("1", "role", "a prompt")
@@ -67,6 +70,41 @@ def test_each_worker_paces_itself_to_its_share_of_the_tokens():
         CallPolicy(quota=Quota())
 
 
+def test_all_workers_together_stay_under_the_limit_in_every_minute():
+    random, spent = Random(1), []
+    for _ in range(8):
+        pauses = []
+        policy = CallPolicy(workers=8, quota=Quota(tokens_per_minute=6_000), wait=pauses.append)
+
+        def client(request: Request, clock=pauses) -> Response:
+            spent.append((sum(clock), len(request.prompt) // 4))
+            return Response(200, "fine", total_tokens=spent[-1][1])
+
+        for _wave in range(3):
+            asked = [Request(str(n), "role", "word" * random.randint(20, 400)) for n in range(40)]
+            assert len(list(settle_in_turn(client, asked, policy, 40))) == 40
+
+    per_minute = [sum(t for at, t in spent if start <= at < start + 59.999) for start, _ in spent]
+    assert 4_500 < max(per_minute) <= 6_000
+
+
+def test_another_prompt_or_model_is_asked_again(spark, warehouse, tmp_path):
+    journal = Journal(tmp_path)
+    model, asked = scripted_model(on_call=journal), prompts(spark, 1)
+    reworded = asked.withColumn("prompt", F.lit("another prompt"))
+    calls_so_far = []
+    for rows, answering in [(asked, model), (reworded, model), (asked, replace(model, name="new"))] * 2:
+        assert ask_model(rows, answering, warehouse, at()).count() == 1
+        calls_so_far.append(len(journal.entries()))
+    assert calls_so_far == [1, 2, 3, 3, 3, 3]
+
+
+def test_the_plan_of_the_result_does_not_grow_with_the_waves(spark, warehouse):
+    outcomes = ask_model(prompts(spark, 10), scripted_model(prompts_per_commit=2), warehouse, at())
+    assert warehouse[MODEL_REPLIES].version == 5 and outcomes.count() == 10
+    assert str(outcomes._jdf.queryExecution().sparkPlan().toString()).count("FileScan") == 1
+
+
 def test_a_restart_asks_only_for_what_has_no_stored_reply(spark, warehouse, tmp_path):
     first, second = Journal(tmp_path), Journal(tmp_path)
     outcomes = ask_model(
@@ -119,7 +157,7 @@ def test_workers_and_runs_share_one_daily_quota(spark, warehouse, tmp_path):
 
 def test_replays_use_no_quota(spark, warehouse):
     failures = frame(spark, MODEL_CALLS, [call(1, "0", "role", http_status=500)])
-    ask_model(prompts(spark, 1), recorded_model(failures), warehouse, at())
+    ask_model(prompts(spark, 1), Replay(failures), warehouse, at())
     live = scripted_model(workers=1, quota=Quota(requests_per_day=1), prompts_per_commit=5)
     assert by_id(ask_model(prompts(spark, 9), live, warehouse, at()), "status") == {"0": "ok"}
 
@@ -132,7 +170,7 @@ def test_live_calls_are_recorded_and_can_be_replayed(spark, warehouse):
     calls = warehouse[MODEL_CALLS].read()
     assert len({row.call_id for row in calls.collect()}) == 1 + 8 + 1
     assert all(started <= row.called_at <= utc_now() for row in calls.collect())
-    replayed = ask_model(prompts(spark, 3), recorded_model(calls), Warehouse.scratch(spark), at())
+    replayed = ask_model(prompts(spark, 3), Replay(calls), Warehouse.scratch(spark), at())
     assert_same_rows(replayed, live)
 
 
@@ -143,7 +181,7 @@ def test_replay_follows_the_recorded_order_and_counts_copies_once(spark, warehou
         *[call(2, "0", "role", http_status=429, retry_after_s=1.0)] * 9,
         *(call(10 + number, "1", "role", http_status=429) for number in range(500)),
     ]
-    model = recorded_model(frame(spark, MODEL_CALLS, calls))
+    model = Replay(frame(spark, MODEL_CALLS, calls))
     outcomes = ask_model(prompts(spark, 3), model, warehouse, at())
     assert_same_rows(
         outcomes.drop("task"),

@@ -8,16 +8,20 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from tests.builders import at, posting, store
+from tests.plans import nodes_of, recorded_writes, rows_scanned, shuffled_columns
 from vacancymill.catalog import QUERIES
 from vacancymill.operators.frames import first_per_key
 from vacancymill.plans import gold
-from vacancymill.schemas import ARRIVALS, SEARCH_PAGES, SILVER
+from vacancymill.schemas import ARRIVALS, BRONZE, SEARCH_PAGES, SILVER
 from vacancymill.sources.pages import parse_pages
+from vacancymill.sources.sinks import compact
 from vacancymill.sources.warehouse import read_table, spread
 
 PER_ROW_WORK = [
     "classify_work_type",
     "clean_skills",
+    "enrichment_audit",
     "flatten_postings",
     "ground_skills",
     "normalize_role_replies",
@@ -70,8 +74,35 @@ def test_snapshots_read_no_texts(spark, supplied):
 def test_selections_reach_the_scan(spark, supplied):
     top_list = QUERIES["top_skills_by_category"](spark, supplied, country="us")
     assert re.search(r"PushedFilters: .*EqualTo\(country,us\)", plan_of(top_list))
-    one_day = QUERIES["filter_ingest_day"](spark, supplied)
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ingested_at", plan_of(one_day))
+
+
+@pytest.mark.parametrize("name", ["filter_ingest_day", "count_new_postings"])
+def test_one_day_of_a_compacted_table_is_read_without_the_others(spark, warehouse, name):
+    store(warehouse, BRONZE, [posting(str(n), ingested_at=at(n % 10)) for n in range(100)])
+    compact(warehouse[BRONZE])
+    assert rows_scanned(QUERIES[name](spark, warehouse.root)) == 10
+
+
+def test_enrichment_shuffles_texts_twice_at_most_and_prompts_never(spark, supplied, no_broadcasts):
+    with recorded_writes() as written:
+        QUERIES["silver_transform"](spark, supplied)
+    shuffles = [columns for rows in written for columns in shuffled_columns(rows)]
+    assert 0 < sum("description" in columns for columns in shuffles) <= 2
+    assert not any("prompt" in columns for columns in shuffles)
+    assert not any(nodes_of(rows, "Arrow") for rows in written)
+
+
+def test_the_enrichment_audit_reads_no_text(spark, supplied):
+    with recorded_writes() as written:
+        audit = QUERIES["enrichment_audit"](spark, supplied)
+    assert not written and columns_read(audit).isdisjoint({"title", "description"})
+
+
+@pytest.mark.parametrize("name", ["backfill_clean_skills", "sink_update_by_key"])
+def test_an_update_matches_its_patterns_in_one_pass(spark, supplied, name):
+    with recorded_writes() as written:
+        QUERIES[name](spark, supplied)
+    assert [bool(re.search("RLIKE|regexp_", plan_of(rows))) for rows in written] == [True, False]
 
 
 def test_copies_of_a_hot_key_are_dropped_before_the_shuffle(spark, supplied):

@@ -17,10 +17,11 @@ from vacancymill.plans.backfills import (
     recount_new_postings,
 )
 from vacancymill.plans.enrichment import ROLE, build_prompt
+from vacancymill.plans.reprocess import reprocess
 from vacancymill.plans.silver import transform_new_postings
 from vacancymill.rules import DEFAULT_ALIASES, DEFAULT_ROLES, Rules
-from vacancymill.schemas import BRONZE, DEMAND_HISTORY, SILVER
-from vacancymill.sources.model import Response
+from vacancymill.schemas import BRONZE, DEMAND_HISTORY, MODEL_FAILURES, MODEL_REPLIES, SILVER
+from vacancymill.sources.model import Model, Quota, Response
 
 PROSE = Response(200, "I cannot tell.")
 KEYWORDS = (["Python", "SQL"], "regex")
@@ -46,7 +47,7 @@ def test_every_combination_of_outcomes_falls_back_as_it_should(warehouse):
         "spent on skills": (*KEYWORDS, None),
         "spent on role": (*KEYWORDS, None),
     }
-    store(warehouse, BRONZE, map(posting, expected))
+    store(warehouse, BRONZE, [posting(key, ingested_at=at(age)) for age, key in enumerate(expected)])
     transform_new_postings(warehouse, Rules(), scripted_model(answers))
     assert by_id(warehouse[SILVER].read(), *ENRICHMENT) == expected
 
@@ -64,6 +65,63 @@ def test_after_the_quota_runs_out_the_run_finishes_on_keywords(warehouse, tmp_pa
     assert journal.entries() == ["b skills", "c role", "c skills"]
 
 
+def test_an_exhausted_posting_ends_its_own_ingest_day_only(warehouse):
+    arrivals = {"a": at(), "b": at(), "c": at(), "next day": at(1)}
+    store(warehouse, BRONZE, [posting(key, ingested_at=when) for key, when in arrivals.items()])
+    model = scripted_model({("b", "role"): SPENT, ("c", "skills"): BROKEN})
+    done = transform_new_postings(warehouse, Rules(), model)
+    assert by_id(done.rows, "role_type") == {"a": "devops", "b": None, "c": None, "next day": "devops"}
+    assert_same_rows(warehouse[MODEL_FAILURES].read(), [("b", "role", day(), "quota", 429, 1, "regex")])
+
+
+@pytest.mark.parametrize(("calls", "enriched"), [(40, 20), (9, 4)])
+def test_a_small_quota_goes_to_the_oldest_postings_whole(warehouse, tmp_path, calls, enriched):
+    store(warehouse, BRONZE, [posting(str(n), ingested_at=at(minutes=n)) for n in range(50)])
+    journal = Journal(tmp_path)
+    model = scripted_model(on_call=journal, workers=8, quota=Quota(requests_per_day=calls))
+    rows = transform_new_postings(warehouse, Rules(), model).rows.where("skills_source = 'llm'")
+    assert by_id(rows, "role_type") == {str(n): "devops" for n in range(enriched)}
+    assert len(journal.entries()) == 2 * enriched
+
+
+def test_failures_are_reported_and_logged_once_across_a_restart(warehouse, caplog):
+    store(warehouse, BRONZE, map(posting, ["fine", "refused", "recovers"]))
+    refusals = {("refused", task): Response(401) for task in ("skills", "role")}
+    with crash_on_publish(SILVER):
+        first_try = scripted_model(refusals | {("recovers", "skills"): BROKEN})
+        transform_new_postings(warehouse, Rules(), first_try)
+
+    summary = transform_new_postings(warehouse, Rules(), scripted_model(refusals)).summary()
+    counts = {"transformed": 3, "with_model_skills": 2, "on_keywords": 1}
+    assert summary == counts | {"model_failures": {"http_error": 2}} and "http_error" in caplog.text
+    logged = [(*request, day(), "http_error", 401, 1, "regex") for request in refusals]
+    transform_new_postings(warehouse, Rules(), scripted_model(refusals))
+    assert_same_rows(warehouse[MODEL_FAILURES].read(), logged)
+
+
+def test_reprocessing_follows_bronze_and_keeps_the_models_answers(warehouse):
+    store(warehouse, BRONZE, [posting(key) for key in ("same", "tagged", "asked", "untracked")])
+    stored = [
+        posting("same", skills=["SQL"], skills_source="llm", transformed_at=at(-1)),
+        posting("tagged", skills=["Old"], skills_source="regex"),
+        posting("asked", description="Rust", skills=["Rust", "sql"], skills_source="llm"),
+        posting("untracked", company="Stale", role_type="devops"),
+        posting("orphan", skills=["Old"], skills_source="regex"),
+    ]
+    silver = store(warehouse, SILVER, stored)
+    report = reprocess(warehouse, Rules())
+    assert (report.changed, report.same, report.orphan) == (3, 1, 1)
+    assert by_id(silver.read(), "skills", "company", "role_type") == {
+        "same": (["SQL"], None, None),
+        "tagged": (["Python", "SQL"], None, None),
+        "asked": (["sql"], None, None),
+        "untracked": (None, None, "devops"),
+        "orphan": (["Old"], None, None),
+    }
+    before = file_listing(warehouse.root)
+    assert reprocess(warehouse, Rules()).changed == 0 and file_listing(warehouse.root) == before
+
+
 def test_prompts_hold_the_whole_text_and_no_nulls(spark):
     rows = [(None, "x" * 30_000), ("Chef", None)]
     long, short = evaluate(
@@ -150,6 +208,29 @@ def test_a_stopped_role_backfill_keeps_its_finished_days_and_resumes(warehouse,
     assert journal.entries() == ["a role", "b role", "c role"]
 
 
+def test_a_backfill_with_default_settings_keeps_what_it_has_paid_for(warehouse, tmp_path):
+    silver = store(warehouse, SILVER, [posting(str(number)) for number in range(1_700)])
+    journal = Journal(tmp_path)
+    model = Model(scripted_model(on_call=journal).connect)
+    with crash_on_publish(MODEL_REPLIES, survive=2):
+        backfill_with_model(warehouse, ROLE_BACKFILL, Rules(), model)
+    assert warehouse[MODEL_REPLIES].read().count() == 1_000
+    assert silver.read().where("role_type = 'devops'").count() >= 500
+
+    backfill_with_model(warehouse, ROLE_BACKFILL, Rules(), model)
+    assert silver.read().where("role_type = 'devops'").count() == 1_700
+    assert len(journal.entries()) == 1_700 + model.policy.prompts_per_commit
+
+
+def test_rows_that_the_quota_does_not_reach_are_deferred(warehouse):
+    store(warehouse, SILVER, map(posting, "abc"))
+    model = scripted_model(workers=2, quota=Quota(requests_per_day=2))
+    report = backfill_with_model(warehouse, ROLE_BACKFILL, Rules(), model)
+    assert by_id(report.outcomes, "outcome") == {"a": "updated", "b": "updated", "c": "deferred"}
+    again = backfill_with_model(warehouse, ROLE_BACKFILL, Rules(), model)
+    assert (report.updated, report.deferred, again.updated, again.deferred) == (2, 1, 0, 1)
+
+
 def test_recleaning_resumes_after_a_stop_and_then_changes_nothing(warehouse):
     lists = {
         "a": [" sql", "SQL", "Rust"],

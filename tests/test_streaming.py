@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,7 @@ from tests.builders import (
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.faults import crash_on_publish
 from tests.generated import awkward_tables
+from vacancymill.catalog import QUERIES
 from vacancymill.rules import Rules
 from vacancymill.schemas import (
     ARRIVALS,
@@ -81,8 +83,12 @@ def test_new_postings(warehouse, awkward, tmp_path):
 def test_listing_spells(warehouse, awkward, tmp_path):
     arrivals, table = Landing(tmp_path, ARRIVALS), spells.LISTING_SPELLS
     run_with_crashes(
-        lambda: spells.track_listing_spells(warehouse, arrivals.feed), [arrivals], table
+        lambda: spells.track_listing_spells(warehouse, arrivals.feed),
+        [arrivals],
+        table,
+        spells.SEEN_DELIVERIES,
     )
+    assert not list(Path(warehouse.root).glob("_checkpoints/*/state"))
     assert_matches_sql(warehouse[table].read(), sql_text("stream_listing_spells"), awkward)
 
 
@@ -103,7 +109,13 @@ def test_weekly_skills(spark, warehouse, awkward, tmp_path):
 
 def test_rate_limits(warehouse, awkward, tmp_path):
     calls, table = Landing(tmp_path, MODEL_CALLS), aggregates.RATE_LIMIT_WINDOWS
-    run_with_crashes(lambda: aggregates.track_rate_limits(warehouse, calls.feed), [calls], table)
+    run_with_crashes(
+        lambda: aggregates.track_rate_limits(warehouse, calls.feed),
+        [calls],
+        table,
+        aggregates.SEEN_CALLS,
+    )
+    assert not list(Path(warehouse.root).glob("_checkpoints/*/state"))
     assert_matches_sql(warehouse[table].read(), sql_text("stream_rate_limit_windows"), awkward)
 
 
@@ -120,6 +132,14 @@ def test_reply_delays(warehouse, awkward, tmp_path):
     assert assert_matches_sql(matches, sql_text("stream_reply_join"), awkward) > 50
 
 
+def test_the_stream_queries_read_a_warehouse_like_an_export(spark, warehouse, awkward):
+    for spec in (ARRIVALS, BRONZE, SILVER, MODEL_CALLS):
+        store(warehouse, spec, awkward_tables(seed=1)[spec])
+    shutil.copy(Path(awkward, "skill_terms.parquet"), warehouse.root)
+    for name in (name for name in QUERIES if name.startswith("stream_")):
+        assert_matches_sql(QUERIES[name](spark, warehouse.root), sql_text(name), awkward)
+
+
 def test_a_late_delivery_joins_two_spells_even_in_a_file_that_looks_old(warehouse, tmp_path):
     def deliver(name: str, *days: int) -> str:
         rows = [posting("a", arrival_seq=offset, ingested_at=at(offset)) for offset in days]

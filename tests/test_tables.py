@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import day, file_listing, tuples, write_file
 from tests.comparison import assert_same_rows
+from tests.plans import rows_scanned
 from vacancymill.operators.keys import KeyViolation, SchemaMismatch
 from vacancymill.schemas import TableSpec
 from vacancymill.sources import files, sinks
+from vacancymill.sources.exports import export_table
 from vacancymill.sources.tables import ConcurrentChange, Table
 from vacancymill.sources.warehouse import Warehouse
 
@@ -152,6 +155,37 @@ def test_adopted_data_is_read_in_place_and_never_changed(spark, notes, tmp_path)
     assert Path(source).read_bytes() == content
 
 
+def test_after_compaction_only_the_wanted_rows_are_scanned(spark, notes, tmp_path):
+    rows = [{"id": str(n), "noted": day(n % 10)} for n in range(100)]
+    adopted = write_file(tmp_path / "notes.parquet", NOTES, rows)
+    table = Table(spark, NOTES, str(tmp_path / "table"), adopted)
+    sinks.insert(table, notes(("new", day(3), None)))
+    sinks.compact(table)
+    assert (rows_scanned(table.read()), rows_scanned(table.read([day(3)]))) == (101, 11)
+    sinks.replace_days(table, notes(), [day(0)])
+    assert rows_scanned(table.read()) == 91 and table.last_day() == day(9)
+
+
+def test_adopted_rows_without_a_date_are_never_replaced(spark, notes, tmp_path):
+    adopted = write_file(tmp_path / "notes.parquet", NOTES, [{"id": "a"}, {"id": "b", "noted": day()}])
+    table = Table(spark, NOTES, str(tmp_path / "table"), adopted)
+    sinks.replace_days(table, notes(), [day()])
+    assert_same_rows(table.read(), [("a", None, None)])
+    assert table.last_day() is None
+
+
+def test_a_new_export_takes_the_place_of_the_old_one(table, notes, tmp_path):
+    folder, version = tmp_path / "an export", table.version
+    assert export_table(table, str(folder), rows_per_file=1) == 3 and table.version == version
+    assert_same_rows((row.values() for row in pq.read_table(folder).to_pylist()), STORED)
+
+    (folder / "_readme.txt").write_text("not the library's")
+    sinks.replace_days(table, notes(), [day(0)])
+    assert export_table(table, str(folder), ["text"]) == 1
+    assert pq.read_table(folder).to_pylist() == [{"text": "three"}]
+    assert (folder / "_readme.txt").exists()
+
+
 def test_an_old_layout_must_be_migrated_and_then_reads_null(warehouse, notes):
     sinks.insert(warehouse[NOTES.without("text")], notes(STORED[0]))
     table = warehouse[NOTES]

@@ -19,11 +19,14 @@ from vacancymill.functions.base import date_literal, utc_now
 from vacancymill.operators.keys import KeyViolation, SchemaMismatch
 from vacancymill.plans import backfills, bronze, fetch, gold, history, migrate, silver, versions
 from vacancymill.plans.daily import run_daily
+from vacancymill.plans.reprocess import reprocess
 from vacancymill.rules import Rules
 from vacancymill.schemas import (
     ARRIVALS,
     BRONZE,
+    GOLD,
     MODEL_CALLS,
+    MODEL_FAILURES,
     MODEL_REPLIES,
     REJECTED_POSTINGS,
     SILVER,
@@ -31,13 +34,15 @@ from vacancymill.schemas import (
 )
 from vacancymill.session import build_session
 from vacancymill.sources import sinks
-from vacancymill.sources.clients import CAUTIOUS, ChatClient, hosted_model, recorded_model
-from vacancymill.sources.model import Model, Quota
+from vacancymill.sources.clients import CAUTIOUS, ChatClient, hosted_model
+from vacancymill.sources.exports import export_table
+from vacancymill.sources.model import Quota
 from vacancymill.sources.pages import read_pages
+from vacancymill.sources.replay import AnyModel, Replay
 from vacancymill.sources.rule_lists import load_rules
 from vacancymill.sources.search import HttpSearch, live_fetcher
 from vacancymill.sources.tables import ConcurrentChange
-from vacancymill.sources.warehouse import Warehouse
+from vacancymill.sources.warehouse import Warehouse, export_path
 from vacancymill.streaming import aggregates, new_postings, refresh, reply_join, spells
 from vacancymill.streaming.runner import FileFeed
 
@@ -51,12 +56,15 @@ _TABLES = {
     for spec in (
         *migrate.CORE_TABLES,
         MODEL_CALLS,
+        MODEL_FAILURES,
         MODEL_REPLIES,
         REJECTED_POSTINGS,
+        aggregates.SEEN_CALLS,
         new_postings.FIRST_DELIVERIES,
         reply_join.SEEN_POSTINGS,
         reply_join.SEEN_REPLIES,
         spells.LISTING_SPELLS,
+        spells.SEEN_DELIVERIES,
     )
 }
 
@@ -85,9 +93,9 @@ def _rules(spark: SparkSession, args: Namespace) -> Rules:
     return load_rules(spark, args.warehouse)
 
 
-def _model(spark: SparkSession, args: Namespace) -> Model | None:
+def _model(spark: SparkSession, args: Namespace) -> AnyModel | None:
     if args.replay:
-        return recorded_model(spark.read.schema(MODEL_CALLS.ddl).parquet(args.replay))
+        return Replay(spark.read.schema(MODEL_CALLS.ddl).parquet(args.replay))
     if not args.model:
         return None
     quota = Quota(args.requests_per_day, args.tokens_per_minute)
@@ -136,10 +144,23 @@ def _ingest(spark: SparkSession, args: Namespace) -> dict:
 
 def _enrich(spark: SparkSession, args: Namespace) -> dict:
     """Move new bronze postings into silver."""
-    batch = silver.transform_new_postings(
-        _warehouse(spark, args), _rules(spark, args), _model(spark, args)
-    )
-    return {"transformed": batch.row_count}
+    warehouse, rules, model = _warehouse(spark, args), _rules(spark, args), _model(spark, args)
+    return silver.transform_new_postings(warehouse, rules, model).summary()
+
+
+def _reprocess(spark: SparkSession, args: Namespace) -> dict:
+    """Derive silver from bronze again, without asking the model."""
+    report = reprocess(_warehouse(spark, args), _rules(spark, args))
+    return {"changed": report.changed, "unchanged": report.same, "orphans": report.orphan}
+
+
+def _export(spark: SparkSession, args: Namespace) -> dict:
+    """Write the current rows of tables as plain Parquet, for outside tools."""
+    warehouse = _warehouse(spark, args)
+    return {
+        spec.name: export_table(warehouse.existing(spec), export_path(args.to, spec), args.columns)
+        for spec in map(_TABLES.get, args.tables)
+    }
 
 
 def _publish(spark: SparkSession, args: Namespace) -> dict:
@@ -292,6 +313,7 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--feed", help="Parquet files of the flat feed")
 
     add("enrich", _enrich, stored, model)
+    add("reprocess", _reprocess, stored)
     add("publish", _publish, stored, dated)
     add("daily", _daily, stored, model, dated, strict).add_argument("--pages", required=True)
 
@@ -307,6 +329,11 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--source", help="a folder of arriving files; default: the stored table")
     command.add_argument("--files-per-batch", type=int)
 
+    command = add("export", _export, stored)
+    command.add_argument("--to", required=True, help="gets one folder <table>.parquet per table")
+    command.add_argument("--tables", nargs="+", choices=_TABLES, default=[s.name for s in GOLD])
+    command.add_argument("--columns", nargs="+", default=(), help="default: all")
+
     add("compact", _compact, stored).add_argument("table", choices=_TABLES)
 
     command = add("query", _query)

@@ -40,10 +40,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
-def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
+def write_measured(
+    rows: DataFrame, path: str, partition_by: str | None = None, **measures: Column
+) -> dict[str, Any]:
     """Write Parquet to a new folder; return ``row_count`` and ``measures`` from the same pass."""
     observation = Observation()
-    rows.observe(observation, *named({"row_count": F.count("*"), **measures})).write.parquet(path)
+    observed = rows.observe(observation, *named({"row_count": F.count("*"), **measures}))
+    observed.write.parquet(path, partitionBy=partition_by)
     return observation.get
 
 

@@ -1,7 +1,8 @@
 """Jobs that bring stored rows up to date after the enrichment has changed.
 
 The silver backfills go through the table a few days at a time and commit after each step. Only
-days with a changed row are rewritten, and a job that was stopped resumes with what is left.
+days with a changed row are rewritten, and a job that was stopped resumes with what is left. With a
+live model, answers are also stored within a step, as they come.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from vacancymill.functions.filters import awaits_role, awaits_skills, has_skills
 from vacancymill.functions.measures import or_zero
 from vacancymill.functions.skills import clean_skills
 from vacancymill.functions.text import posting_text
-from vacancymill.operators.frames import empty_frame, union_all
-from vacancymill.operators.staging import stage_measured
-from vacancymill.plans.enrichment import FROM_MODEL, ROLE, SKILLS, Enricher
+from vacancymill.operators.frames import empty_frame
+from vacancymill.operators.staging import scratch_path, stage, stage_measured, write_measured
+from vacancymill.plans.enrichment import FROM_MODEL, ROLE, SKILLS, Enricher, read_answers
 from vacancymill.plans.gold import arrivals_by_day
 from vacancymill.rules import Rules
 from vacancymill.schemas import BRONZE, DEMAND_HISTORY, SILVER
-from vacancymill.sources.model import EXHAUSTED, OK, Model
+from vacancymill.sources.model import EXHAUSTED, OK
+from vacancymill.sources.replay import AnyModel
 from vacancymill.sources.sinks import update_by_key
 from vacancymill.sources.warehouse import Warehouse, spread
 
@@ -45,14 +47,20 @@ class ModelBackfill:
     selects: Callable[[], Column]
     assignments: tuple[str, ...]
 
-    def outcomes(self, silver: DataFrame, enricher: Enricher) -> DataFrame:
-        """Ask about the selected rows. Each is ``updated``, ``failed`` or ``deferred``."""
-        outcome = (
+    @property
+    def outcome(self) -> str:
+        """The SQL that says whether an answer makes a row ``updated``, ``failed`` or ``deferred``."""
+        return (
             f"CASE {self.task}_status WHEN '{OK}' THEN 'updated' "
             f"WHEN '{EXHAUSTED}' THEN 'deferred' ELSE 'failed' END AS outcome"
         )
-        answered = enricher.ask(silver.where(self.selects()), [self.task], "transformed_at")
-        return answered.selectExpr("job_id", "transformed_at", outcome, *self.assignments)
+
+    def apply(self, selected: DataFrame, outcomes: DataFrame, enricher: Enricher) -> DataFrame:
+        """The ``outcome`` and the new values of the selected rows that were asked about."""
+        answered = selected.join(read_answers(outcomes, [self.task], enricher.rules.roles), "job_id")
+        if self.task == SKILLS:
+            answered = enricher.grounded(answered)
+        return answered.selectExpr("job_id", "transformed_at", self.outcome, *self.assignments)
 
 
 SKILLS_BACKFILL = ModelBackfill(
@@ -101,7 +109,7 @@ def backfill_with_model(
     warehouse: Warehouse,
     backfill: ModelBackfill,
     rules: Rules,
-    model: Model | None,
+    model: AnyModel | None,
     now: datetime | None = None,
     rows_per_commit: int = ROWS_PER_COMMIT,
 ) -> BackfillReport:
@@ -109,35 +117,42 @@ def backfill_with_model(
 
     There is no keyword fallback: a row without a usable answer stays as it is for a later run.
     """
-    outcomes = [empty_frame(warehouse.spark, "job_id string, outcome string")]
+    spark, outcome_ddl = warehouse.spark, "job_id string, outcome string"
     if model is None:
         logger.warning("No model is configured, so the %s backfill changes nothing.", backfill.task)
-        return BackfillReport(outcomes[0])
+        return BackfillReport(empty_frame(spark, outcome_ddl))
 
     silver = warehouse.existing(SILVER)
-    enricher = Enricher(model, warehouse, rules, now or utc_now())
+    enricher, before = Enricher(model, warehouse, rules, now or utc_now()), silver.read()
     waiting_days = (
-        silver.read()
-        .groupBy(silver.day.alias("day"))
-        .agg(F.count("*").alias("stored_rows"), F.bool_or(backfill.selects()).alias("waits"))
-        .where("waits")
+        before.groupBy(silver.day.alias("day"))
+        .agg(F.count("*").alias("stored_rows"), F.count_if(backfill.selects()).alias("waiting"))
+        .where("waiting > 0")
         .collect()
     )
+    if not waiting_days:
+        return BackfillReport(empty_frame(spark, outcome_ddl))
 
     totals: Counter[str] = Counter()
-    is_updated = F.col("outcome") == "updated"
+    folder, is_updated = scratch_path(spark, "outcomes"), F.col("outcome") == "updated"
     for days in _commit_steps(waiting_days, rows_per_commit):
-        step, measured = stage_measured(
-            backfill.outcomes(silver.read(days), enricher),
-            changed_days=F.collect_set(F.when(is_updated, silver.day)),
-            **outcome_counts(),
-        )
-        updates = step.where(is_updated).drop("outcome", "transformed_at")
-        update_by_key(silver, updates, measured["changed_days"])
-        totals.update({outcome: measured[outcome] for outcome in OUTCOMES})
-        outcomes.append(step.select("job_id", "outcome"))
-        logger.info("Backfilled %s through %s: %s", backfill.task, days[-1], dict(totals))
-    return BackfillReport(union_all(outcomes), **totals)
+        selected = silver.read(days).where(backfill.selects())
+        inquiry = enricher.inquire(selected, [backfill.task], "transformed_at")
+        for number, outcomes in enumerate(inquiry.outcomes_in_parts()):
+            part, path = backfill.apply(selected, outcomes, enricher), f"{folder}/{days[0]}-{number}"
+            changed_days = F.collect_set(F.when(is_updated, silver.day))
+            measured = write_measured(part, path, changed_days=changed_days, **outcome_counts())
+            updates = spark.read.schema(part.schema).parquet(path).where(is_updated)
+            update_by_key(silver, updates.drop("outcome", "transformed_at"), measured["changed_days"])
+            totals.update({outcome: measured[outcome] for outcome in OUTCOMES})
+            logger.info("Backfilling %s up to %s: %s", backfill.task, days[-1], dict(totals))
+
+    outcomes = spark.read.schema(outcome_ddl).parquet(folder, recursiveFileLookup=True)
+    if unsent := sum(row.waiting for row in waiting_days) - totals.total():
+        totals["deferred"] += unsent
+        selected = before.where(backfill.selects()).select("job_id")
+        outcomes = selected.join(outcomes, "job_id", "left").fillna({"outcome": "deferred"})
+    return BackfillReport(outcomes, **totals)
 
 
 def recleaned_skills(aliases: Mapping[str, str]) -> Column:
@@ -163,21 +178,18 @@ def reclean_stored_skills(
 ) -> CleanupReport:
     """Clean every stored skill list against its own posting. No model is involved.
 
-    One pass finds the days on which a list would change, and a second rewrites those. Cleaning is
-    a function of the row alone, so neither pass joins or shuffles postings.
+    Each list is cleaned once, and only the days on which one has changed are rewritten.
     """
-    silver = warehouse.existing(SILVER)
-    cleaned, counts = recleaned_skills(aliases), cleanup_counts()
-    audit = (
-        spread(silver.read())
-        .withColumn("cleaned", cleaned)
-        .groupBy(silver.day.alias("day"))
-        .agg(F.count("*").alias("stored_rows"), *named(counts))
-        .collect()
+    silver, counts = warehouse.existing(SILVER), cleanup_counts()
+    lists = stage(
+        spread(silver.read()).select(
+            "job_id", silver.day.alias("day"), "skills", recleaned_skills(aliases).alias("cleaned")
+        )
     )
+    audit = lists.groupBy("day").agg(F.count("*").alias("stored_rows"), *named(counts)).collect()
     for days in _commit_steps((row for row in audit if row.rows_changed), rows_per_commit):
-        rewritten = spread(silver.read(days)).withColumn("skills", cleaned)
-        silver.publish(silver.write(rewritten), replacing=days)
+        changed = lists.where(f"cleaned != skills AND day BETWEEN '{days[0]}' AND '{days[-1]}'")
+        update_by_key(silver, changed.selectExpr("job_id", "cleaned AS skills"), days)
     return CleanupReport(**{name: sum(row[name] for row in audit) for name in counts})
 
 

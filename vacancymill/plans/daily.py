@@ -13,8 +13,8 @@ from vacancymill.plans.migrate import CORE_TABLES
 from vacancymill.plans.silver import transform_new_postings
 from vacancymill.rules import Rules
 from vacancymill.sources import files
-from vacancymill.sources.model import Model
 from vacancymill.sources.pages import read_pages
+from vacancymill.sources.replay import AnyModel
 from vacancymill.sources.warehouse import Warehouse, spread
 
 
@@ -23,15 +23,20 @@ class DailyReport:
     ingested: int
     rejected: int
     transformed: int
+    with_model_skills: int
+    on_keywords: int
+    model_failures: dict[str, int]
     published: dict[str, int]
 
 
-def check_settings(warehouse: Warehouse, pages_path: str, day: date, model: Model | None) -> None:
+def check_settings(
+    warehouse: Warehouse, pages_path: str, day: date, model: AnyModel | None
+) -> None:
     """Raise for anything that would otherwise stop the run after its first write."""
     if not isinstance(day, date) or isinstance(day, datetime):
         raise TypeError(f"the run date must be a date, not {day!r}")
-    if model is not None and not isinstance(model, Model):
-        raise TypeError(f"the model must be a Model or None, not a {type(model).__name__}")
+    if model is not None and not isinstance(model, AnyModel):
+        raise TypeError(f"the model must be a Model, a Replay or None, not {type(model).__name__}")
     if not files.exists(warehouse.spark, pages_path):
         raise FileNotFoundError(pages_path)
     shared_folder(warehouse.spark)
@@ -44,7 +49,7 @@ def run_daily(
     pages_path: str,
     day: date,
     rules: Rules,
-    model: Model | None = None,
+    model: AnyModel | None = None,
     now: datetime | None = None,
     strict: bool = False,
 ) -> DailyReport:
@@ -61,6 +66,6 @@ def run_daily(
     return DailyReport(
         ingested=load.appended.row_count,
         rejected=load.rejected.row_count,
-        transformed=transformed.row_count,
+        **transformed.summary(),
         published={spec.name: batch.row_count for spec, batch in published.items()},
     )

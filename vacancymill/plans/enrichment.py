@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +14,11 @@ from vacancymill.functions.keywords import tag_skills
 from vacancymill.functions.replies import normalize_role_reply, parse_skill_reply
 from vacancymill.functions.skills import clean_skills
 from vacancymill.functions.text import posting_text
-from vacancymill.operators.inference import ask_model
+from vacancymill.operators.inference import Inquiry, inquire
 from vacancymill.operators.staging import stage
 from vacancymill.rules import OTHER_ROLE, Role, Rules, Term
-from vacancymill.sources.model import EXHAUSTED, OK, Model
+from vacancymill.sources.model import EXHAUSTED, OK
+from vacancymill.sources.replay import AnyModel
 from vacancymill.sources.warehouse import Warehouse
 
 SKILLS = "skills"
@@ -26,6 +26,8 @@ ROLE = "role"
 
 UNPARSEABLE = "unparseable"
 
+FAILURE_CAUSES = ("quota", UNPARSEABLE, "no_answer", "timeout", "null_reply", "http_error")
+
 FROM_MODEL = "llm"
 FROM_KEYWORDS = "regex"
 
@@ -66,25 +68,72 @@ def tag_with_keywords(postings: DataFrame, terms: Sequence[Term]) -> DataFrame:
     )
 
 
+def read_answers(outcomes: DataFrame, tasks: Sequence[str], roles: Sequence[Role]) -> DataFrame:
+    """One narrow row per ``job_id``, with three columns for each task.
+
+    ``model_<task>`` is the parsed reply, which is null unless ``<task>_status`` is ok.
+    ``<task>_call`` holds the ``attempts`` and the last ``http_status``.
+    """
+    picked = [
+        F.expr(f"first(if(task = '{task}', struct(status, reply, attempts, http_status), NULL), true)")
+        .alias(task)
+        for task in tasks
+    ]
+    if len(tasks) > 1:
+        answers = outcomes.groupBy("job_id").agg(*picked)
+    else:
+        answers = outcomes.selectExpr("job_id", f"struct(*) AS {tasks[0]}")
+    for task in tasks:
+        reply = F.col(f"{task}.reply")
+        parsed = parse_skill_reply(reply) if task == SKILLS else normalize_role_reply(reply, roles)
+        is_unparseable = f"{task}.status = '{OK}' AND model_{task} IS NULL"
+        answers = answers.withColumn(f"model_{task}", parsed).selectExpr(
+            f"* EXCEPT ({task})",
+            f"if({is_unparseable}, '{UNPARSEABLE}', {task}.status) AS {task}_status",
+            f"struct({task}.attempts, {task}.http_status) AS {task}_call",
+        )
+    return answers
+
+
+def failed_requests(runs: DataFrame) -> DataFrame:
+    """The rows of ``model_failures`` for the result of :meth:`Enricher.daily_runs`."""
+    source = f"if(state = 'asked' AND skills_status = '{OK}', '{FROM_MODEL}', '{FROM_KEYWORDS}')"
+    requests = runs.where("state != 'skipped'").selectExpr(
+        "job_id",
+        "run_date AS ingest_date",
+        f"{source} AS skills_source",
+        f"""stack(2, '{SKILLS}', skills_status, skills_call,
+                     '{ROLE}', if(skills_status = '{EXHAUSTED}', NULL, role_status), role_call)
+            AS (task, status, call)""",
+    )
+    return requests.where(f"status != '{OK}'").selectExpr(
+        "*",
+        "call.http_status",
+        "nvl(call.attempts, 0) AS attempts",
+        f"""CASE WHEN status = '{EXHAUSTED}' THEN 'quota'
+                 WHEN status = '{UNPARSEABLE}' THEN status
+                 WHEN call.attempts = 0 OR call.http_status = 429 THEN 'no_answer'
+                 WHEN call.http_status IS NULL THEN 'timeout'
+                 WHEN call.http_status = 200 THEN 'null_reply'
+                 ELSE 'http_error' END AS cause""",
+    )
+
+
 @dataclass(frozen=True)
 class Enricher:
     """Asks ``model`` about postings, keeping its replies in ``warehouse``.
 
     The methods read their input more than once, so it should be cheap to compute. It has one row
-    per ``job_id``.
+    per ``job_id``. The answers are worked out on narrow rows, and meet the texts in a single join.
     """
 
-    model: Model
+    model: AnyModel
     warehouse: Warehouse
     rules: Rules
     now: datetime
 
-    def ask(self, postings: DataFrame, tasks: Sequence[str], oldest_by: str) -> DataFrame:
-        """Add ``<task>_status`` and ``model_<task>`` for each task; the latter is null unless ok.
-
-        The oldest postings are asked about first. Those for which no quota was left count as
-        exhausted, and model skills are cleaned against the posting's own text.
-        """
+    def inquire(self, postings: DataFrame, tasks: Sequence[str], oldest_by: str) -> Inquiry:
+        """Line up each posting's prompts, the oldest posting first."""
         texts = F.array(*(build_prompt(task, self.rules.roles) for task in tasks))
         prompts = postings.select("job_id", oldest_by, F.posexplode(texts).alias("step", "prompt"))
         prompts = prompts.select(
@@ -93,18 +142,23 @@ class Enricher:
             "prompt",
             F.struct(oldest_by, "job_id", "step").alias("turn"),
         )
-        outcomes = ask_model(prompts, self.model, self.warehouse, self.now, self._is_reusable())
+        return inquire(prompts, self.model, self.warehouse, self.now, self._is_reusable())
 
-        for task in tasks:
-            answered = postings.join(self._answers(outcomes, task), "job_id", "left")
-            postings = answered.fillna({f"{task}_status": EXHAUSTED})
-        if SKILLS not in tasks:
-            return postings
+    def ask(self, postings: DataFrame, tasks: Sequence[str], oldest_by: str) -> DataFrame:
+        """Add the columns of :func:`read_answers`, with the skills cleaned against the posting.
+
+        Postings for which no quota was left count as exhausted.
+        """
+        answered = self._answered(postings, postings, tasks, oldest_by)
+        return self.grounded(answered) if SKILLS in tasks else answered
+
+    def grounded(self, answered: DataFrame) -> DataFrame:
+        """Keep only those ``model_skills`` that the posting's own text supports."""
         cleaned = clean_skills("model_skills", posting_text(), self.rules.aliases)
-        return postings.withColumn("model_skills", F.when(F.isnotnull("model_skills"), cleaned))
+        return answered.withColumn("model_skills", F.when(F.isnotnull("model_skills"), cleaned))
 
     def enrich(self, postings: DataFrame) -> DataFrame:
-        """Add ``skills``, ``skills_source`` and ``role_type`` to bronze rows.
+        """Add ``skills``, ``skills_source`` and ``role_type`` to bronze rows, each on its own.
 
         A posting whose skills call fails gets keyword skills but keeps its role. One that runs
         out of quota on either call gets keyword skills and no role, which a backfill adds later.
@@ -112,49 +166,52 @@ class Enricher:
         answered = self.ask(postings, [SKILLS, ROLE], "ingested_at")
         return self._with_fallback(answered, use_model=~_is_exhausted())
 
-    def enrich_day_by_day(self, postings: DataFrame) -> DataFrame:
-        """:meth:`enrich`, where each ingest day is a run that ends at its first exhausted posting.
+    def daily_runs(self, postings: DataFrame) -> DataFrame:
+        """The answers about bronze rows, where each ingest day ends at its first exhausted posting.
 
-        Also adds ``run_date`` and ``state``: ``asked`` before that posting, ``stopped`` for it and
+        Adds ``run_date`` and ``state``: ``asked`` before that posting, ``stopped`` for it and
         ``skipped`` after it. The stop is found by an aggregate, so no day is sorted in one task.
         """
-        answered = self.ask(postings, [SKILLS, ROLE], "ingested_at").withColumns(
-            {"run_date": F.to_date("ingested_at"), "turn": F.struct("ingested_at", "job_id")}
+        dated = postings.selectExpr(
+            "job_id", "to_date(ingested_at) AS run_date", "struct(ingested_at, job_id) AS turn"
         )
+        answered = stage(self._answered(dated, postings, [SKILLS, ROLE], "ingested_at"))
         stops = answered.where(_is_exhausted()).groupBy("run_date").agg(F.min("turn").alias("stop"))
         state = F.expr(
             "CASE WHEN turn = stop THEN 'stopped' WHEN turn > stop THEN 'skipped' ELSE 'asked' END"
         )
-        placed = answered.join(stage(stops), "run_date", "left").withColumn("state", state)
-        return self._with_fallback(placed, use_model=F.col("state") == "asked").drop("turn", "stop")
+        # The calendar bounds the number of stops.
+        placed = answered.join(F.broadcast(stops), "run_date", "left")
+        return placed.withColumn("state", state).drop("turn", "stop")
+
+    def enrich_from(self, postings: DataFrame, runs: DataFrame) -> DataFrame:
+        """Like :meth:`enrich`, but from the stop of each of the :meth:`daily_runs` on by keywords."""
+        answered = self.grounded(postings.join(runs, "job_id", "left"))
+        return self._with_fallback(answered, use_model=F.col("state") == "asked")
+
+    def _answered(
+        self, rows: DataFrame, postings: DataFrame, tasks: Sequence[str], oldest_by: str
+    ) -> DataFrame:
+        outcomes = self.inquire(postings, tasks, oldest_by).outcomes()
+        answered = rows.join(read_answers(outcomes, tasks, self.rules.roles), "job_id", "left")
+        return answered.fillna({f"{task}_status": EXHAUSTED for task in tasks})
 
     def _is_reusable(self) -> Column:
         """A reply without a skill list is kept for the day, and asked for again on a later one."""
         is_from_today = F.to_date("asked_at") == date_literal(self.now.date())
         return is_from_today | (F.col("task") != SKILLS) | F.isnotnull(parse_skill_reply())
 
-    def _answers(self, outcomes: DataFrame, task: str) -> DataFrame:
-        readers = {
-            SKILLS: parse_skill_reply,
-            ROLE: partial(normalize_role_reply, roles=self.rules.roles),
-        }
-        status = f"if(status = '{OK}' AND answer IS NULL, '{UNPARSEABLE}', status)"
-        return (
-            outcomes.where(F.col("task") == task)
-            .withColumn("answer", readers[task]("reply"))
-            .selectExpr("job_id", f"{status} AS {task}_status", f"answer AS model_{task}")
-        )
-
     def _with_fallback(self, answered: DataFrame, use_model: Column) -> DataFrame:
         has_model_skills = use_model & (F.col("skills_status") == OK)
         keywords = tag_skills(posting_text(), self.rules.terms)
+        answers = [f"{task}_{part}" for task in (SKILLS, ROLE) for part in ("status", "call")]
         return answered.withColumns(
             {
                 "skills": F.when(has_model_skills, F.col("model_skills")).otherwise(keywords),
                 "skills_source": F.when(has_model_skills, FROM_MODEL).otherwise(FROM_KEYWORDS),
                 "role_type": F.when(use_model, F.col("model_role")),
             }
-        ).drop("skills_status", "model_skills", "role_status", "model_role")
+        ).drop(*answers, "model_skills", "model_role")
 
 
 def _is_exhausted() -> Column:

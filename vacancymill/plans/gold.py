@@ -36,10 +36,6 @@ BY_CATEGORY = ["country", "category"]
 BY_ROLE = ["country", "role_type"]
 
 
-def latest_ingest_day(bronze: DataFrame) -> date | None:
-    return bronze.agg(F.to_date(F.max("ingested_at"))).first()[0]
-
-
 def arrivals_by_day(bronze: DataFrame) -> DataFrame:
     """How many postings reached bronze per ``ingest_date``, category and country."""
     day = F.to_date("ingested_at").alias("ingest_date")
@@ -136,7 +132,7 @@ def publish_snapshots(
     for table, rows in zip(tables, figures.values(), strict=True):
         table.create()
         table.check_layout()
-        writes.append(partial(write_checked, table, stamp_snapshot(rows, day, now)))
+        writes.append(partial(write_checked, table, stamp_snapshot(rows, day, now), regroup=False))
 
     batches = side_by_side(warehouse.spark, *writes)
     for table, batch in zip(tables, batches, strict=True):

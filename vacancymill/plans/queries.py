@@ -8,6 +8,7 @@ search service and its ``model_calls`` for the model, so a run needs no network
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,16 @@ from vacancymill.operators.inference import ask_model
 from vacancymill.operators.staging import scratch_path, side_by_side, stage
 from vacancymill.plans import backfills, bronze, fetch, gold, history, silver, versions
 from vacancymill.plans.daily import run_daily
-from vacancymill.plans.enrichment import ROLE, SKILLS, Enricher
-from vacancymill.rules import Rules
+from vacancymill.plans.enrichment import ROLE, SKILLS, Enricher, read_answers
+from vacancymill.plans.reprocess import reprocess
+from vacancymill.rules import DEFAULT_ROLES, Rules
 from vacancymill.schemas import (
     ARRIVALS,
     BRONZE,
     DEMAND_HISTORY,
+    GOLD,
     MODEL_CALLS,
+    MODEL_FAILURES,
     REJECTED_POSTINGS,
     ROLE_SKILL_HISTORY,
     SALARY_HISTORY,
@@ -37,12 +41,12 @@ from vacancymill.schemas import (
     TableSpec,
 )
 from vacancymill.sources import sinks
-from vacancymill.sources.clients import recorded_model
-from vacancymill.sources.model import Model
+from vacancymill.sources.exports import export_table
 from vacancymill.sources.pages import parse_pages, rejects, valid_postings
+from vacancymill.sources.replay import Replay
 from vacancymill.sources.rule_lists import load_aliases, load_roles, load_rules, load_terms
 from vacancymill.sources.search import recorded_fetcher
-from vacancymill.sources.warehouse import Warehouse, export_path, read_table, spread
+from vacancymill.sources.warehouse import Warehouse, export_path, open_table, read_table, spread
 
 # Fetching and ingestion
 
@@ -116,8 +120,8 @@ def tag_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Model enrichment
 
 
-def replayed_model(spark: SparkSession, sf_dir: str) -> Model:
-    return recorded_model(read_table(spark, sf_dir, MODEL_CALLS))
+def replayed_model(spark: SparkSession, sf_dir: str) -> Replay:
+    return Replay(read_table(spark, sf_dir, MODEL_CALLS))
 
 
 def replaying_enricher(spark: SparkSession, sf_dir: str) -> Enricher:
@@ -164,7 +168,8 @@ def enrich_until_quota_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     pending = silver.unprocessed(
         read_table(spark, sf_dir, BRONZE), read_table(spark, sf_dir, SILVER)
     )
-    enriched = replaying_enricher(spark, sf_dir).enrich_day_by_day(stage(spread(pending)))
+    enricher, pending = replaying_enricher(spark, sf_dir), stage(spread(pending))
+    enriched = enricher.enrich_from(pending, enricher.daily_runs(pending))
     return enriched.select("job_id", "run_date", "state", "skills", "skills_source", "role_type")
 
 
@@ -175,6 +180,13 @@ def silver_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
     return appended.rows.drop("transformed_at")
 
 
+def model_failure_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every model request that failed while the new postings were enriched, with its cause."""
+    warehouse, rules = Warehouse.scratch(spark, sf_dir), load_rules(spark, sf_dir)
+    silver.transform_new_postings(warehouse, rules, replayed_model(spark, sf_dir))
+    return warehouse[MODEL_FAILURES].read()
+
+
 def silver_transform_no_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that the bronze-to-silver job appends when it has only keywords."""
     warehouse, rules = Warehouse.scratch(spark, sf_dir), Rules(load_terms(spark, sf_dir))
@@ -185,7 +197,13 @@ def silver_transform_no_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def snapshot_day(spark: SparkSession, sf_dir: str) -> date:
-    return gold.latest_ingest_day(read_table(spark, sf_dir, BRONZE)) or utc_now().date()
+    return open_table(spark, sf_dir, BRONZE).last_day() or utc_now().date()
+
+
+def latest_arrivals(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, date]:
+    """The bronze rows of the snapshot day, read without the other days, and that day."""
+    day = snapshot_day(spark, sf_dir)
+    return open_table(spark, sf_dir, BRONZE).read([day]), day
 
 
 def _published(sf_dir: str, spec: TableSpec, figures: DataFrame, day: date) -> DataFrame:
@@ -196,8 +214,8 @@ def _published(sf_dir: str, spec: TableSpec, figures: DataFrame, day: date) -> D
 
 def gold_role_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish and return the total and the newly arrived postings per category and country."""
-    day = snapshot_day(spark, sf_dir)
-    figures = gold.demand(read_table(spark, sf_dir, SILVER), read_table(spark, sf_dir, BRONZE), day)
+    arrivals, day = latest_arrivals(spark, sf_dir)
+    figures = gold.demand(read_table(spark, sf_dir, SILVER), arrivals, day)
     return _published(sf_dir, DEMAND_HISTORY, figures, day)
 
 
@@ -240,6 +258,27 @@ def gold_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def export_published_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the four snapshots, export each table as plain files, and read those back."""
+    warehouse, folder = Warehouse.scratch(spark, sf_dir), scratch_path(spark, "export")
+    gold.refresh_snapshots(warehouse, snapshot_day(spark, sf_dir), load_roles(spark, sf_dir))
+    exports = (partial(export_table, warehouse[spec], export_path(folder, spec)) for spec in GOLD)
+    side_by_side(spark, *exports)
+
+    figures = ("total_postings", "new_postings_today", "avg_midpoint")
+    figures = ("skill", *figures, "skill_posting_count", "pct_of_postings")
+    return union_all(
+        read_table(spark, folder, spec).selectExpr(
+            f"'{spec.name}' AS table_name",
+            "snapshot_date",
+            "country",
+            f"{'role_type' if spec is ROLE_SKILL_HISTORY else 'category'} AS segment",
+            *(name if name in spec.columns else f"NULL AS {name}" for name in figures),
+        )
+        for spec in GOLD
+    )
+
+
 def daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole scheduled job for the last fetch day, and sum up what it published."""
     last_fetch = read_table(spark, sf_dir, SEARCH_PAGES).agg(F.max("fetched_at")).first()[0]
@@ -322,6 +361,13 @@ def backfill_clean_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def reprocess_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver after it has been derived from bronze again, and which of its rows changed."""
+    warehouse = Warehouse.scratch(spark, sf_dir)
+    report = reprocess(warehouse, load_rules(spark, sf_dir))
+    return warehouse[SILVER].read().drop("transformed_at").join(report.outcomes, "job_id")
+
+
 def backfill_new_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The demand snapshots after their daily counts have been filled in from bronze."""
     warehouse = Warehouse.scratch(spark, sf_dir)
@@ -338,15 +384,12 @@ def cleanup_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def enrichment_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many rows each model backfill would select, update, fail on and defer."""
-    postings = read_table(spark, sf_dir, SILVER)
+    postings, replay = read_table(spark, sf_dir, SILVER), replayed_model(spark, sf_dir)
 
     def audit(backfill: backfills.ModelBackfill) -> DataFrame:
-        counts = {"task": F.lit(backfill.task), "selected": F.count("*")}
-        outcomes = backfill.outcomes(postings, replaying_enricher(spark, sf_dir))
-        return outcomes.agg(*named(counts | backfills.outcome_counts()))
+        task = F.lit(backfill.task).alias("task")
+        outcomes = replay.outcomes(postings.where(backfill.selects()).select("job_id", task))
+        judged = read_answers(outcomes, [backfill.task], DEFAULT_ROLES).selectExpr(backfill.outcome)
+        return judged.agg(task, F.count("*").alias("selected"), *named(backfills.outcome_counts()))
 
-    return union_all(
-        side_by_side(
-            spark, lambda: audit(backfills.SKILLS_BACKFILL), lambda: audit(backfills.ROLE_BACKFILL)
-        )
-    )
+    return union_all(map(audit, (backfills.SKILLS_BACKFILL, backfills.ROLE_BACKFILL)))

@@ -3,37 +3,71 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vacancymill.functions.base import timestamp_literal, utc_now
+from vacancymill.functions.base import named, timestamp_literal, utc_now
 from vacancymill.functions.fields import (
     classify_work_type,
     parse_created_date,
     parse_predicted_flag,
 )
 from vacancymill.operators.frames import without_keys_of
-from vacancymill.operators.staging import stage_measured
-from vacancymill.plans.enrichment import Enricher, tag_with_keywords
+from vacancymill.operators.staging import side_by_side, stage, stage_measured
+from vacancymill.plans.enrichment import (
+    FAILURE_CAUSES,
+    FROM_MODEL,
+    Enricher,
+    failed_requests,
+    tag_with_keywords,
+)
 from vacancymill.rules import Rules
-from vacancymill.schemas import BRONZE, SILVER
-from vacancymill.sources.model import Model
+from vacancymill.schemas import BRONZE, MODEL_FAILURES, SILVER
+from vacancymill.sources.replay import AnyModel
 from vacancymill.sources.tables import Append, Batch, Table
 from vacancymill.sources.warehouse import Warehouse, spread
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Transformation:
+    """What a run appended to silver, and how the model fared. ``failures`` counts by cause."""
+
+    appended: Batch
+    with_model_skills: int = 0
+    failures: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.appended.rows
+
+    @property
+    def row_count(self) -> int:
+        return self.appended.row_count
+
+    def summary(self) -> dict:
+        return {
+            "transformed": self.row_count,
+            "with_model_skills": self.with_model_skills,
+            "on_keywords": self.row_count - self.with_model_skills,
+            "model_failures": self.failures,
+        }
+
+
 def unprocessed(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The bronze rows that have not reached silver. Only silver's ids are read."""
     return without_keys_of(bronze, silver, bronze.select("job_id"))
 
 
-def _pending(bronze: Table, silver: Table, unseen: Sequence[Append]) -> DataFrame | None:
-    """The unprocessed postings among the ``unseen`` appends to bronze, if there are any.
+def _pending(
+    bronze: Table, silver: Table, unseen: Sequence[Append]
+) -> tuple[DataFrame, list[date]]:
+    """The unprocessed postings among the ``unseen`` appends to bronze, and their ingest days.
 
     They are found by id alone, so texts are only read for the days on which something is waiting.
     """
@@ -43,9 +77,8 @@ def _pending(bronze: Table, silver: Table, unseen: Sequence[Append]) -> DataFram
         unprocessed(recent.select("job_id", "ingested_at"), silver.read()),
         days=F.collect_set(bronze.day),
     )
-    if not measured["row_count"]:
-        return None
-    return spread(bronze.read(measured["days"]).join(waiting, "job_id", "left_semi"))
+    days = measured["days"]
+    return spread(bronze.read(days).join(waiting, "job_id", "left_semi")), days
 
 
 def with_typed_fields(postings: DataFrame) -> DataFrame:
@@ -60,32 +93,57 @@ def with_typed_fields(postings: DataFrame) -> DataFrame:
 
 
 def transform_new_postings(
-    warehouse: Warehouse, rules: Rules, model: Model | None = None, now: datetime | None = None
-) -> Batch:
+    warehouse: Warehouse, rules: Rules, model: AnyModel | None = None, now: datetime | None = None
+) -> Transformation:
     """Append every unprocessed bronze posting to silver, all stamped with the same ``now``.
 
-    No posting is held back: without a model, or once its quota is spent, keywords stand in.
+    No posting is held back. Keywords stand in without a model, where a request fails, and from an
+    ingest day's first exhausted posting on. Every failed request goes to ``model_failures``.
     """
     now = now or utc_now()
     bronze, silver = warehouse.existing(BRONZE), warehouse[SILVER]
     silver.create()
     appends = bronze.appends()
-    pending = _pending(bronze, silver, appends[silver.progress_of(BRONZE.name) :])
-    if pending is None:
+    pending, days = _pending(bronze, silver, appends[silver.progress_of(BRONZE.name) :])
+    if not days:
         logger.info("No posting is new.")
-        return silver.empty_batch()
+        return Transformation(silver.empty_batch())
 
     if model is None:
         logger.warning("No model is configured, so skills come from the keyword fallback.")
-        enriched = tag_with_keywords(pending, rules.terms)
+        done = Transformation(*_write_postings(silver, tag_with_keywords(pending, rules.terms), now))
     else:
-        enriched = Enricher(model, warehouse, rules, now).enrich(pending)
+        enricher, pending = Enricher(model, warehouse, rules, now), stage(pending)
+        runs = enricher.daily_runs(pending)
+        written, failures = side_by_side(
+            warehouse.spark,
+            lambda: _write_postings(silver, enricher.enrich_from(pending, runs), now),
+            lambda: _log_failures(warehouse[MODEL_FAILURES], runs, days),
+        )
+        done = Transformation(*written, failures)
+
+    silver.publish(done.appended, progress={BRONZE.name: len(appends)})
+    logger.log(logging.WARNING if done.failures else logging.INFO, "Enriched: %s", done.summary())
+    return done
+
 
+def _write_postings(silver: Table, enriched: DataFrame, now: datetime) -> tuple[Batch, int]:
     stamped = with_typed_fields(enriched).withColumn("transformed_at", timestamp_literal(now))
-    batch = silver.write(stamped)
-    silver.publish(batch, progress={BRONZE.name: len(appends)})
-    logger.info("Transformed %d postings.", batch.row_count)
-    return batch
+    tally = Observation()
+    counted = stamped.observe(tally, F.expr(f"count_if(skills_source = '{FROM_MODEL}') AS n"))
+    return silver.write(counted, regroup=False), tally.get["n"]
+
+
+def _log_failures(log: Table, runs: DataFrame, days: Collection[date]) -> dict[str, int]:
+    """Store the failures in place of any that a stopped run has left for the same postings."""
+    tally = Observation()
+    by_cause = {cause: F.count_if(F.col("cause") == cause) for cause in FAILURE_CAUSES}
+    failures = failed_requests(runs).hint("rebalance", "ingest_date")
+    batches = [log.write(failures.observe(tally, *named(by_cause)), regroup=False)]
+    if has_earlier := log.may_hold(days):
+        batches.append(log.write(log.read(days).join(runs, "job_id", "left_anti")))
+    log.publish(*batches, replacing=days if has_earlier else ())
+    return {cause: count for cause, count in tally.get.items() if count}
 
 
 def with_ingest_day(silver: DataFrame, bronze: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ WITH bronze AS (
     SELECT category, country, salary_min, salary_max, skills FROM silver_job_postings
     UNION ALL
     SELECT category, country, salary_min, salary_max, skills
-    FROM postings JOIN {{enriched_postings}} USING (job_id)
+    FROM postings JOIN {{daily_quota_runs}} USING (job_id)
 ), run AS (
     SELECT CAST(max(fetched_at) AS DATE) AS day FROM search_pages
 ), totals AS (

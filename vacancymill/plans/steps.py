@@ -17,7 +17,7 @@ from vacancymill.plans.bronze import ingest_feed
 from vacancymill.plans.enrichment import ROLE
 from vacancymill.plans.gold import BY_CATEGORY, BY_ROLE
 from vacancymill.plans.migrate import CORE_TABLES, migrate
-from vacancymill.plans.queries import replaying_enricher, snapshot_day
+from vacancymill.plans.queries import latest_arrivals, replaying_enricher, snapshot_day
 from vacancymill.schemas import (
     ARRIVALS,
     BRONZE,
@@ -42,9 +42,18 @@ def source_json_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return elements.select("fetch_id", "position", job_id).distinct()
 
 
-def source_table_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored skill snapshots, without the columns that no chart reads."""
-    return read_table(spark, sf_dir, SKILL_HISTORY).drop("aggregated_at")
+def source_table_scan(
+    spark: SparkSession, sf_dir: str, *, table: str = SKILL_HISTORY.name, columns: str | None = None
+) -> DataFrame:
+    """The current rows of a stored table, by default the skill snapshots.
+
+    ``columns`` is a list with commas. Without it, all but ``aggregated_at`` are returned.
+    """
+    specs = {spec.name: spec for spec in CORE_TABLES}
+    if table not in specs:
+        raise ValueError(f"the tables are: {', '.join(specs)}")
+    rows = read_table(spark, sf_dir, specs[table])
+    return rows.select(*map(str.strip, columns.split(","))) if columns else rows.drop("aggregated_at")
 
 
 def sink_insert_if_absent(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,7 +102,7 @@ def check_table_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def filter_ingest_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze postings that arrived on the latest ingest day."""
-    return read_table(spark, sf_dir, BRONZE).where(filters.ingested_on(snapshot_day(spark, sf_dir)))
+    return latest_arrivals(spark, sf_dir)[0]
 
 
 def filter_complete_salary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -186,7 +195,7 @@ def enrich_with_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def count_new_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The arrivals of the latest ingest day per category and country."""
-    return gold.arrivals_on(read_table(spark, sf_dir, BRONZE), snapshot_day(spark, sf_dir))
+    return gold.arrivals_on(*latest_arrivals(spark, sf_dir))
 
 
 def count_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -223,8 +232,7 @@ def salary_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def join_new_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each segment's total with the latest day's arrivals attached."""
-    day = snapshot_day(spark, sf_dir)
-    return gold.demand(read_table(spark, sf_dir, SILVER), read_table(spark, sf_dir, BRONZE), day)
+    return gold.demand(read_table(spark, sf_dir, SILVER), *latest_arrivals(spark, sf_dir))
 
 
 def join_denominator(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -141,11 +141,19 @@ REJECTED_ARRIVALS = replace(ARRIVALS, name="rejected_arrivals")
 MODEL_REPLIES = TableSpec(
     "model_replies",
     """job_id string, task string, status string, reply string, attempts int, paused_s double,
-    calls string, asked_at timestamp_ntz""",
+    calls string, asked_at timestamp_ntz, http_status int, prompt_digest bigint""",
     key=("job_id", "task", "asked_at"),
     dated_by="asked_at",
 )
 
+MODEL_FAILURES = TableSpec(
+    "model_failures",
+    """job_id string, task string, ingest_date date, cause string, http_status int, attempts int,
+    skills_source string""",
+    key=("job_id", "task"),
+    dated_by="ingest_date",
+)
+
 POSTING_VERSIONS = TableSpec(
     "posting_versions",
     """job_id string, version_no bigint, title string, salary_min double, salary_max double,

@@ -18,13 +18,16 @@ _AT_START = {
 _EVERYWHERE = {
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A key that occurs twice in a JSON object keeps its last value instead of voiding the page.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+_ON_ONE_MACHINE = {
+    # Listing a table's day folders on a local disk takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 _ON_A_CLUSTER = {
     "spark.sql.parquet.compression.codec": "zstd",
-    # The streams never expire an id, so their state belongs on disk rather than on the heap.
+    # Running figures never expire, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -49,7 +52,8 @@ def build_session(
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
 
-    locally = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    cores = str(spark.sparkContext.defaultParallelism)
+    locally = _ON_ONE_MACHINE | {"spark.sql.shuffle.partitions": cores}
     given = spark.conf.getAll
     for name, value in (_EVERYWHERE | (locally if is_local(spark) else _ON_A_CLUSTER)).items():
         if name not in given:

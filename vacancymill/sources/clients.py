@@ -1,4 +1,4 @@
-"""Ready-made models: a hosted chat endpoint, and a replay of recorded calls."""
+"""A ready-made model for hosted chat endpoints."""
 
 from __future__ import annotations
 
@@ -10,10 +10,6 @@ from urllib.error import HTTPError
 from urllib.request import Request as HttpRequest
 from urllib.request import urlopen
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from vacancymill.operators.frames import top_per_key
 from vacancymill.operators.workers import ship_by_value
 from vacancymill.sources.model import CallPolicy, Model, Quota, Request, Response
 
@@ -66,32 +62,4 @@ class ChatClient:
 
 
 def hosted_model(client: ChatClient, policy: CallPolicy = CAUTIOUS) -> Model:
-    return Model(lambda: client, policy)
-
-
-def _do_not_wait(seconds: float) -> None:
-    """Recorded calls have done their waiting already."""
-
-
-def _replay(request: Request) -> Response | None:
-    script = json.loads(request.context) if request.context else []
-    return Response(**script[request.attempt]) if request.attempt < len(script) else None
-
-
-REPLAY = CallPolicy(wait=_do_not_wait, stop_when_exhausted=False, record_calls=False)
-
-
-def recorded_model(calls: DataFrame, policy: CallPolicy = REPLAY) -> Model:
-    """A model that answers from a log of ``model_calls``, for reprocessing without any quota.
-
-    Successive attempts at a posting and task get its recorded calls in order. They reach the
-    executors through a join, and only as many as the policy could ever use.
-    """
-    prompt = ["job_id", "task"]
-    distinct = calls.select(*prompt, "called_at", "call_id", *Response._fields).distinct()
-    usable = top_per_key(distinct, prompt, ["called_at", "call_id"], policy.max_attempts, "attempt")
-    step = F.struct("attempt", F.struct(*Response._fields).alias("response"))
-    scripts = usable.groupBy(prompt).agg(
-        F.to_json(F.sort_array(F.collect_list(step))["response"]).alias("context")
-    )
-    return Model(lambda: _replay, policy, lambda prompts: prompts.join(scripts, prompt, "left"))
+    return Model(lambda: client, policy, client.model_name)

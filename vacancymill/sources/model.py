@@ -5,12 +5,12 @@ from __future__ import annotations
 import json
 import logging
 import time
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
 from vacancymill.operators.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -23,12 +23,11 @@ DEFAULT_WAIT_S = 5.0
 
 
 class Request(NamedTuple):
-    """One attempt at a prompt. ``attempt`` counts from 0; see :class:`Model` for ``context``."""
+    """One attempt at a prompt. ``attempt`` counts from 0."""
 
     job_id: str
     task: str
     prompt: str
-    context: str | None = None
     attempt: int = 0
 
 
@@ -45,7 +44,7 @@ class Outcome(NamedTuple):
     """How a prompt ended after all attempts.
 
     ``reply`` is only set with the status ``ok``. ``calls`` is a JSON array of every response with
-    its time in ``micros``, if the policy records them.
+    its time in ``micros``, if the policy records them. ``http_status`` is that of the last call.
     """
 
     job_id: str
@@ -55,6 +54,7 @@ class Outcome(NamedTuple):
     attempts: int
     paused_s: float
     calls: str | None
+    http_status: int | None
 
 
 # A client returns None if it could not place the call at all.
@@ -91,7 +91,7 @@ class CallPolicy:
     wait: Callable[[float], None] = time.sleep
     stop_when_exhausted: bool = True
     workers: int | None = None
-    prompts_per_commit: int | None = None
+    prompts_per_commit: int = 500
     quota: Quota | None = None
     record_calls: bool = True
 
@@ -106,21 +106,67 @@ class CallPolicy:
         """The pause that keeps one worker within its share of the tokens per minute."""
         if not self.quota:
             return self.pace_s
-        tokens = response.total_tokens or (len(request.prompt) + len(response.reply)) / 4
-        return max(self.pace_s, 60 * tokens * self.workers / self.quota.tokens_per_minute)
+        return max(self.pace_s, 60 * _tokens(request, response) / self.tokens_per_worker)
+
+    @property
+    def tokens_per_worker(self) -> float:
+        return self.quota.tokens_per_minute / self.workers
+
+
+def _tokens(request: Request, response: Response) -> float:
+    return response.total_tokens or (len(request.prompt) + len(response.reply)) / 4
+
+
+class Pacer:
+    """Keeps one worker within its share of the tokens in every minute, not just on average.
+
+    It counts only its own pauses as time gone by, which errs on the slow side. A call is expected
+    to cost as much per character of its prompt as the dearest one so far.
+    """
+
+    def __init__(self, policy: CallPolicy) -> None:
+        self._policy = policy
+        self._clock = 0.0
+        self._tokens_per_character = 0.0
+        self._counting: deque[tuple[float, float]] = deque()
+
+    def pause(self, seconds: float) -> None:
+        if seconds > 0:
+            self._policy.wait(seconds)
+            self._clock += seconds
+
+    def make_room_for(self, request: Request) -> None:
+        expected = self._tokens_per_character * max(1, len(request.prompt))
+        while self._counting and (
+            expected + sum(tokens for _, tokens in self._counting) > self._policy.tokens_per_worker
+        ):
+            self.pause(self._counting.popleft()[0] + 60 - self._clock)
+
+    def cool_down(self) -> None:
+        """Wait until no call counts any more, so that a successor can start afresh."""
+        if self._counting:
+            self.pause(self._counting[-1][0] + 60 - self._clock)
+
+    def pay_for(self, request: Request, response: Response) -> None:
+        if self._policy.quota:
+            tokens = _tokens(request, response)
+            self._counting.append((self._clock, tokens))
+            price = tokens / max(1, len(request.prompt))
+            self._tokens_per_character = max(self._tokens_per_character, price)
+        self.pause(self._policy.pause_after(request, response))
 
 
 @dataclass(frozen=True)
 class Model:
     """A caller-supplied model.
 
-    ``connect`` runs once per task on an executor and returns the client. ``with_context`` may
-    join a text column ``context`` to the prompts, which the client then gets with each request.
+    ``connect`` runs once per task on an executor and returns the client. Stored replies are only
+    reused for a model of the same ``name``.
     """
 
     connect: Callable[[], Client]
     policy: CallPolicy = CallPolicy()
-    with_context: Callable[[DataFrame], DataFrame] | None = None
+    name: str = "model"
 
 
 def _call(client: Client, request: Request) -> Response | None:
@@ -136,8 +182,16 @@ def _as_json(calls: list[tuple[int, Response]]) -> str:
     return json.dumps([{"micros": micros, **response._asdict()} for micros, response in calls])
 
 
-def settle(client: Client, request: Request, policy: CallPolicy, max_attempts: int) -> Outcome:
+def settle(
+    client: Client,
+    request: Request,
+    policy: CallPolicy,
+    max_attempts: int,
+    pacer: Pacer | None = None,
+) -> Outcome:
     """Send one prompt until it is answered, fails or runs into a lasting rate limit."""
+    pacer = pacer or Pacer(policy)
+    pacer.make_room_for(request)
     status, reply, calls, paused_s = EXHAUSTED, None, [], 0.0
     while len(calls) < max_attempts:
         response = _call(client, request._replace(attempt=len(calls)))
@@ -146,30 +200,39 @@ def settle(client: Client, request: Request, policy: CallPolicy, max_attempts: i
         match response:
             case (200, str(reply), _, _):
                 status = OK
-                if pause := policy.pause_after(request, response):
-                    policy.wait(pause)
+                pacer.pay_for(request, response)
             case (429, _, advised, _):
                 advised = policy.default_wait_s if advised is None else advised
                 if advised <= policy.max_wait_s:
                     paused_s += advised + policy.wait_margin_s
-                    policy.wait(max(0.0, advised + policy.wait_margin_s))
+                    pacer.pause(advised + policy.wait_margin_s)
                     continue
             case _:
                 status = ERROR
         break
     record = _as_json(calls) if policy.record_calls else None
-    return Outcome(request.job_id, request.task, status, reply, len(calls), paused_s, record)
+    last = calls[-1][1].http_status if calls else None
+    return Outcome(request.job_id, request.task, status, reply, len(calls), paused_s, record, last)
 
 
 def settle_in_turn(
     client: Client, requests: Iterable[Request], policy: CallPolicy, calls_left: float
 ) -> Iterator[Outcome]:
-    """One worker's loop. Prompts that it does not get to have no outcome."""
-    for request in requests:
-        if calls_left < 1:
-            return
-        outcome = settle(client, request, policy, min(policy.max_attempts, calls_left))
-        yield outcome
-        calls_left -= outcome.attempts
-        if outcome.status == EXHAUSTED and policy.stop_when_exhausted:
-            return
+    """One worker's loop. Prompts that it does not get to have no outcome.
+
+    It starts on a posting only if there are calls left for all of its prompts.
+    """
+    pacer = Pacer(policy)
+    for _, about_one_posting in groupby(requests, lambda request: request.job_id):
+        waiting = deque(about_one_posting)
+        if calls_left < len(waiting):
+            break
+        while waiting:
+            request = waiting.popleft()
+            attempts = min(policy.max_attempts, calls_left - len(waiting))
+            outcome = settle(client, request, policy, attempts, pacer)
+            yield outcome
+            calls_left -= outcome.attempts
+            if outcome.status == EXHAUSTED and policy.stop_when_exhausted:
+                return
+    pacer.cool_down()

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from vacancymill.operators.frames import first_per_key, without_keys_of
 from vacancymill.operators.keys import require_valid_keys
+from vacancymill.operators.staging import stage
 from vacancymill.sources.tables import Batch, Table
 
 
-def write_checked(table: Table, rows: DataFrame) -> Batch:
+def write_checked(table: Table, rows: DataFrame, regroup: bool | None = None) -> Batch:
     """Write a batch and verify its keys, without publishing it."""
-    batch = table.write(rows)
+    batch = table.write(rows, regroup)
     require_valid_keys(batch.rows, table.spec)
     return batch
 
@@ -57,6 +58,7 @@ def update_by_key(table: Table, updates: DataFrame, days: Collection[date] | Non
     """
     key = list(table.spec.key)
     if days is None:
+        updates = stage(updates)
         days = table.days_of(table.read().join(updates, key, "left_semi"))
     if not days:
         return
@@ -98,6 +100,5 @@ def upsert(
 
 def compact(table: Table, days: Collection[date] | None = None) -> None:
     """Rewrite ``days``, or the whole table, as one batch of evenly sized files grouped by day."""
-    rows = table.read(days)
-    batch = table.write(rows.withColumn("_day", table.day).hint("rebalance", "_day"))
+    batch = table.write(table.read(days), regroup=True)
     table.publish(batch, replacing=batch.days)

@@ -3,12 +3,13 @@
 Overwriting Parquet in place loses data if the job stops half-way. Here Spark writes every change
 to a new batch folder, and a small version file, created last, lists the batches that count::
 
-    <table>/batch-<id>/part-*.parquet
+    <table>/batch-<id>/filed_on=<day>/part-*.parquet
     <table>/_versions/0000000007.json
 
-A batch may replace whole days of the batches before it. No file is ever changed or removed, so a
-stopped job leaves the table as it was, and a reader keeps the state that it started with. A table
-should have one writer at a time; a write that another has overtaken is refused.
+A batch may replace whole days of the batches before it, and a read opens only the folders of the
+days that it wants and that still count. No file is ever changed or removed, so a stopped job leaves
+the table as it was, and a reader keeps the state that it started with. A table should have one
+writer at a time; a write that another has overtaken is refused.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import json
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,12 @@ from vacancymill.sources import files
 # The day under which all rows of a table without a date column are filed.
 UNDATED = date(1970, 1, 1)
 
+_DAY_FOLDER = "filed_on"
+# Among the days of adopted data, this stands for rows without a date. They are never replaced.
+_NO_DAY = ""
+# Under this many files and bytes of input, each task's share of a day would make a tiny file.
+_SMALL_WRITE = (64, 256 * 2**20)
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the table while a batch was being written. Run the job again."""
@@ -40,16 +48,20 @@ class ConcurrentChange(RuntimeError):
 class Batch:
     """Rows written for the version ``based_on`` of a table. They count once they are published."""
 
+    table: Table
     folder: str
-    rows: DataFrame
     row_count: int
     days: frozenset[date]
     based_on: int
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.table.read_batches([self])
+
 
 @dataclass(frozen=True)
 class Append:
-    """A folder that only added rows. ``days`` is unknown for data that was adopted."""
+    """A folder that only added rows. ``days`` may be unknown for data that was adopted."""
 
     path: str
     days: frozenset[date] | None
@@ -57,16 +69,23 @@ class Append:
 
 @dataclass(frozen=True)
 class _Listing:
-    """A folder's entry in a version file."""
+    """A folder's entry in a version file. Only with ``by_day`` has each day its own subfolder."""
 
     folder: str
     days: list[str] | None = None
     replaced_days: list[str] = field(default_factory=list)
     is_append: bool = True
+    by_day: bool = False
 
     @property
     def is_live(self) -> bool:
-        return self.days != self.replaced_days
+        return self.days is None or not set(self.replaced_days).issuperset(self.days)
+
+    @property
+    def known_days(self) -> frozenset[date] | None:
+        if self.days is None or _NO_DAY in self.days:
+            return None
+        return frozenset(map(date.fromisoformat, self.days))
 
     def live_among(self, days: set[str]) -> set[str]:
         held = days if self.days is None else days.intersection(self.days)
@@ -88,6 +107,10 @@ def _iso(days: Iterable[date]) -> set[str]:
     return {day.isoformat() for day in days}
 
 
+def _listing_of(batch: Batch, is_append: bool = True) -> _Listing:
+    return _Listing(batch.folder, sorted(_iso(batch.days)), is_append=is_append, by_day=True)
+
+
 class Table:
     """A stored table with a declared schema.
 
@@ -143,35 +166,47 @@ class Table:
         return any(listing.live_among(_iso(days)) for listing in self._load().listings)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The table as it is now. With ``days``, only their rows, and only their batches."""
-        listings = self._load_checked().listings
-        if days is None:
-            return self._scan(listings)
-        wanted = _iso(days)
-        relevant = [listing for listing in listings if listing.live_among(wanted)]
-        return self._scan(relevant).where(self._among(wanted))
+        """The table as it is now. With ``days``, only their rows, from only their folders."""
+        return self._scan(self._load_checked().listings, None if days is None else _iso(days))
+
+    def read_batches(self, batches: Iterable[Batch]) -> DataFrame:
+        """The rows of some of the table's batches, published or not, in a single scan."""
+        return self._scan([_listing_of(batch) for batch in batches])
+
+    def last_day(self) -> date | None:
+        """The latest day with a row. Only adopted data has to be read for this."""
+        listings = map(self._with_days, self._load().listings)
+        latest = max((day for each in listings for day in each.live_among({*each.days})), default="")
+        return date.fromisoformat(latest) if latest else None
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The days under which ``rows`` would be filed. The calendar bounds their number."""
         return set(rows.agg(F.collect_set(self.day)).first()[0])
 
-    def write(self, rows: DataFrame) -> Batch:
-        """Write ``rows`` to a new folder that no reader sees yet."""
+    def write(self, rows: DataFrame, regroup: bool | None = None) -> Batch:
+        """Write ``rows`` to a new folder that no reader sees yet.
+
+        Every task writes one file for each day that it holds. With ``regroup`` the rows are first
+        shuffled into evenly sized files by day; by default that is only done for a small input.
+        """
         folder, version = f"batch-{uuid4().hex}", self.version
+        filed = conform(rows, self.spec).withColumn(_DAY_FOLDER, self.day)
+        if files.reads_little(rows, *_SMALL_WRITE) if regroup is None else regroup:
+            filed = filed.hint("rebalance", _DAY_FOLDER)
         measured = write_measured(
-            conform(rows, self.spec),
+            filed,
             f"{self.path}/{folder}",
-            days=F.collect_set(self.day),
+            _DAY_FOLDER,
+            days=F.collect_set(_DAY_FOLDER),
             incomplete=F.count_if(any_null(self.spec.required)),
         )
         if measured["incomplete"]:
             raise KeyViolation(f"{self.spec.name}: null in one of {self.spec.required}")
-        written = self._parquet([f"{self.path}/{folder}"])
-        return Batch(folder, written, measured["row_count"], frozenset(measured["days"]), version)
+        return Batch(self, folder, measured["row_count"], frozenset(measured["days"]), version)
 
     def empty_batch(self) -> Batch:
         """What a job returns when it had nothing to write."""
-        return Batch("", self._scan([]), 0, frozenset(), self.version)
+        return Batch(self, "", 0, frozenset(), self.version)
 
     def publish(
         self,
@@ -187,14 +222,11 @@ class Table:
         if any(batch.based_on != current.number for batch in batches):
             raise ConcurrentChange(self.path)
 
-        replaced = _iso(replacing)
-        kept = (listing.without(replaced) for listing in current.listings)
+        kept = current.listings
+        if replacing:
+            kept = [self._with_days(listing).without(_iso(replacing)) for listing in kept]
         listings = [listing for listing in kept if listing.is_live or listing.is_append]
-        listings += [
-            _Listing(batch.folder, sorted(_iso(batch.days)), is_append=not replacing)
-            for batch in batches
-            if batch.row_count
-        ]
+        listings += [_listing_of(batch, not replacing) for batch in batches if batch.row_count]
         marks = current.progress | dict(progress or {})
         if current.number == 0 or (listings, marks) != (current.listings, current.progress):
             self._save(replace(current, listings=listings, progress=marks))
@@ -205,11 +237,8 @@ class Table:
 
     def appends(self) -> list[Append]:
         """Everything that was ever appended, oldest first, for jobs that follow the table."""
-        return [
-            Append(self._resolve(each), each.days and frozenset(map(date.fromisoformat, each.days)))
-            for each in self._load().listings
-            if each.is_append
-        ]
+        listings = self._load().listings
+        return [Append(self._resolve(each), each.known_days) for each in listings if each.is_append]
 
     def folders(self) -> list[str]:
         """The folders in use.
@@ -222,7 +251,7 @@ class Table:
     def _among(self, days: Collection[str]) -> Column:
         if not days:
             return F.lit(False)
-        # Unlike the list, the range is pushed down to Parquet's row groups.
+        # On a DATE column, the range lets Parquet skip row groups, which the list does not.
         dates = [f"DATE '{day}'" for day in sorted(days)]
         in_range = f"{self._day} >= {dates[0]} AND {self._day} <= {dates[-1]}"
         return F.expr(f"{in_range} AND {self._day} IN ({', '.join(dates)})")
@@ -233,13 +262,29 @@ class Table:
     def _parquet(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.spec.ddl).parquet(*paths)
 
-    def _scan(self, listings: list[_Listing]) -> DataFrame:
-        intact = [each for each in listings if each.days and not each.replaced_days]
-        scans = [self._parquet([self._resolve(each) for each in intact])] if intact else []
+    def _with_days(self, listing: _Listing) -> _Listing:
+        """Find out the days of adopted data, so that it can retire once all are replaced."""
+        if listing.days is not None:
+            return listing
+        days = self._parquet([self._resolve(listing)]).select(self.day).distinct().collect()
+        return replace(listing, days=sorted(day.isoformat() if day else _NO_DAY for (day,) in days))
+
+    def _scan(self, listings: list[_Listing], days: set[str] | None = None) -> DataFrame:
+        folders, scans = [], []
         for listing in listings:
-            if listing.is_live and (listing.days is None or listing.replaced_days):
+            path, live = self._resolve(listing), listing.live_among({*(listing.days or ())})
+            if days is not None:
+                live = listing.live_among(days)
+            if listing.by_day:
+                folders += [f"{path}/{_DAY_FOLDER}={day}" for day in sorted(live)]
+            elif days is not None and live:
+                scans.append(self._parquet([path]).where(self._among(live)))
+            elif days is None and listing.is_live:
                 replaced = F.equal_null(self._among(listing.replaced_days), F.lit(True))
-                scans.append(self._parquet([self._resolve(listing)]).where(~replaced))
+                scans.append(self._parquet([path]).where(~replaced))
+        if folders:
+            reader = self.spark.read.schema(self.spec.ddl)
+            scans.append(reader.parquet(*folders, recursiveFileLookup=True))
         return union_all(scans) if scans else empty_frame(self.spark, self.spec.ddl)
 
     def _version_file(self, number: int) -> str:

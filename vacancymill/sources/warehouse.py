@@ -63,6 +63,11 @@ class Warehouse:
         return exported if files.exists(self.spark, exported) else None
 
 
+def open_table(spark: SparkSession, folder: str, spec: TableSpec) -> Table:
+    """A table of a warehouse or an export, for reading single days."""
+    return Table(spark, spec, Warehouse(spark, folder).path(spec.name), export_path(folder, spec))
+
+
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read a table of a warehouse or an export with its declared schema."""
     table = Warehouse(spark, folder)[spec]

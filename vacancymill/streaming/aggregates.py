@@ -1,11 +1,15 @@
-"""Running figures that are kept in Spark's state store and upserted as they change.
+"""Running figures that are upserted as they change.
 
-Each batch writes whole values rather than increments, so applying one twice does no harm.
+Salaries and weekly skills live in Spark's state store, one entry per figure, and each batch writes
+whole values, so applying one twice does no harm. Calls must first lose their copies, which would
+take an entry per call, so their figures are added to the stored ones instead, exactly once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,35 +50,50 @@ RATE_LIMIT_WINDOWS = TableSpec(
     dated_by="window_start",
 )
 
-
-def _keep_current(warehouse: Warehouse, spec: TableSpec, figures: DataFrame) -> None:
-    catch_up(
-        warehouse, spec.name, figures, lambda batch: upsert(warehouse[spec], batch.rows), "update"
-    )
+SEEN_CALLS = replace(MODEL_CALLS.without("job_id", "reply"), name="seen_calls")
 
 
 def track_salaries(warehouse: Warehouse, silver: FileFeed) -> None:
     """Keep the cumulative salary figures current without reading older postings again."""
-    _keep_current(warehouse, RUNNING_SALARIES, salaries(silver.read(warehouse.spark, SILVER)))
+    table, figures = warehouse[RUNNING_SALARIES], salaries(silver.read(warehouse.spark, SILVER))
+    catch_up(warehouse, table.spec.name, figures, lambda batch: upsert(table, batch.rows), "update")
 
 
-def track_rate_limits(warehouse: Warehouse, calls: FileFeed) -> None:
-    """Count calls, rate limits and tokens in one-hour windows that start every half hour."""
+def _windows_of(calls: DataFrame) -> DataFrame:
+    """Each call as a row of ``rate_limit_windows``, once for either window that it falls in."""
     wait = F.when(was_rate_limited(), F.coalesce("retry_after_s", F.lit(DEFAULT_WAIT_S)))
-    windows = (
-        calls.read(warehouse.spark, MODEL_CALLS)
-        .select("call_id", "task", "called_at", "total_tokens", wait.alias("wait"))
-        .dropDuplicates(["call_id"])
-        .groupBy(F.window("called_at", "60 minutes", "30 minutes"), "task")
-        .agg(
-            F.count("*").alias("calls"),
-            F.count("wait").alias("rate_limited"),
-            F.sum(or_zero("total_tokens")).alias("tokens"),
-            F.max("wait").alias("max_wait_s"),
-        )
-        .withColumn("window_start", F.col("window.start"))
+    return calls.select(
+        F.window("called_at", "60 minutes", "30 minutes")["start"].alias("window_start"),
+        "task",
+        F.lit(1).alias("calls"),
+        was_rate_limited().cast("int").alias("rate_limited"),
+        or_zero("total_tokens").alias("tokens"),
+        wait.alias("max_wait_s"),
     )
-    _keep_current(warehouse, RATE_LIMIT_WINDOWS, windows)
+
+
+def _added_up(windows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("calls", "rate_limited", "tokens"))
+    return windows.groupBy(*RATE_LIMIT_WINDOWS.key).agg(*sums, F.max("max_wait_s").alias("max_wait_s"))
+
+
+def track_rate_limits(warehouse: Warehouse, calls: FileFeed) -> None:
+    """Count calls, rate limits and tokens in one-hour windows that start every half hour."""
+    table, seen = warehouse[RATE_LIMIT_WINDOWS], warehouse[SEEN_CALLS]
+
+    def absorb(batch: MicroBatch) -> None:
+        if batch.was_applied_to(seen):
+            return
+        new = batch.unseen(batch.rows, seen)
+        # The figures go first: until the ids are published too, a replay finds the same new rows.
+        if not batch.was_applied_to(table):
+            days = {day - timedelta(back) for day in new.days for back in (0, 1)}
+            windows = table.write(_added_up(table.read(days).unionByName(_windows_of(new.rows))))
+            table.publish(windows, replacing=days, progress=batch.progress)
+        seen.publish(new, progress=batch.progress)
+
+    arriving = calls.read(warehouse.spark, MODEL_CALLS).select(SEEN_CALLS.columns)
+    catch_up(warehouse, table.spec.name, arriving, absorb)
 
 
 def track_weekly_skills(warehouse: Warehouse, bronze: FileFeed, terms: Sequence[Term]) -> None:

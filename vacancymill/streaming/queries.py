@@ -1,4 +1,4 @@
-"""The streaming jobs as queries over a folder of Parquet tables.
+"""The streaming jobs as queries over a warehouse or an export.
 
 Each streams the folder's files into a private warehouse and returns the table that results.
 """
@@ -14,47 +14,49 @@ from vacancymill.streaming import aggregates, new_postings, reply_join, spells
 from vacancymill.streaming.runner import FileFeed
 
 
-def _feed(sf_dir: str, spec: TableSpec) -> FileFeed:
-    return FileFeed(export_path(sf_dir, spec))
+def _feed(spark: SparkSession, folder: str, spec: TableSpec) -> FileFeed:
+    stored = Warehouse(spark, folder)[spec]
+    return FileFeed.following(stored) if stored.exists else FileFeed(export_path(folder, spec))
 
 
 def stream_new_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily counts of new unique postings, from a feed with repeated and late deliveries."""
     warehouse = Warehouse.scratch(spark)
-    new_postings.track_new_postings(warehouse, _feed(sf_dir, ARRIVALS))
+    new_postings.track_new_postings(warehouse, _feed(spark, sf_dir, ARRIVALS))
     return warehouse[new_postings.NEW_POSTING_COUNTS].read()
 
 
 def stream_listing_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each posting's spells of continuous listing, which show when it vanishes and returns."""
     warehouse = Warehouse.scratch(spark)
-    spells.track_listing_spells(warehouse, _feed(sf_dir, ARRIVALS))
+    spells.track_listing_spells(warehouse, _feed(spark, sf_dir, ARRIVALS))
     return warehouse[spells.LISTING_SPELLS].read()
 
 
 def stream_salary_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cumulative salary figures, maintained as silver grows."""
     warehouse = Warehouse.scratch(spark)
-    aggregates.track_salaries(warehouse, _feed(sf_dir, SILVER))
+    aggregates.track_salaries(warehouse, _feed(spark, sf_dir, SILVER))
     return warehouse[aggregates.RUNNING_SALARIES].read()
 
 
 def stream_weekly_skill_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each week's skill shares, from postings that are tagged as they reach bronze."""
-    warehouse = Warehouse.scratch(spark)
-    aggregates.track_weekly_skills(warehouse, _feed(sf_dir, BRONZE), load_terms(spark, sf_dir))
+    warehouse, terms = Warehouse.scratch(spark), load_terms(spark, sf_dir)
+    aggregates.track_weekly_skills(warehouse, _feed(spark, sf_dir, BRONZE), terms)
     return warehouse[aggregates.WEEKLY_SKILL_DEMAND].read()
 
 
 def stream_rate_limit_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model's rate limiting and token use in overlapping one-hour windows."""
     warehouse = Warehouse.scratch(spark)
-    aggregates.track_rate_limits(warehouse, _feed(sf_dir, MODEL_CALLS))
+    aggregates.track_rate_limits(warehouse, _feed(spark, sf_dir, MODEL_CALLS))
     return warehouse[aggregates.RATE_LIMIT_WINDOWS].read()
 
 
 def stream_reply_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Model replies matched to newly ingested postings, with the time that enrichment took."""
     warehouse = Warehouse.scratch(spark)
-    reply_join.track_reply_delays(warehouse, _feed(sf_dir, BRONZE), _feed(sf_dir, MODEL_CALLS))
+    postings, calls = _feed(spark, sf_dir, BRONZE), _feed(spark, sf_dir, MODEL_CALLS)
+    reply_join.track_reply_delays(warehouse, postings, calls)
     return warehouse[reply_join.REPLY_DELAYS].read()

@@ -62,14 +62,10 @@ def track_reply_delays(warehouse: Warehouse, bronze: FileFeed, calls: FileFeed)
     )
 
     def absorb(batch: MicroBatch) -> None:
-        arrived = batch.rows.where("call_id IS NOT NULL").select(SEEN_REPLIES.columns).distinct()
-        if replies.exists:
-            # Copies of a call share its time, so only the same days can hold an earlier one.
-            arrived = arrived.join(replies.read(replies.days_of(arrived)), "call_id", "left_anti")
         new_postings, new_replies = side_by_side(
             spark,
             lambda: postings.write(batch.rows.where("call_id IS NULL")),
-            lambda: replies.write(arrived),
+            lambda: batch.unseen(batch.rows.where("call_id IS NOT NULL"), replies),
         )
         waiting_postings = postings.read(_and_shifted(new_replies.days, -1))
         waiting_replies = replies.read(_and_shifted(new_postings.days, 1))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancymill.schemas import TableSpec
 from vacancymill.sources import files
-from vacancymill.sources.tables import Table
+from vacancymill.sources.tables import Batch, Table
 from vacancymill.sources.warehouse import Warehouse
 
 
@@ -61,6 +61,17 @@ class MicroBatch:
         """Whether an earlier attempt has published to ``table`` with this batch's ``progress``."""
         return all(table.progress_of(stream) == number for stream, number in self.progress.items())
 
+    def unseen(self, rows: DataFrame, seen: Table) -> Batch:
+        """Write the distinct ``rows`` that ``seen`` lacks as its next batch, not yet published.
+
+        This removes copies without any state in the stream. Copies share their timestamp, so only
+        the days of this batch are looked at, however long the history is.
+        """
+        arrived = rows.select(seen.spec.columns).distinct()
+        if seen.exists:
+            arrived = arrived.join(seen.read(seen.days_of(rows)), list(seen.spec.key), "left_anti")
+        return seen.write(arrived)
+
 
 def catch_up(
     warehouse: Warehouse,

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancymill.operators.staging import stage
+from vacancymill.operators.staging import stage, stage_measured
 from vacancymill.schemas import ARRIVALS, TableSpec
-from vacancymill.sources.sinks import upsert
 from vacancymill.sources.warehouse import Warehouse
 from vacancymill.streaming.runner import FileFeed, MicroBatch, catch_up
 
@@ -18,6 +17,13 @@ LISTING_SPELLS = TableSpec(
     dated_by="spell_start",
 )
 
+SEEN_DELIVERIES = TableSpec(
+    "seen_deliveries",
+    "arrival_seq bigint, job_id string, ingested_at timestamp_ntz",
+    key=("arrival_seq",),
+    dated_by="ingested_at",
+)
+
 # The longest silence within a spell. Being over a day, it never splits one day's deliveries.
 MAX_SILENCE_HOURS = 72
 
@@ -59,19 +65,22 @@ def merge_spells(spells: DataFrame) -> DataFrame:
 
 def track_listing_spells(warehouse: Warehouse, arrivals: FileFeed) -> None:
     """Merge new deliveries into the stored spells. A late one may join two spells into one."""
-    table = warehouse[LISTING_SPELLS]
+    table, seen = warehouse[LISTING_SPELLS], warehouse[SEEN_DELIVERIES]
 
     def absorb(batch: MicroBatch) -> None:
-        # Even a replayed batch must be read through, or its ids would not reach the stream's state.
-        arrived = stage(daily_spells(batch.rows))
+        if batch.was_applied_to(seen):
+            return
+        new = batch.unseen(batch.rows, seen)
+        # The spells go first: until the ids are published too, a replay finds the same new rows.
         if not batch.was_applied_to(table):
-            stored = table.read().join(arrived, "job_id", "left_semi")
-            upsert(table, merge_spells(stored.unionByName(arrived)), ["job_id"], batch.progress)
-
-    deliveries = (
-        arrivals.read(warehouse.spark, ARRIVALS)
-        .where("job_id IS NOT NULL")
-        .select("arrival_seq", "job_id", "ingested_at")
-        .dropDuplicates(["arrival_seq"])
-    )
-    catch_up(warehouse, table.spec.name, deliveries, absorb)
+            arrived = stage(daily_spells(new.rows))
+            affected, touched = stage_measured(
+                table.read().join(arrived, "job_id", "left_semi"), days=F.collect_set(table.day)
+            )
+            others = table.read(touched["days"]).join(arrived, "job_id", "left_anti")
+            spells = table.write(merge_spells(affected.unionByName(arrived)).unionByName(others))
+            table.publish(spells, replacing=touched["days"], progress=batch.progress)
+        seen.publish(new, progress=batch.progress)
+
+    deliveries = arrivals.read(warehouse.spark, ARRIVALS).where("job_id IS NOT NULL")
+    catch_up(warehouse, table.spec.name, deliveries.select(SEEN_DELIVERIES.columns), absorb)
