@@ -19,8 +19,9 @@ YES, ABSTAIN, NO = 1, 0, -1
 # There are 3 ** labelers combinations of votes, which bounds the table of counts.
 MAX_LABELERS = 12
 
-# Before any data, each labeler is believed to have been right in 16 votes out of 20.
-_PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 20.0
+# What is believed before any data, as right and wrong votes. A labeler seldom speaks against a
+# positive row, but it knows only some of the ways in which a row can be negative.
+_BELIEVED_SENSITIVITY, _BELIEVED_SPECIFICITY, _BELIEVED_ACCURACY = (19, 1), (2, 2), (16, 4)
 _LEAST_EDGE = 0.02
 _TOLERANCE = 1e-7
 
@@ -78,23 +79,23 @@ def estimate(
     """
     yes, no = (patterns == YES).astype(float), (patterns == NO).astype(float)
 
-    def accuracy(right: np.ndarray, wrong: np.ndarray) -> np.ndarray:
-        return (right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (right + wrong + _PRIOR_VOTES)
+    def accuracy(right: np.ndarray, wrong: np.ndarray, believed: tuple[int, int]) -> np.ndarray:
+        return (right + believed[0]) / (right + wrong + sum(believed))
 
-    believed = np.full(len(labelers), _PRIOR_ACCURACY)
-    model = LabelModel(tuple(labelers), believed, believed, 0.5)
-    posterior, movement = model.posterior(patterns), 1.0
-    while movement > _TOLERANCE:
-        positive, negative = counts * posterior, counts * (1 - posterior)
+    positive = negative = posterior = np.zeros(len(counts))
+    while True:
         if symmetric:
-            both = accuracy(positive @ yes + negative @ no, positive @ no + negative @ yes)
+            right, wrong = positive @ yes + negative @ no, positive @ no + negative @ yes
+            both = accuracy(right, wrong, _BELIEVED_ACCURACY)
             sensitivity = specificity = np.maximum(both, 0.5 + _LEAST_EDGE)
             prior = 0.5
         else:
-            sensitivity = accuracy(positive @ yes, positive @ no)
-            specificity = np.maximum(accuracy(negative @ no, negative @ yes), 1 - sensitivity)
-            prior = (positive.sum() + 1) / (counts.sum() + 2)
-        model = LabelModel(model.labelers, sensitivity, specificity, float(prior))
+            sensitivity = accuracy(positive @ yes, positive @ no, _BELIEVED_SENSITIVITY)
+            specificity = accuracy(negative @ no, negative @ yes, _BELIEVED_SPECIFICITY)
+            specificity = np.maximum(specificity, 1 - sensitivity)
+            prior = (positive.sum() + 1) / (positive.sum() + negative.sum() + 2)
+        model = LabelModel(tuple(labelers), sensitivity, specificity, float(prior))
         before, posterior = posterior, model.posterior(patterns)
-        movement = np.abs(posterior - before).max(initial=0)
-    return model
+        if np.abs(posterior - before).max(initial=0) <= _TOLERANCE:
+            return model
+        positive, negative = counts * posterior, counts * (1 - posterior)
