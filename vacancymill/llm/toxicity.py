@@ -101,7 +101,7 @@ class ToxicityModel:
         return columns
 
     def features(self, texts: pa.Array) -> SparseRows:
-        """Damped counts times the ratios, less in a long text, where more turns up by chance."""
+        """Damped counts times the ratios. Harmless text around an insult does not dilute it."""
         words = Words.of(pc.utf8_lower(texts))
         chosen = []
         for word, bucket in self.grams.of_words(words.vocabulary):
@@ -111,7 +111,7 @@ class ToxicityModel:
         rows, grams = _spread(owners(words.counts), words.ids, chosen >> 32, len(words.vocabulary))
         cells, counts = np.unique(rows << 32 | chosen.take(grams) & 0xFFFFFFFF, return_counts=True)
         rows, columns = cells >> 32, cells & 0xFFFFFFFF
-        values = np.log1p(counts) * self.ratios[columns] / np.sqrt(1 + words.counts[rows] / 200)
+        values = np.log1p(counts) * self.ratios[columns]
         return SparseRows(rows, columns, values, (len(texts), len(self.buckets)))
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
@@ -124,9 +124,9 @@ def fit_toxicity_model(
     text_column: str = "text",
     grams: CharacterGrams = CharacterGrams(),
     max_features: int = 4096,
-    min_evidence: float = 16.0,
+    min_evidence: float = 11.0,
     max_fit_rows: int = 20_000,
-    penalty: float = 1.0,
+    penalty: float = 10.0,
 ) -> ToxicityModel:
     """Train on texts with a label that is 0 for harmless and anything else for toxic.
 
