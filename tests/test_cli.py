@@ -45,7 +45,7 @@ def test_a_day_in_the_life(spark, warehouse, run, tmp_path):
         assert_same_rows(spark.read.parquet(output).select("skill", "skill_rank"), expected)
 
     scan = ["source_table_scan", "table=demand_history", "columns=country,total_postings"]
-    cli.main(["query", *scan, "--data", str(tmp_path / "export"), "--output", str(tmp_path / "scan")])
+    cli.main(["query", *scan, "--data", f"{tmp_path}/export", "--output", f"{tmp_path}/scan"])
     assert_same_rows(spark.read.parquet(str(tmp_path / "scan")), [("us", 2)])
 
 

@@ -93,7 +93,8 @@ def test_another_prompt_or_model_is_asked_again(spark, warehouse, tmp_path):
     model, asked = scripted_model(on_call=journal), prompts(spark, 1)
     reworded = asked.withColumn("prompt", F.lit("another prompt"))
     calls_so_far = []
-    for rows, answering in [(asked, model), (reworded, model), (asked, replace(model, name="new"))] * 2:
+    renamed = replace(model, name="new")
+    for rows, answering in [(asked, model), (reworded, model), (asked, renamed)] * 2:
         assert ask_model(rows, answering, warehouse, at()).count() == 1
         calls_so_far.append(len(journal.entries()))
     assert calls_so_far == [1, 2, 3, 3, 3, 3]

@@ -53,7 +53,8 @@ def test_of_a_repeated_key_the_last_value_counts(spark):
 
 
 def test_invalid_bodies_are_refused_with_and_without_a_repeated_key(spark):
-    endings = ['[]},"end of body"', "[]}]", "[]} x", "[]", "[1,]}", "['a']}", "[NaN]}", "{}}", '""}']
+    endings = ['[]},"end of body"', "[]}]", "[]} x", "[]", "[1,]}", "['a']}", "[NaN]}"]
+    endings += ["{}}", '""}']
     bodies = [f'{{{keys}"results": {end}' for keys in ("", '"z": 1, "z": 2, ') for end in endings]
     bodies += ['[{"z": 1, "z": 2, "results": []}]', json.dumps('{"results": []}')]
     assert_same_rows(parsed(spark, *bodies).select("reason"), [("bad_body",)] * len(bodies))
@@ -63,7 +64,8 @@ def test_an_object_with_a_repeated_key_is_dropped_from_a_reply(spark):
     twice = '{"a": 1, "a": 2}'
     replies = {
         f'["SQL", {twice}]': ["SQL"],
-        f'[{twice}, 1, "1", null, true, "", "{{}}", "a\\":", "\\u00e9"]': ["1", "", "{}", 'a":', "é"],
+        f'[{twice}, 1, "1", null, true, "", "{{}}"]': ["1", "", "{}"],
+        f'[{twice}, "a\\":", "\\u00e9"]': ['a":', "é"],
         f"[{twice}]": [],
         f"[{twice}, 'SQL']": None,
         f"[{twice}, NaN]": None,

@@ -47,7 +47,8 @@ def test_every_combination_of_outcomes_falls_back_as_it_should(warehouse):
         "spent on skills": (*KEYWORDS, None),
         "spent on role": (*KEYWORDS, None),
     }
-    store(warehouse, BRONZE, [posting(key, ingested_at=at(age)) for age, key in enumerate(expected)])
+    one_a_day = [posting(key, ingested_at=at(age)) for age, key in enumerate(expected)]
+    store(warehouse, BRONZE, one_a_day)
     transform_new_postings(warehouse, Rules(), scripted_model(answers))
     assert by_id(warehouse[SILVER].read(), *ENRICHMENT) == expected
 
@@ -70,8 +71,10 @@ def test_an_exhausted_posting_ends_its_own_ingest_day_only(warehouse):
     store(warehouse, BRONZE, [posting(key, ingested_at=when) for key, when in arrivals.items()])
     model = scripted_model({("b", "role"): SPENT, ("c", "skills"): BROKEN})
     done = transform_new_postings(warehouse, Rules(), model)
-    assert by_id(done.rows, "role_type") == {"a": "devops", "b": None, "c": None, "next day": "devops"}
-    assert_same_rows(warehouse[MODEL_FAILURES].read(), [("b", "role", day(), "quota", 429, 1, "regex")])
+    roles = {"a": "devops", "b": None, "c": None, "next day": "devops"}
+    assert by_id(done.rows, "role_type") == roles
+    logged = warehouse[MODEL_FAILURES].read()
+    assert_same_rows(logged, [("b", "role", day(), "quota", 429, 1, "regex")])
 
 
 @pytest.mark.parametrize(("calls", "enriched"), [(40, 20), (9, 4)])

@@ -167,7 +167,8 @@ def test_after_compaction_only_the_wanted_rows_are_scanned(spark, notes, tmp_pat
 
 
 def test_adopted_rows_without_a_date_are_never_replaced(spark, notes, tmp_path):
-    adopted = write_file(tmp_path / "notes.parquet", NOTES, [{"id": "a"}, {"id": "b", "noted": day()}])
+    rows = [{"id": "a"}, {"id": "b", "noted": day()}]
+    adopted = write_file(tmp_path / "notes.parquet", NOTES, rows)
     table = Table(spark, NOTES, str(tmp_path / "table"), adopted)
     sinks.replace_days(table, notes(), [day()])
     assert_same_rows(table.read(), [("a", None, None)])

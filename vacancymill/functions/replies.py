@@ -36,8 +36,11 @@ def parse_skill_reply(reply: ColumnOrName = "reply") -> Column:
     def strings_of(span: Column) -> Column:
         elements = F.try_parse_json(span).try_cast("array<variant>")
         strings = F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING")
-        texts, shapes = (parse_strictly(t, "array<string>") for t in (span, without_string_values(span)))
-        despite_repeated_keys = F.zip_with(texts, shapes, lambda text, shape: F.when(shape == "", text))
+        texts = parse_strictly(span, "array<string>")
+        shapes = parse_strictly(without_string_values(span), "array<string>")
+        despite_repeated_keys = F.zip_with(
+            texts, shapes, lambda text, shape: F.when(shape == "", text)
+        )
         return F.coalesce(strings.cast("array<string>"), F.array_compact(despite_repeated_keys))
 
     return let(F.regexp_extract(reply, _FIRST_BRACKETED_SPAN, 1), strings_of)

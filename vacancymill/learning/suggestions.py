@@ -54,7 +54,7 @@ def _follower_pages(train: DataFrame) -> DataFrame:
 
 
 def suggest(postings: DataFrame, train: DataFrame, count: int = 5) -> DataFrame:
-    """``count`` ``suggestions`` for each ``job_id`` with ``visible`` skills, learned from ``train``.
+    """``count`` ``suggestions`` per ``job_id`` with ``visible`` skills, learned from ``train``.
 
     Of a skill's followers, a posting can rule out no more than it has skills, so it needs only
     that many and ``count`` more. No list travels with its skills, so a long one costs about as
@@ -74,7 +74,8 @@ def suggest(postings: DataFrame, train: DataFrame, count: int = 5) -> DataFrame:
     first = join_null_safe(wanted, pages.where("page = 0"), ["skill"], "left")
     further = join_null_safe(wanted.where("last_page > 0"), pages.where("page > 0"), ["skill"])
     # Each visible skill also offers itself, without a cost, which marks it as ruled out.
-    offers = "array_append(nvl(followers, array()), struct(skill AS follower, double(NULL) AS cost))"
+    itself = "struct(skill AS follower, double(NULL) AS cost)"
+    offers = f"array_append(nvl(followers, array()), {itself})"
     candidates = (
         first.union(further.where("page <= last_page"))
         .repartition("job_id")
@@ -82,7 +83,8 @@ def suggest(postings: DataFrame, train: DataFrame, count: int = 5) -> DataFrame:
         .groupBy("job_id", "follower")
         .agg(F.expr("if(count(cost) = count(*), min(cost * fade), NULL) AS cost"))
     )
-    best = top_per_key(candidates, ["job_id"], [F.asc_nulls_last("cost"), "follower"], count, "place")
+    order = [F.asc_nulls_last("cost"), "follower"]
+    best = top_per_key(candidates, ["job_id"], order, count, "place")
     listed = "sort_array(collect_list(if(cost IS NULL, NULL, struct(place, follower)))).follower"
     return best.groupBy("job_id").agg(F.expr(f"{listed} AS suggestions"))
 

@@ -49,7 +49,7 @@ class ModelBackfill:
 
     @property
     def outcome(self) -> str:
-        """The SQL that says whether an answer makes a row ``updated``, ``failed`` or ``deferred``."""
+        """The SQL for whether an answer makes a row ``updated``, ``failed`` or ``deferred``."""
         return (
             f"CASE {self.task}_status WHEN '{OK}' THEN 'updated' "
             f"WHEN '{EXHAUSTED}' THEN 'deferred' ELSE 'failed' END AS outcome"
@@ -57,7 +57,8 @@ class ModelBackfill:
 
     def apply(self, selected: DataFrame, outcomes: DataFrame, enricher: Enricher) -> DataFrame:
         """The ``outcome`` and the new values of the selected rows that were asked about."""
-        answered = selected.join(read_answers(outcomes, [self.task], enricher.rules.roles), "job_id")
+        answers = read_answers(outcomes, [self.task], enricher.rules.roles)
+        answered = selected.join(answers, "job_id")
         if self.task == SKILLS:
             answered = enricher.grounded(answered)
         return answered.selectExpr("job_id", "transformed_at", self.outcome, *self.assignments)
@@ -139,11 +140,13 @@ def backfill_with_model(
         selected = silver.read(days).where(backfill.selects())
         inquiry = enricher.inquire(selected, [backfill.task], "transformed_at")
         for number, outcomes in enumerate(inquiry.outcomes_in_parts()):
-            part, path = backfill.apply(selected, outcomes, enricher), f"{folder}/{days[0]}-{number}"
+            part = backfill.apply(selected, outcomes, enricher)
+            path = f"{folder}/{days[0]}-{number}"
             changed_days = F.collect_set(F.when(is_updated, silver.day))
             measured = write_measured(part, path, changed_days=changed_days, **outcome_counts())
             updates = spark.read.schema(part.schema).parquet(path).where(is_updated)
-            update_by_key(silver, updates.drop("outcome", "transformed_at"), measured["changed_days"])
+            updates = updates.drop("outcome", "transformed_at")
+            update_by_key(silver, updates, measured["changed_days"])
             totals.update({outcome: measured[outcome] for outcome in OUTCOMES})
             logger.info("Backfilling %s up to %s: %s", backfill.task, days[-1], dict(totals))
 

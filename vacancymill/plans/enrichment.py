@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancymill.functions.base import date_literal
+from vacancymill.functions.base import date_literal, named
 from vacancymill.functions.keywords import tag_skills
 from vacancymill.functions.replies import normalize_role_reply, parse_skill_reply
 from vacancymill.functions.skills import clean_skills
@@ -74,15 +74,12 @@ def read_answers(outcomes: DataFrame, tasks: Sequence[str], roles: Sequence[Role
     ``model_<task>`` is the parsed reply, which is null unless ``<task>_status`` is ok.
     ``<task>_call`` holds the ``attempts`` and the last ``http_status``.
     """
-    picked = [
-        F.expr(f"first(if(task = '{task}', struct(status, reply, attempts, http_status), NULL), true)")
-        .alias(task)
-        for task in tasks
-    ]
+    outcome = F.struct("status", "reply", "attempts", "http_status")
     if len(tasks) > 1:
-        answers = outcomes.groupBy("job_id").agg(*picked)
+        own = {task: F.first(F.when(F.col("task") == task, outcome), True) for task in tasks}
+        answers = outcomes.groupBy("job_id").agg(*named(own))
     else:
-        answers = outcomes.selectExpr("job_id", f"struct(*) AS {tasks[0]}")
+        answers = outcomes.select("job_id", outcome.alias(tasks[0]))
     for task in tasks:
         reply = F.col(f"{task}.reply")
         parsed = parse_skill_reply(reply) if task == SKILLS else normalize_role_reply(reply, roles)
@@ -185,7 +182,7 @@ class Enricher:
         return placed.withColumn("state", state).drop("turn", "stop")
 
     def enrich_from(self, postings: DataFrame, runs: DataFrame) -> DataFrame:
-        """Like :meth:`enrich`, but from the stop of each of the :meth:`daily_runs` on by keywords."""
+        """Like :meth:`enrich`, but by keywords from the stop of each of the ``runs`` on."""
         answered = self.grounded(postings.join(runs, "job_id", "left"))
         return self._with_fallback(answered, use_model=F.col("state") == "asked")
 

@@ -158,7 +158,7 @@ def normalize_role_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def model_extract_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model's skills for every bronze posting, as far as the posting's text supports them."""
-    postings = spread(read_table(spark, sf_dir, BRONZE))
+    postings = spread(read_table(spark, sf_dir, BRONZE), "job_id")
     answered = replaying_enricher(spark, sf_dir).ask(postings, [SKILLS], "ingested_at")
     return answered.selectExpr("job_id", "skills_status AS status", "model_skills AS skills")
 

@@ -43,9 +43,10 @@ def reprocess(warehouse: Warehouse, rules: Rules) -> ReprocessReport:
     stored = silver.read().select(
         "job_id", "skills", "skills_source", silver.day.alias("day"), digest.alias("stored")
     )
-    source = warehouse.existing(BRONZE).read().withColumn("in_bronze", F.lit(True))
-    skills = F.when(F.col("skills_source") == FROM_KEYWORDS, tag_skills(posting_text(), rules.terms))
-    derived = with_typed_fields(spread(stored.join(source, "job_id", "left"))).withColumn(
+    source = spread(warehouse.existing(BRONZE).read(), "job_id").selectExpr("*", "true in_bronze")
+    is_tagged = F.col("skills_source") == FROM_KEYWORDS
+    skills = F.when(is_tagged, tag_skills(posting_text(), rules.terms))
+    derived = with_typed_fields(stored.join(source, "job_id", "left")).withColumn(
         "skills", skills.otherwise(recleaned_skills(rules.aliases))
     )
     outcome = F.when(F.isnull("in_bronze"), "orphan").when(digest == F.col("stored"), "same")

@@ -78,7 +78,7 @@ def _pending(
         days=F.collect_set(bronze.day),
     )
     days = measured["days"]
-    return spread(bronze.read(days).join(waiting, "job_id", "left_semi")), days
+    return spread(bronze.read(days), "job_id").join(waiting, "job_id", "left_semi"), days
 
 
 def with_typed_fields(postings: DataFrame) -> DataFrame:
@@ -111,7 +111,8 @@ def transform_new_postings(
 
     if model is None:
         logger.warning("No model is configured, so skills come from the keyword fallback.")
-        done = Transformation(*_write_postings(silver, tag_with_keywords(pending, rules.terms), now))
+        tagged = tag_with_keywords(pending, rules.terms)
+        done = Transformation(*_write_postings(silver, tagged, now))
     else:
         enricher, pending = Enricher(model, warehouse, rules, now), stage(pending)
         runs = enricher.daily_runs(pending)

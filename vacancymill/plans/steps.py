@@ -53,7 +53,7 @@ def source_table_scan(
     if table not in specs:
         raise ValueError(f"the tables are: {', '.join(specs)}")
     rows = read_table(spark, sf_dir, specs[table])
-    return rows.select(*map(str.strip, columns.split(","))) if columns else rows.drop("aggregated_at")
+    return rows.select(columns.replace(",", " ").split()) if columns else rows.drop("aggregated_at")
 
 
 def sink_insert_if_absent(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -179,14 +179,15 @@ def clean_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
 def model_classify_role(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model's role for every bronze posting; null unless its call ended well."""
     answered = replaying_enricher(spark, sf_dir).ask(
-        spread(read_table(spark, sf_dir, BRONZE)), [ROLE], "ingested_at"
+        spread(read_table(spark, sf_dir, BRONZE), "job_id"), [ROLE], "ingested_at"
     )
     return answered.selectExpr("job_id", "role_status AS status", "model_role AS role_type")
 
 
 def enrich_with_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The skills and role that every bronze posting would get if it were enriched afresh."""
-    enriched = replaying_enricher(spark, sf_dir).enrich(spread(read_table(spark, sf_dir, BRONZE)))
+    postings = spread(read_table(spark, sf_dir, BRONZE), "job_id")
+    enriched = replaying_enricher(spark, sf_dir).enrich(postings)
     return enriched.select("job_id", "skills", "skills_source", "role_type")
 
 

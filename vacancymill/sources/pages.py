@@ -77,7 +77,8 @@ def _results_despite_repeated_keys() -> Column:
         return parse_strictly(element, f"{outer} {kind}")[outer].alias(outer)
 
     def as_variant(element: Column, shape: Column) -> Column:
-        rebuilt = F.to_json(F.struct(*(known_key(element, path) for path in POSTING_PATHS.values())))
+        known = [known_key(element, path) for path in POSTING_PATHS.values()]
+        rebuilt = F.to_json(F.struct(*known))
         parsed = F.coalesce(parse_strictly(element, "variant"), parse_strictly(rebuilt, "variant"))
         return F.when(shape.startswith("{"), parsed).otherwise(element.cast("variant"))
 

@@ -176,7 +176,8 @@ class Table:
     def last_day(self) -> date | None:
         """The latest day with a row. Only adopted data has to be read for this."""
         listings = map(self._with_days, self._load().listings)
-        latest = max((day for each in listings for day in each.live_among({*each.days})), default="")
+        days = (day for listing in listings for day in listing.live_among(set(listing.days)))
+        latest = max(days, default=_NO_DAY)
         return date.fromisoformat(latest) if latest else None
 
     def days_of(self, rows: DataFrame) -> set[date]:

@@ -76,11 +76,12 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.ddl).parquet(export_path(folder, spec))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan of a few small files out to all cores, ahead of costly work on each row.
 
     An input with enough files or bytes to occupy the cores is returned as it is, unshuffled.
+    Dealing by the ``keys`` of a join that follows spares that join a shuffle of its own.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = files.reads_little(rows, cores, cores * _ROW_GROUP_BYTES)
-    return rows.repartition(cores) if is_small else rows
+    return rows.repartition(cores, *keys) if is_small else rows

@@ -74,7 +74,8 @@ def _windows_of(calls: DataFrame) -> DataFrame:
 
 def _added_up(windows: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("calls", "rate_limited", "tokens"))
-    return windows.groupBy(*RATE_LIMIT_WINDOWS.key).agg(*sums, F.max("max_wait_s").alias("max_wait_s"))
+    longest_wait = F.max("max_wait_s").alias("max_wait_s")
+    return windows.groupBy(*RATE_LIMIT_WINDOWS.key).agg(*sums, longest_wait)
 
 
 def track_rate_limits(warehouse: Warehouse, calls: FileFeed) -> None:
