@@ -80,10 +80,8 @@ def classes_of_alike(docs: DataFrame, likeness: Likeness, sizes: TaskSizes) -> D
     traced = traced.withColumn("original", F.coalesce("original", "id"))
 
     members = _shared_buckets(traced.where("digest IS NOT NULL AND id = original"))
-    texts = with_ids(docs, members.select("id"), "id")
-    texts = stage(
-        texts.select("id", whole_text("text").alias("text"), F.octet_length("text").alias("bytes"))
-    )
+    texts = with_ids(docs, members.select("id"), "id").withColumn("text", whole_text("text"))
+    texts = stage(texts.distinct().withColumn("bytes", F.octet_length("text")))
 
     links = _compare(_around_leaders(members), texts, likeness.matcher, sizes)
     classes = merge_classes(links, sizes)
@@ -158,7 +156,7 @@ def _compare(seats: DataFrame, texts: DataFrame, matcher: Matcher, sizes: TaskSi
                   other -> struct(least(block, other) AS i, greatest(block, other) AS j)),
         transform(sequence(0, probe_blocks - 1),
                   own -> struct(own AS i, if(block = 0, own, probe_blocks + block - 1) AS j))))"""
-    placed = dealt.join(texts.select("id", "text"), "id").selectExpr("*", tiles)
+    placed = dealt.join(texts, ["id", "bytes"]).selectExpr("*", tiles)
     placed = placed.selectExpr("circle", "i", "j", "label", "text", "probes AND block = i AS leads")
 
     def link_tile(tile: pa.Table) -> pa.Table:
