@@ -18,7 +18,8 @@ def base_counts(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = list(zip(found, found[1:], found[2:], strict=False))
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    repeated = {start + step for start in starts for step in range(3)}
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -33,7 +34,7 @@ def are_near(left: set, right: set) -> bool:
     return shared > 0 and 100 * shared >= 75 * (len(left) + len(right) - shared)
 
 
-def classes(items: Mapping[int, object], linked: Callable[[object, object], bool]) -> dict[int, int]:
+def classes(items: Mapping[int, object], linked: Callable[..., bool]) -> dict[int, int]:
     """Each id's smallest reachable id, from testing every pair."""
     label = {key: key for key in items}
     for a, b in combinations(items, 2):

@@ -20,14 +20,18 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 PARTS = [{"type": "text", "text": "H"}, {"type": "image"}, {"type": "text", "text": "i"}]
 RECORDS = {
-    "messages": {"messages": [{"role": "user", "content": PARTS}, {"role": "bot", "content": "Hello"}]},
+    "messages": {
+        "messages": [{"role": "user", "content": PARTS}, {"role": "bot", "content": "Hello"}]
+    },
     "message_list": [{"role": role, "content": text} for role, text in EXCHANGE] + [None],
     "speaker_values": {
         "conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]
     },
-    "content_parts": {"contents": [{"role": "user", "parts": PARTS}, {"role": "model", "parts": ["Hello"]}]},
+    "content_parts": {
+        "contents": [{"role": "user", "parts": PARTS}, {"role": "model", "parts": ["Hello"]}]
+    },
     "paired_history": {"history": [{"user": "Hi", "assistant": "Hello"}]},
-    "instruction_output": {"instruction": "Hi", "input": None, "output": "Hello", "extra": {"a": 1}},
+    "instruction_output": {"instruction": "Hi", "input": None, "output": "Hello", "more": {"a": 1}},
     "prompt_completion": {"completion": "Hello", "prompt": "Hi", "system": ""},
     "question_answer": {"question": "Hi", "answer": "Hello"},
 }
@@ -38,7 +42,8 @@ def converted(spark, records, layouts=chat_layouts.DEFAULT_LAYOUTS) -> list:
 
 
 def formatted(spark, rows, **options) -> list:
-    records = with_clashes(tuples(spark, TURNS, rows)).withColumn("record", as_record("role", "text"))
+    records = with_clashes(tuples(spark, TURNS, rows))
+    records = records.withColumn("record", as_record("role", "text"))
     turns = with_clashes(canonical_turns(records, order_column="turn"))
     return format_conversations(turns, **options).orderBy("conv_id", "section", "part").collect()
 
@@ -49,7 +54,8 @@ def test_every_layout_gives_the_same_turns(spark):
 
 
 def test_the_fingerprint_follows_the_paths_and_not_the_values(spark):
-    records = ['{"a": [{"b": 1}], "c": 2}', '{"c": null, "a": [{"b": "x"}, {}]}', '{"a": {"b": 1}, "c": 2}']
+    records = ['{"a": [{"b": 1}], "c": 2}', '{"c": null, "a": [{"b": "x"}, {}]}']
+    records.append('{"a": {"b": 1}, "c": 2}')
     first, second, third = (row.fingerprint for row in converted(spark, records))
     assert first == second != third
 
@@ -69,7 +75,8 @@ def test_records_that_fit_nothing_are_reported(spark):
     texts = [None, "", "{broken", "[" * 100_000, "7", '{"x": 1}', '{"x": 2}']
     records = tuples(spark, "conv_id int, record string", enumerate(texts))
     assert canonical_turns(records).count() == 0
-    report = chat_layouts.layout_report(records).selectExpr("isnull(fingerprint)", "layout", "count")
+    report = chat_layouts.layout_report(records)
+    report = report.selectExpr("isnull(fingerprint)", "layout", "count")
     assert_same_rows(report, [(True, None, 4), (False, None, 1), (False, None, 2)])
 
 

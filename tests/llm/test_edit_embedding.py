@@ -25,7 +25,8 @@ from vacancymill.llm.edit_embedding import (
 def with_typos(text: str, count: int, seed: int) -> str:
     rng = random.Random(seed)
     for _ in range(count):
-        place, (removed, added) = rng.randrange(len(text)), rng.choice([(0, "#"), (1, ""), (1, "#")])
+        place = rng.randrange(len(text))
+        removed, added = rng.choice([(0, "#"), (1, ""), (1, "#")])
         text = text[:place] + added + text[place + removed :]
     return text
 
@@ -65,7 +66,8 @@ def test_likeness_falls_as_edits_add_up(spark):
     ]
     assert means == sorted(means, reverse=True) and means[0] == 1 and means[1] > 0.9
     # Unrelated walks agree by chance, about as often as two characters of these texts do.
-    assert mean_likeness(spark, zip(texts, texts[1:], strict=False)) == pytest.approx(0.08, abs=0.06)
+    unrelated = mean_likeness(spark, zip(texts, texts[1:], strict=False))
+    assert unrelated == pytest.approx(0.08, abs=0.06)
 
 
 @pytest.mark.parametrize("words", [40, 100_000])
@@ -87,7 +89,8 @@ def test_classes_hold_nearly_all_close_copies_and_no_distant_one(spark):
     close = [with_typos(text, 1 + n % 8, n) for n, text in enumerate(originals)]
     distant = [f"{text}{'?' * 17}" for text in originals]
     found = by_key(edit_distance_classes(documents(spark, originals + close + distant)))
-    assert all(row.class_id in (n, n - 200) if 200 <= n < 400 else row.class_id == n for n, row in found.items())
+    assert all(found[n].class_id == n for n in [*range(200), *range(400, 600)])
+    assert all(found[200 + n].class_id in (n, 200 + n) for n in range(200))
     assert sum(found[200 + n].class_id == n for n in range(200)) >= 180
 
 

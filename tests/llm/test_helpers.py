@@ -21,7 +21,8 @@ from vacancymill.llm.logistic import SparseRows, fit_logistic, sigmoid
 @settings(deadline=None, database=None)
 def test_words_are_runs_without_ascii_white_space(texts):
     words = Words.of(strings(texts))
-    spelled = np.split(np.array(words.vocabulary.to_pylist(), object)[words.ids], words.offsets[1:-1])
+    vocabulary = np.array(words.vocabulary.to_pylist(), object)
+    spelled = np.split(vocabulary[words.ids], words.offsets[1:-1])
     assert list(map(list, spelled)) == list(map(brute_force.words, texts))
 
 

@@ -49,7 +49,7 @@ def unlabelled_page(number: int, *paragraphs: str) -> str:
         ("<p hidden>a</p><p style='display: none'>b</p><p role=navigation>c</p><svg/>d", "d"),
         ("a<article><header><h1>b</h1></header>c<article>d</article></article>e", "b c"),
         ("<div>a</div><main><h2 id=comments>b</h2><span class=ad>c</span></main>", "b"),
-        ("<form><div class='has-sidebar'><h1>a</h1>b</div><div class=sidebar>c</div></form>", "a b"),
+        ("<form><div class=has-sidebar><h1>a</h1>b</div><div class=sidebar>c</div></form>", "a b"),
         ("<div class=sidebar-layout><article><h1>a</h1></article><p>a long notice</p></div>", "a"),
         ("<article><p><b>a<br><p>b</b></div></span> c</article></body>d", "a b c"),
         (f"&#{'0' * 5_000}65; &#{'9' * 5_000};", "A \ufffd"),
@@ -68,8 +68,8 @@ def test_deep_and_broken_markup_takes_linear_time(unit):
 
 
 def test_entropy_alone_finds_the_template(spark):
-    articles = [(line(number), "A line that many articles share.", line(-number - 1)) for number in range(30)]
-    rows = [(n, f"https://site.example/{n}", unlabelled_page(n, *a)) for n, a in enumerate(articles)]
+    articles = [(line(n), "A line that many articles share.", line(100 + n)) for n in range(30)]
+    rows = [(n, f"https://a.example/{n}", unlabelled_page(n, *a)) for n, a in enumerate(articles)]
     found = extract_main_text(with_clashes(tuples(spark, DDL, rows)))
     assert_same_rows(found.select("page_id", "text"), enumerate(map(" ".join, articles)))
 
@@ -104,4 +104,5 @@ def test_the_supplied_pages_give_exactly_their_articles(spark, supplied):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
         return page["page_id"], page["url"], text, len(text)
 
-    assert_same_rows(page_main_text(spark, supplied), map(article, supplied_rows(supplied, "pages")))
+    expected = map(article, supplied_rows(supplied, "pages"))
+    assert_same_rows(page_main_text(spark, supplied), expected)

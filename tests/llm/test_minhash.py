@@ -84,7 +84,8 @@ def test_very_long_texts_are_compared_whole(spark):
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     stay = [(-5, prose(1)), (2, prose(2)), (3, None), (4, ""), (None, prose(1))]
     rows = [*stay, (2, prose(2)), (7, prose(1).upper()), (7, prose(1).upper()), (3, None)]
-    docs, expected = (with_clashes(tuples(spark, "doc_id int, text string", r)) for r in (rows, stay))
+    ddl = "doc_id int, text string"
+    docs, expected = with_clashes(tuples(spark, ddl, rows)), with_clashes(tuples(spark, ddl, stay))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept, expected)

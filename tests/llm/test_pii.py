@@ -54,7 +54,9 @@ def test_certain_spans_are_those_of_the_plain_patterns(text):
     assert certain_spans(text) == brute_force.certain_spans(text)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "@a.", "+1 ", "a-", "Ab ", "f:", "key="])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "1 ", "a@", "@a.", "+1 ", "a-", "Ab ", "f:", "key="]
+)
 def test_long_runs_take_linear_time(unit):
     text, started = unit * 100_000, time.process_time()
     certain_spans(text)

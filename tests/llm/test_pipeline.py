@@ -52,7 +52,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, supplied):
     assert not any(brute_force.certain_spans(row.text) for row in redacted)
     assert all(row.n_chars == len(row.text) for row in redacted)
 
-    before, after = (sum(len(brute_force.words(r.text)) for r in rows) for rows in (redacted, mixed))
+    before = sum(len(brute_force.words(row.text)) for row in redacted)
+    after = sum(len(brute_force.words(row.text)) for row in mixed)
     assert set(mixed) <= set(redacted) and after == pytest.approx(1.5 * before, rel=0.01)
     assert Counter(row.doc_id for row in encoded) == Counter(row.doc_id for row in mixed)
     assert all(row.round_trip and row.n_pieces for row in encoded)
@@ -82,4 +83,5 @@ from vacancymill.session import build_session
 assert personal_data_spans(build_session("local[2]"), {supplied!r}).where("spans != ''").count()
 """
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True, timeout=300)
+    command = [sys.executable, "-c", script]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)

@@ -37,7 +37,8 @@ def test_the_verdict_agrees_with_the_supplied_labels(spark, supplied):
     for row in supplied_rows(supplied):
         counts = tuple(found[row["doc_id"]][name] for name in COUNTS)
         assert counts == brute_force.base_counts(row["text"])
-    judged = [row for row in supplied_rows(supplied, "labels") if not found[row["doc_id"]].base_failed]
+    labels = supplied_rows(supplied, "labels")
+    judged = [row for row in labels if not found[row["doc_id"]].base_failed]
     for label in (0, 1):
         verdicts = [found[row["doc_id"]].kept == label for row in judged if row["quality"] == label]
         assert sum(verdicts) >= 0.99 * len(verdicts) > 0

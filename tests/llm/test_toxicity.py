@@ -58,7 +58,8 @@ def test_training_without_two_classes(spark, rows, score):
 
 def test_held_out_documents_are_classified_well(spark, supplied_large):
     found = by_key(toxicity_scores(spark, supplied_large))
-    labels = [row for row in supplied_rows(supplied_large, "labels") if found[row["doc_id"]].held_out]
+    labels = supplied_rows(supplied_large, "labels")
+    labels = [row for row in labels if found[row["doc_id"]].held_out]
     for label, least in ((1, 0.9), (0, 0.99)):
         right = [found[row["doc_id"]].predicted == label for row in labels if row["toxic"] == label]
         assert sum(right) >= least * len(right) > 0

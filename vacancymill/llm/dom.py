@@ -28,7 +28,8 @@ _SIDE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
 _SIDE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 _SIDE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
@@ -89,7 +90,7 @@ class Page:
         self._pending: list[str] = []
         self._link_chars = 0
 
-        position = int(html.startswith("﻿"))
+        position = int(html.startswith("\ufeff"))
         for match in _MARKUP.finditer(html):
             if match.start() > position:
                 self._add_text(html[position : match.start()])
@@ -165,7 +166,8 @@ class Page:
         looks_side = tag == "form" or (is_named_side and not is_named_freely)
         if is_side or looks_side or tag in _CONTAINERS or (tag == "p" and "class" in given):
             label = ".".join([tag, *sorted("-".join(name) for name in names)])
-            return Box(parent, role if role in ("main", "article") else tag, label, is_side, looks_side)
+            acts_as = role if role in ("main", "article") else tag
+            return Box(parent, acts_as, label, is_side, looks_side)
         return None
 
     def _close(self, tag: str) -> None:

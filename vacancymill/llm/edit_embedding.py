@@ -110,7 +110,7 @@ class EditEmbedding:
         return bits.transpose(2, 0, 1)[np.argsort(order)]
 
     def fingerprints(self, texts: pa.Array) -> pa.Array:
-        packed = np.packbits(self.bits(texts).reshape(len(texts), -1), axis=1)
+        packed = np.packbits(self.bits(texts), axis=2)
         return pa.array([row.tobytes().hex() for row in packed], pa.string())
 
     def sketches(self, texts: pa.Array) -> pa.Array:
@@ -133,7 +133,7 @@ class EditEmbedding:
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each code point folded into 1 to 255, with a 0 after each text, on which a walk stays."""
-    parts, lengths = [], []
+    parts, lengths = [np.empty(0, np.uint8)], [np.empty(0, np.int64)]
     for part in slices(texts):
         points, offsets = code_points(texts[part])
         parts.append(np.insert((points % 255 + 1).astype(np.uint8), offsets[1:], 0))

@@ -25,7 +25,7 @@ _UNREACHED = -(2**61)
 class PieceTrie:
     """A trie of pieces in flat arrays, which can be walked from many positions at once.
 
-    A node's child for a byte is ``slots[base[node] + byte]``, if that slot's ``parent`` is the node.
+    A node's child for a byte is ``slots[base[node] + byte]``, if its ``parent`` is that node.
     """
 
     base: np.ndarray
@@ -173,7 +173,8 @@ class Lattices:
                 score = suffix_score + self._scores.item(piece)
                 promise = score + self._forward.item(source)
                 if promise > _UNREACHED // 2:
-                    heapq.heappush(agenda, (-promise, source, next(arrival), score, (piece, suffix)))
+                    longer = (piece, suffix)
+                    heapq.heappush(agenda, (-promise, source, next(arrival), score, longer))
 
     def _edges_into(self, node: int, depth: int) -> range:
         low, high = self._depth_bounds[depth : depth + 2].tolist()

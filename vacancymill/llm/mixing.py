@@ -81,7 +81,7 @@ class Mix:
     draw: Column
 
     def allocation(self) -> DataFrame:
-        """Per input row and budget: ``id``, ``size``, ``copies``, ``taken`` and its source's plan."""
+        """Per input row and budget: ``id``, ``size``, ``copies``, ``taken`` and the target."""
         planned = join_null_safe(self.sized, self.thresholds, ["source"])
         copies = "epochs + int(draw < threshold)"
         return planned.selectExpr(

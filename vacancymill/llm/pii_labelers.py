@@ -64,7 +64,7 @@ _HARMLESS_LAYOUT = re.compile(
 )
 
 # Words that announce a kind, and words that announce something harmless.
-_PAYMENT_CUES = "card visa mastercard amex account acct iban karte konto carte compte tarjeta cuenta"
+_PAYMENT_CUES = "card visa mastercard amex account iban karte konto carte compte tarjeta cuenta"
 _CUES = {
     kind: frozenset(words.split())
     for kind, words in {

@@ -1,7 +1,7 @@
 """Main-text extraction with site style trees (Yi, Liu and Li, 2003).
 
 The pages of a host are merged into one tree, whose nodes are the boxes that have the same place and
-labels. A node that is laid out alike and says the same on many pages belongs to the site's template.
+labels. A node that is laid out alike and says the same on many pages is part of the template.
 Entropy measures both: that of the node's layouts over the pages, and that of each of its blocks.
 Branches of low importance are then cut from every page.
 
@@ -74,7 +74,8 @@ def _skeleton(page: Page, blocks: list[Block]) -> tuple[dict[int, int], list[int
     for box, found in enumerate(page.boxes[1:], 1):
         siblings[found.parent, found.label] += 1
         if box in needed:
-            paths[box] = _hash((paths[found.parent], found.label, siblings[found.parent, found.label]))
+            ordinal = siblings[found.parent, found.label]
+            paths[box] = _hash((paths[found.parent], found.label, ordinal))
     return {box: place for place, box in enumerate(paths)}, list(paths.values())
 
 
@@ -114,7 +115,8 @@ def _outlines(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:
         return pa.array([_outline(html) for html in htmls.to_pylist()], _OUTLINE)
 
     outlined = pages.select(
-        host_of(url_column).alias("host"), map_texts(html_column, outline, _OUTLINE_DDL).alias("page")
+        host_of(url_column).alias("host"),
+        map_texts(html_column, outline, _OUTLINE_DDL).alias("page"),
     )
     return stage(outlined.select("host", "page.*"))
 
@@ -204,7 +206,7 @@ def _noise_by_layout(outlines: DataFrame, min_importance: float) -> DataFrame:
     rated = rated.fillna({"importance": 1.0, "mean_chars": 0.0, "link_share": 0.0})
     node = F.struct("place", "parent", "importance", "mean_chars", "link_share")
     layouts = rated.groupBy("host", "layout").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
-    noise = layouts.select("host", "layout", F.arrow_udf(judge, "array<int>")("nodes").alias("noise"))
+    noise = layouts.withColumn("noise", F.arrow_udf(judge, "array<int>")("nodes")).drop("nodes")
     return stage(noise.where("size(noise) > 0"))
 
 

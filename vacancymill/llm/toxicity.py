@@ -139,7 +139,8 @@ def fit_toxicity_model(
     """
     labelled, measured = stage_measured(
         labelled.where(F.col(label_column).isNotNull()).select(
-            whole_text(text_column).alias("text"), F.col(label_column).cast("boolean").alias("toxic")
+            whole_text(text_column).alias("text"),
+            F.col(label_column).cast("boolean").alias("toxic"),
         ),
         toxic=F.count_if("toxic"),
     )
@@ -207,7 +208,8 @@ def _sample(
     columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
     labels = sample["toxic"].to_numpy().astype(int)
     shape = (len(sample), len(model.buckets))
-    return SparseRows(rows, columns.astype(np.intp), values, shape), labels, 1 / np.take(rates, labels)
+    matrix = SparseRows(rows, columns.astype(np.intp), values, shape)
+    return matrix, labels, 1 / np.take(rates, labels)
 
 
 def toxicity_score(text: ColumnOrName, model: ToxicityModel) -> Column:
