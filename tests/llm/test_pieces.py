@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.samples import ODD_TEXTS, by_key, documents, prose, strings, with_clashes
 from vacancymill.llm import pieces
-from vacancymill.llm.queries import piece_segmentations, segment_documents
+from vacancymill.llm.queries import piece_segmentations
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +45,7 @@ def test_the_n_best_are_the_best_of_all_segmentations(vocabulary, piece_ids, tex
     def all_ways(rest: str) -> list[list[int]]:
         if not rest:
             return [[]]
-        heads = [(n, [piece_ids[rest[:n]]]) for n in range(1, len(rest) + 1) if rest[:n] in piece_ids]
+        heads = [(n, [piece_ids[rest[:n]]]) for n in range(len(rest) + 1) if rest[:n] in piece_ids]
         if rest[0] not in piece_ids:
             heads.append((1, vocabulary.byte_ids[list(rest[0].encode())].tolist()))
         return [head + tail for length, head in heads for tail in all_ways(rest[length:])]
@@ -84,7 +84,7 @@ def test_a_text_is_encoded_the_same_whatever_shares_its_batch(vocabulary):
 
 def test_every_segmentation_decodes_to_its_text_also_in_the_library(spark, model_file, vocabulary):
     texts = [*ODD_TEXTS, prose(1, 200_000), "a" * 20_000, " " * 1_000, "語" * 5_000]
-    encoded = segment_documents(with_clashes(documents(spark, texts)), vocabulary)
+    encoded = pieces.segment_documents(with_clashes(documents(spark, texts)), vocabulary)
     in_full = F.transform("alternatives", lambda other: pieces.apply_edits("ids", other["edits"]))
     found = by_key(encoded.withColumn("others", in_full))
     library = SentencePieceProcessor(model_proto=model_file)
@@ -98,11 +98,13 @@ def test_decoding_odd_ids(spark, vocabulary):
     word = vocabulary.encode(strings(["word"]), 1)[0]["ids"].as_py()
     half_a_character = int(vocabulary.byte_ids[0xC3])
     rows = [(None,), ([],), ([1, *word, 2],), ([0, -7, 10**6, None],), ([half_a_character],)]
-    decoded = spark.createDataFrame(rows, "ids array<int>").select(pieces.decode_pieces("ids", vocabulary))
+    id_lists = spark.createDataFrame(rows, "ids array<int>")
+    decoded = id_lists.select(pieces.decode_pieces("ids", vocabulary))
     assert [row[0] for row in decoded.collect()] == [None, "", "word", "\ufffd" * 4, "\ufffd"]
 
 
 def test_the_supplied_documents(spark, supplied):
     rows = piece_segmentations(spark, supplied).drop("ids").collect()
     assert len(rows) == 1_000 and all(row.round_trip for row in rows)
-    assert all((np.diff([row.score, *(a.score for a in row.alternatives)]) <= 0).all() for row in rows)
+    for row in rows:
+        assert (np.diff([row.score, *(other.score for other in row.alternatives)]) <= 0).all()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import islice, pairwise
 
 import numpy as np
@@ -71,11 +71,14 @@ class PieceVocabulary:
     adds_space: bool
 
     def encode(self, texts: pa.Array, n_best: int) -> pa.Array:
+        if n_best < 1:
+            raise ValueError("n_best must be at least 1")
         stretches, text_bounds = self._stretches(texts)
         solved = Lattices(*utf8_bytes(stretches.dictionary), self.trie, self.scores, self.byte_ids)
         used = stretches.indices.to_numpy().astype(np.intp)
         lengths = np.diff(solved.offsets).take(used)
-        ids, places = solved.ids.take(ranges(solved.offsets.take(used), lengths)), offsets_of(lengths)
+        ids = solved.ids.take(ranges(solved.offsets.take(used), lengths))
+        places = offsets_of(lengths)
         best = run_sums(solved.best.take(used), text_bounds)
         regrets = solved.regret.take(used)
 
@@ -105,7 +108,7 @@ class PieceVocabulary:
         )
 
     def _stretches(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """Cut the texts where no piece can span the cut. Also says where each text's share starts."""
+        """Cut the texts where no piece can span the cut, and say where each text's share starts."""
         data, bounds = utf8_bytes(texts)
         if self.adds_space:
             is_filled = np.diff(bounds) > 0
@@ -177,7 +180,7 @@ def _parse_model(serialized: bytes) -> PieceVocabulary:
         joins[left, right] = True
 
     # One more entry than the model has stands for every id that it does not have.
-    spellings = [b""] * len(model) + ["�".encode()]
+    spellings = [b""] * len(model) + ["\ufffd".encode()]
     spellings[model.unk_id()] = spellings[-1]
     for spelling, piece_id in [*pieces.items(), *((bytes([b]), i) for b, i in enumerate(byte_ids))]:
         spellings[piece_id] = spelling
@@ -199,9 +202,7 @@ def encode_pieces(text: ColumnOrName, vocabulary: PieceVocabulary, n_best: int =
     every segmentation decodes to exactly the text. Null and empty texts have no ids. Equal scores
     are ordered the same way in every run, and equal texts get equal results.
     """
-    if n_best < 1:
-        raise ValueError("n_best must be at least 1")
-    return map_texts(text, lambda texts: vocabulary.encode(texts, n_best), _ENCODING_DDL, _SLICE_BYTES)
+    return map_texts(text, partial(vocabulary.encode, n_best=n_best), _ENCODING_DDL, _SLICE_BYTES)
 
 
 def apply_edits(ids: ColumnOrName, edits: Column) -> Column:
@@ -226,3 +227,31 @@ def decode_pieces(ids: ColumnOrName, vocabulary: PieceVocabulary) -> Column:
         return pa.concat_arrays([vocabulary.decode(part) for part in parts])
 
     return F.arrow_udf(decode, "string")(as_column(ids))
+
+
+def segment_documents(
+    docs: DataFrame,
+    vocabulary: PieceVocabulary,
+    n_best: int = 4,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Per input row: its id, ``n_pieces``, the fields of :func:`encode_pieces`, and ``round_trip``.
+
+    The last says that the ids decode to the text, which the task checks while it holds both.
+    Repeated rows and null ids stay, other columns are ignored, and an empty table gives no rows.
+    """
+
+    def encode_and_check(texts: pa.Array) -> pa.Array:
+        encoding = vocabulary.encode(texts, n_best)
+        decoded = vocabulary.decode(encoding.field("ids"))
+        return struct_array(encoding=encoding, round_trip=pc.equal(decoded, texts))
+
+    returns = f"encoding struct<{_ENCODING_DDL}>, round_trip boolean"
+    checked = map_texts(text_column, encode_and_check, returns, _SLICE_BYTES)
+    return docs.select(F.col(id_column).alias("id"), checked.alias("checked")).select(
+        F.col("id").alias(id_column),
+        F.size("checked.encoding.ids").cast("long").alias("n_pieces"),
+        "checked.encoding.*",
+        "checked.round_trip",
+    )

@@ -32,7 +32,7 @@ _SMALL_TABLE_BYTES = 64 * 2**20
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<name>.parquet``. A single small file, which one core would read, is dealt out to all."""
     rows = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if name != "labels" and files.reads_little(rows, 2, _SMALL_TABLE_BYTES):
+    if files.reads_little(rows, 2, _SMALL_TABLE_BYTES):
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 
@@ -56,10 +56,11 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How likely every document is toxic. A quarter is held out, so that its labels can test this."""
+    """How likely every document is toxic. The labels of a quarter are held out for testing."""
     docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
+    labels = labels.where(~held_out)
     labelled = with_ids(docs, labels, "doc_id").join(labels, "doc_id")
     score = toxicity.toxicity_score("text", toxicity.fit_toxicity_model(labelled))
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
@@ -79,11 +80,15 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = found.withColumn("base", F.expr("filter(found, span -> span.certain)"))
 
     def listed(spans: str) -> Column:
-        return F.array_join(F.expr(f"transform({spans}, s -> s.kind||':'||s.start||':'||s.end)"), ",")
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
 
     return found.select(
         "doc_id",
-        *(F.expr(f"bigint(size(filter(base, s -> s.kind = '{k}'))) AS n_{k}") for k in CERTAIN_KINDS),
+        *(counted(kind).alias(f"n_{kind}") for kind in CERTAIN_KINDS),
         F.sha2(listed("base"), 256).alias("base_sha256"),
         listed("found").alias("spans"),
     )
@@ -92,25 +97,9 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_segmentations(
     spark: SparkSession, sf_dir: str, model_path: str | None = None
 ) -> DataFrame:
-    """Every document's four best SentencePiece segmentations, and whether the best decodes to it."""
+    """Every document's four best SentencePiece segmentations, with a check of the round trip."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    return segment_documents(docs, pieces.load_vocabulary(spark, model_path))
-
-
-def segment_documents(docs: DataFrame, vocabulary: pieces.PieceVocabulary) -> DataFrame:
-    """Per row: ``doc_id``, ``n_pieces``, the fields of ``encode_pieces``, and ``round_trip``."""
-    encoded = docs.select(
-        "doc_id",
-        F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"),
-        pieces.encode_pieces("text", vocabulary).alias("encoding"),
-    )
-    decoded = pieces.decode_pieces("encoding.ids", vocabulary)
-    return encoded.select(
-        "doc_id",
-        F.size("encoding.ids").cast("long").alias("n_pieces"),
-        "encoding.*",
-        (F.xxhash64(decoded) == F.col("digest")).alias("round_trip"),
-    )
+    return pieces.segment_documents(docs, pieces.load_vocabulary(spark, model_path))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,7 +110,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def training_sequences(spark: SparkSession, sf_dir: str, ranks_path: str | None = None) -> DataFrame:
+def training_sequences(
+    spark: SparkSession, sf_dir: str, ranks_path: str | None = None
+) -> DataFrame:
     """All documents as shuffled sequences of token ids, read back from the binary shards."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     vocabulary = token_shards.BytePairs.load(spark, ranks_path)
