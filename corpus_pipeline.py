@@ -24,7 +24,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and recount ``n_chars``. Null stays null."""
+    """Replace personal data by marks such as ``[EMAIL]`` and recount ``n_chars``; null stays."""
     redacted = pii.redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its best SentencePiece segmentations. A null text has no pieces."""
-    return queries.segment_documents(docs, pieces.load_vocabulary(spark))
+    return pieces.segment_documents(docs, pieces.load_vocabulary(spark))
 
 
 STAGES = [
