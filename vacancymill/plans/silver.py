@@ -132,15 +132,14 @@ def _write_postings(silver: Table, enriched: DataFrame, now: datetime) -> tuple[
     stamped = with_typed_fields(enriched).withColumn("transformed_at", timestamp_literal(now))
     tally = Observation()
     counted = stamped.observe(tally, F.expr(f"count_if(skills_source = '{FROM_MODEL}') AS n"))
-    return silver.write(counted, regroup=False), tally.get["n"]
+    return silver.write(counted), tally.get["n"]
 
 
 def _log_failures(log: Table, runs: DataFrame, days: Collection[date]) -> dict[str, int]:
     """Store the failures in place of any that a stopped run has left for the same postings."""
     tally = Observation()
     by_cause = {cause: F.count_if(F.col("cause") == cause) for cause in FAILURE_CAUSES}
-    failures = failed_requests(runs).hint("rebalance", "ingest_date")
-    batches = [log.write(failures.observe(tally, *named(by_cause)), regroup=False)]
+    batches = [log.write(failed_requests(runs).observe(tally, *named(by_cause)))]
     if has_earlier := log.may_hold(days):
         batches.append(log.write(log.read(days).join(runs, "job_id", "left_anti")))
     log.publish(*batches, replacing=days if has_earlier else ())

@@ -40,6 +40,12 @@ def reads_little(rows: DataFrame, file_count: int, total_bytes: int) -> bool:
     return sum(system.getFileStatus(path).getLen() for system, path in located) < total_bytes
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` are made from. An input of unknown size is huge."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The alphabetically last file name that matches a glob pattern, if any does."""
     file_system, location = _locate(spark, pattern)

@@ -7,9 +7,12 @@ to a new batch folder, and a small version file, created last, lists the batches
     <table>/_versions/0000000007.json
 
 A batch may replace whole days of the batches before it, and a read opens only the folders of the
-days that it wants and that still count. No file is ever changed or removed, so a stopped job leaves
-the table as it was, and a reader keeps the state that it started with. A table should have one
-writer at a time; a write that another has overtaken is refused.
+days that it wants and that still count. Small batches and adopted data have no day folders, and are
+filtered instead until the table is compacted.
+
+No file is ever changed or removed, so a stopped job leaves the table as it was, and a reader keeps
+the state that it started with. A table should have one writer at a time; a write that another has
+overtaken is refused.
 """
 
 from __future__ import annotations
@@ -36,8 +39,8 @@ UNDATED = date(1970, 1, 1)
 _DAY_FOLDER = "filed_on"
 # Among the days of adopted data, this stands for rows without a date. They are never replaced.
 _NO_DAY = ""
-# Under this many files and bytes of input, each task's share of a day would make a tiny file.
-_SMALL_WRITE = (64, 256 * 2**20)
+# A batch made from less input than this is cheaper to scan whole than to keep as many tiny files.
+_SMALL_BATCH_BYTES = 16 * 2**20
 
 
 class ConcurrentChange(RuntimeError):
@@ -53,6 +56,7 @@ class Batch:
     row_count: int
     days: frozenset[date]
     based_on: int
+    by_day: bool = False
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -76,6 +80,7 @@ class _Listing:
     replaced_days: list[str] = field(default_factory=list)
     is_append: bool = True
     by_day: bool = False
+    is_adopted: bool = False
 
     @property
     def is_live(self) -> bool:
@@ -108,7 +113,7 @@ def _iso(days: Iterable[date]) -> set[str]:
 
 
 def _listing_of(batch: Batch, is_append: bool = True) -> _Listing:
-    return _Listing(batch.folder, sorted(_iso(batch.days)), is_append=is_append, by_day=True)
+    return _Listing(batch.folder, sorted(_iso(batch.days)), [], is_append, batch.by_day)
 
 
 class Table:
@@ -184,26 +189,26 @@ class Table:
         """The days under which ``rows`` would be filed. The calendar bounds their number."""
         return set(rows.agg(F.collect_set(self.day)).first()[0])
 
-    def write(self, rows: DataFrame, regroup: bool | None = None) -> Batch:
-        """Write ``rows`` to a new folder that no reader sees yet.
+    def write(self, rows: DataFrame, regroup: bool = False) -> Batch:
+        """Write ``rows`` to a new folder that no reader sees yet, by day unless they are few.
 
-        Every task writes one file for each day that it holds. With ``regroup`` the rows are first
-        shuffled into evenly sized files by day; by default that is only done for a small input.
+        With ``regroup`` they are always written by day, and first shuffled into even files.
         """
         folder, version = f"batch-{uuid4().hex}", self.version
-        filed = conform(rows, self.spec).withColumn(_DAY_FOLDER, self.day)
-        if files.reads_little(rows, *_SMALL_WRITE) if regroup is None else regroup:
-            filed = filed.hint("rebalance", _DAY_FOLDER)
+        filed = conform(rows, self.spec)
+        if by_day := regroup or files.input_bytes(rows) >= _SMALL_BATCH_BYTES:
+            filed = filed.withColumn(_DAY_FOLDER, self.day)
         measured = write_measured(
-            filed,
+            filed.hint("rebalance", _DAY_FOLDER) if regroup else filed,
             f"{self.path}/{folder}",
-            _DAY_FOLDER,
-            days=F.collect_set(_DAY_FOLDER),
+            _DAY_FOLDER if by_day else None,
+            days=F.collect_set(self.day),
             incomplete=F.count_if(any_null(self.spec.required)),
         )
         if measured["incomplete"]:
             raise KeyViolation(f"{self.spec.name}: null in one of {self.spec.required}")
-        return Batch(self, folder, measured["row_count"], frozenset(measured["days"]), version)
+        days = frozenset(measured["days"])
+        return Batch(self, folder, measured["row_count"], days, version, by_day)
 
     def empty_batch(self) -> Batch:
         """What a job returns when it had nothing to write."""
@@ -223,9 +228,11 @@ class Table:
         if any(batch.based_on != current.number for batch in batches):
             raise ConcurrentChange(self.path)
 
-        kept = current.listings
-        if replacing:
-            kept = [self._with_days(listing).without(_iso(replacing)) for listing in kept]
+        # Finding the days of adopted data takes a scan, which only pays beside a large rewrite.
+        kept, replaced = current.listings, _iso(replacing)
+        if replaced and any(batch.by_day for batch in batches):
+            kept = map(self._with_days, kept)
+        kept = (listing.without(replaced) for listing in kept)
         listings = [listing for listing in kept if listing.is_live or listing.is_append]
         listings += [_listing_of(batch, not replacing) for batch in batches if batch.row_count]
         marks = current.progress | dict(progress or {})
@@ -267,25 +274,28 @@ class Table:
         """Find out the days of adopted data, so that it can retire once all are replaced."""
         if listing.days is not None:
             return listing
-        days = self._parquet([self._resolve(listing)]).select(self.day).distinct().collect()
-        return replace(listing, days=sorted(day.isoformat() if day else _NO_DAY for (day,) in days))
+        days = F.collect_set(F.coalesce(self.day.cast("string"), F.lit(_NO_DAY)))
+        found = self._parquet([self._resolve(listing)]).agg(days).collect()[0][0]
+        return replace(listing, days=sorted(found), is_adopted=True)
 
     def _scan(self, listings: list[_Listing], days: set[str] | None = None) -> DataFrame:
-        folders, scans = [], []
+        """One scan of all folders that are wanted whole, and a filtered one of each other."""
+        whole, scans = [], []
         for listing in listings:
-            path, live = self._resolve(listing), listing.live_among({*(listing.days or ())})
-            if days is not None:
-                live = listing.live_among(days)
+            path = self._resolve(listing)
+            wanted = listing.live_among({*(listing.days or ())} if days is None else days)
             if listing.by_day:
-                folders += [f"{path}/{_DAY_FOLDER}={day}" for day in sorted(live)]
-            elif days is not None and live:
-                scans.append(self._parquet([path]).where(self._among(live)))
+                whole += [f"{path}/{_DAY_FOLDER}={day}" for day in sorted(wanted)]
+            elif wanted and sorted(wanted) == listing.days and not listing.is_adopted:
+                whole.append(path)
             elif days is None and listing.is_live:
                 replaced = F.equal_null(self._among(listing.replaced_days), F.lit(True))
                 scans.append(self._parquet([path]).where(~replaced))
-        if folders:
+            elif wanted:
+                scans.append(self._parquet([path]).where(self._among(wanted)))
+        if whole:
             reader = self.spark.read.schema(self.spec.ddl)
-            scans.append(reader.parquet(*folders, recursiveFileLookup=True))
+            scans.append(reader.parquet(*whole, recursiveFileLookup=True))
         return union_all(scans) if scans else empty_frame(self.spark, self.spec.ddl)
 
     def _version_file(self, number: int) -> str:
