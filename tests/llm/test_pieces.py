@@ -88,9 +88,11 @@ def test_every_segmentation_decodes_to_its_text_also_in_the_library(spark, model
     in_full = F.transform("alternatives", lambda other: pieces.apply_edits("ids", other["edits"]))
     found = by_key(encoded.withColumn("others", in_full))
     library = SentencePieceProcessor(model_proto=model_file)
+    # No piece joins two Chinese or Japanese characters, so those texts have one segmentation.
+    few_alternatives = {None: 0, "": 0, ODD_TEXTS[2]: 1, ODD_TEXTS[7]: 0, texts[-1]: 0}
     for number, text in enumerate(texts):
         row = found[number]
-        assert row.round_trip and (len(row.others) == 3) == bool(text and text.strip())
+        assert row.round_trip and len(row.others) == few_alternatives.get(text, 3)
         assert {library.decode(ids) for ids in (row.ids, *row.others)} == {text or ""}
 
 
