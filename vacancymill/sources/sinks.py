@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -78,24 +78,19 @@ def update_by_key(table: Table, updates: DataFrame, days: Collection[date] | Non
     table.publish(table.write(updated), replacing=days)
 
 
-def upsert(
-    table: Table,
-    rows: DataFrame,
-    on: Sequence[str] | None = None,
-    progress: Mapping[str, int] | None = None,
-) -> None:
-    """Add ``rows``, and drop stored rows that equal one of them in ``on``, by default the key."""
-    on = list(on or table.spec.key)
+def upsert(table: Table, rows: DataFrame) -> None:
+    """Add ``rows``, and drop the stored rows that have the key of one of them."""
+    key = list(table.spec.key)
     fresh = table.write(rows)
-    if table.spec.dated_by in (*on, None):
+    if table.spec.dated_by in (*key, None):
         days = fresh.days
     else:
-        days = table.days_of(table.read().join(fresh.rows, on, "left_semi"))
+        days = table.days_of(table.read().join(fresh.rows, key, "left_semi"))
 
     batches = [fresh]
     if table.may_hold(days):
-        batches.append(table.write(table.read(days).join(fresh.rows, on, "left_anti")))
-    table.publish(*batches, replacing=days, progress=progress)
+        batches.append(table.write(table.read(days).join(fresh.rows, key, "left_anti")))
+    table.publish(*batches, replacing=days)
 
 
 def compact(table: Table, days: Collection[date] | None = None) -> None:
