@@ -12,7 +12,7 @@ from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, strings, with_clashes
 from vacancymill.llm import selection
-from vacancymill.llm.batches import Words, slices
+from vacancymill.llm.batches import Words, limit_batches, slices
 from vacancymill.llm.label_model import estimate
 from vacancymill.llm.logistic import SparseRows, fit_logistic, sigmoid
 
@@ -33,6 +33,15 @@ def test_slices_cover_every_text_once_and_never_cut_one():
     assert all(len(part) == 1 or len("".join(part).encode()) <= 60 for part in parts)
 
 
+def test_the_batch_size_is_limited_only_where_the_session_has_none(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(setting, "100m")
+    for session in (plain, tuned):
+        limit_batches(session)
+    assert (plain.conf.get(setting), tuned.conf.get(setting)) == ("6m", "100m")
+
+
 @pytest.mark.parametrize("bitmap_words", [1, 2**20])
 def test_selection_is_exact_even_when_the_bitmap_is_full(spark, monkeypatch, bitmap_words):
     monkeypatch.setattr(selection, "_BITMAP_WORDS", bitmap_words)

@@ -8,13 +8,25 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from vacancymill.functions.base import ColumnOrName
 
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session sets its own size.
+
+    A batch exists several times over, outside the JVM's heap and in the worker. At Spark's default
+    size, that costs every task some hundred megabytes that no memory setting accounts for.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def whole_text(text: ColumnOrName) -> Column:
     """A text as all operators read it: null is empty, and invalid UTF-8 becomes U+FFFD."""
@@ -30,8 +42,11 @@ def map_texts(
     """The column that ``compute`` derives from whole texts, which it gets a slice at a time."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts, slice_bytes)])
+        result = pa.concat_arrays([compute(texts[part]) for part in slices(texts, slice_bytes)])
+        pa.default_memory_pool().release_unused()
+        return result
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(run, returns)(whole_text(text))
 
 
