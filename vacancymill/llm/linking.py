@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancymill.llm.batches import whole_text
+from vacancymill.llm.bookkeeping import in_few_files, stage_narrow
 from vacancymill.llm.selection import with_ids
 from vacancymill.operators.frames import top_per_key
 from vacancymill.operators.graph import connected_components
@@ -76,7 +77,7 @@ def classes_of_alike(docs: DataFrame, likeness: Likeness, sizes: TaskSizes) -> D
     # Of interchangeable texts only the first takes part, so exact copies cost nothing further.
     originals = sketches.where("digest IS NOT NULL").groupBy("digest")
     originals = originals.agg(F.min("id").alias("original"), F.count("*").alias("copies"))
-    traced = sketches.join(stage(originals.where("copies > 1")), "digest", "left")
+    traced = sketches.join(stage_narrow(originals.where("copies > 1")), "digest", "left")
     traced = traced.withColumn("original", F.coalesce("original", "id"))
 
     members = _shared_buckets(traced.where("digest IS NOT NULL AND id = original"))
@@ -85,11 +86,11 @@ def classes_of_alike(docs: DataFrame, likeness: Likeness, sizes: TaskSizes) -> D
 
     links = _compare(_around_leaders(members), texts, likeness.matcher, sizes)
     classes = merge_classes(links, sizes)
-    seats, measured = stage_measured(_unsettled(_labelled(members, "id", classes)))
+    seats, measured = stage_measured(in_few_files(_unsettled(_labelled(members, "id", classes))))
     if measured["row_count"]:
         if likeness.linkable:
             involved = texts.join(seats.select("id", "label").distinct(), "id")
-            seats = stage(seats.join(likeness.linkable(involved), "id", "left_semi"))
+            seats = stage_narrow(seats.join(likeness.linkable(involved), "id", "left_semi"))
         links = _compare(seats, texts, likeness.matcher, sizes)
         classes = merge_classes(links.union(classes), sizes)
     return _labelled(traced, "original", classes).select("id", "size", "label")
@@ -109,8 +110,8 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     rank = "shiftleft(least(size, 1048575L), 43) + shiftrightunsigned(xxhash64(id), 21)"
     members = sketches.selectExpr("id", "size", "explode(buckets) AS bucket")
     leaders = members.groupBy("bucket").agg(F.expr(f"min({rank}) AS leader"), F.expr("count(*) n"))
-    shared = members.join(stage(leaders.where("n > 1").drop("n")), "bucket")
-    return stage(shared.selectExpr("id", f"{rank} AS rank", "bucket", "leader"))
+    shared = members.join(stage_narrow(leaders.where("n > 1").drop("n")), "bucket")
+    return stage_narrow(shared.selectExpr("id", f"{rank} AS rank", "bucket", "leader"))
 
 
 def _around_leaders(members: DataFrame) -> DataFrame:
@@ -128,10 +129,10 @@ def _unsettled(members: DataFrame) -> DataFrame:
     Buckets with the same largest class form one circle, so a group that fills a bucket in every
     band is gone through once.
     """
-    members = stage(members.select("bucket", "id", "label"))
+    members = stage_narrow(members.select("bucket", "id", "label"))
     classes = members.groupBy("bucket", "label").count().groupBy("bucket")
     mixed = classes.agg(F.expr("max(struct(count, label)).label AS circle"), F.expr("count(*) n"))
-    seated = members.join(stage(mixed.where("n > 1").drop("n")), "bucket")
+    seated = members.join(stage_narrow(mixed.where("n > 1").drop("n")), "bucket")
     return seated.selectExpr("circle", "id", "label", "label != circle AS probes").distinct()
 
 
@@ -142,13 +143,13 @@ def _compare(seats: DataFrame, texts: DataFrame, matcher: Matcher, sizes: TaskSi
     block of probes, and one with each block of the other texts; the first of those rides along in
     the block's own tile, so that a small circle is a single tile.
     """
-    seats = stage(seats.join(texts.select("id", "bytes"), "id"))
+    seats = stage_narrow(seats.join(texts.select("id", "bytes"), "id"))
     circles = seats.groupBy("circle").agg(
         F.expr(f"ceil(sum(if(probes, bytes, 0)) / {sizes.block_bytes}) AS probe_blocks"),
         F.expr(f"greatest(1, ceil(sum(if(probes, 0, bytes)) / {sizes.block_bytes})) AS blocks"),
         F.expr("min(label) != max(label) AS is_mixed"),
     )
-    dealt = seats.join(stage(circles.where("is_mixed AND probe_blocks > 0")), "circle")
+    dealt = seats.join(stage_narrow(circles.where("is_mixed AND probe_blocks > 0")), "circle")
     dealt = dealt.withColumn("block", F.expr("pmod(hash(id), if(probes, probe_blocks, blocks))"))
     tiles = """inline(if(
         probes,

@@ -31,6 +31,7 @@ from vacancymill.llm.batches import (
     scramble,
     struct_array,
 )
+from vacancymill.llm.bookkeeping import stage_narrow
 from vacancymill.llm.linking import Likeness, TaskSizes, classes_of_alike
 from vacancymill.llm.selection import spare_name, with_ids, without_ids
 from vacancymill.operators.frames import top_per_key
@@ -146,7 +147,7 @@ def _linkable(docs: DataFrame, method: CirculantMinHash) -> DataFrame:
     )
     private = holders.where("label = last").groupBy("label", "members").count()
     classes = docs.groupBy("label").agg(F.count("*").alias("members"))
-    private = stage(private.join(classes, ["label", "members"], "left_semi"))
+    private = stage_narrow(private.join(classes, ["label", "members"], "left_semi"))
     enough = f"100 * (size - coalesce(count, 0)) >= {method.min_percent} * size"
     return docs.join(private, "label", "left").where(enough).select("id")
 
@@ -192,7 +193,7 @@ def drop_near_duplicates(
     classes = near_duplicate_classes(docs, method, id_column, text_column)
     key = F.col(id_column).cast(docs.schema[id_column].dataType)
     verdicts = classes.groupBy(key.alias("id")).agg(F.expr("any(kept) kept"), F.expr("count(*) n"))
-    affected = stage(verdicts.where("NOT kept OR n > 1"))
+    affected = stage_narrow(verdicts.where("NOT kept OR n > 1"))
     repeated = with_ids(docs, affected.where("kept").select("id"), id_column)
     place = spare_name(docs, "place")
     once = top_per_key(repeated, [id_column], [F.desc(text_column)], 1, place).drop(place)
