@@ -26,7 +26,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancymill.llm.batches import slices, whole_text
+from vacancymill.llm.batches import binary_array, offsets_of, ranges, slices, utf8_bytes, whole_text
 from vacancymill.llm.feistel import FeistelPermutation
 from vacancymill.llm.pieces import read_tokenizer_file
 from vacancymill.operators import ordered
@@ -36,6 +36,10 @@ from vacancymill.sources import files
 # How byte-level BPE vocabularies in the GPT-2 family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The bytes with which a white space character can begin in UTF-8.
+_MAY_OPEN_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r \xc2\xe1\xe2\xe3"])
+
+_SLICE_BYTES = 8 * 2**20
 _LAYOUT_FILE = "layout.json"
 _MAX_WRITE_TASKS = 100_000
 _SEQUENCES_PER_READ = 512
@@ -48,7 +52,6 @@ class BytePairs:
     """A byte-level BPE vocabulary as a file of ranks. The first unused id ends a document."""
 
     rank_file: bytes
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> BytePairs:
@@ -61,7 +64,51 @@ class BytePairs:
     def encoding(self) -> tiktoken.Encoding:
         lines = map(bytes.split, self.rank_file.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        return tiktoken.Encoding("", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+
+
+class WordwiseEncoder:
+    """Gives the ids that encoding each whole text would, but merges each distinct word only once.
+
+    The split pattern always starts anew at a space that is followed by something other than white
+    space, so a text can be cut there, and such words can be joined in any order.
+    """
+
+    def __init__(self, vocabulary: BytePairs) -> None:
+        self._encoding = vocabulary.encoding()
+        self._token_bytes = np.zeros(vocabulary.end_id, np.int64)
+        for token in self._encoding.token_byte_values():
+            self._token_bytes[self._encoding.encode_single_token(token)] = len(token)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and the offsets at which each text's begin."""
+        data, bounds = utf8_bytes(texts)
+        opens_word = np.zeros(len(data) + 2, bool)
+        opens_word[: len(data[1:])] = (data[:-1] == ord(" ")) & ~_MAY_OPEN_SPACE.take(data[1:])
+        opens_word[bounds - 1] = False
+        is_cut = opens_word.copy()
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        stretches = binary_array(data, cuts).dictionary_encode()
+        distinct, used = stretches.dictionary, stretches.indices.to_numpy()
+
+        is_word = np.zeros(len(distinct), bool)
+        is_word[used] = opens_word[cuts[:-1]]
+        words, word_bounds = utf8_bytes(distinct.filter(is_word))
+        openings = distinct.filter(~is_word).to_pylist()
+        word_ids, *opening_ids = map(self._ids_of, [words.tobytes(), *openings])
+        per_word = np.diff(np.searchsorted(offsets_of(self._token_bytes[word_ids]), word_bounds))
+        lengths = np.concatenate([per_word, np.fromiter(map(len, opening_ids), np.int64)])
+
+        used = np.argsort(np.argsort(~is_word, kind="stable")).take(used)
+        places = ranges(offsets_of(lengths).take(used), lengths.take(used))
+        offsets = offsets_of(lengths.take(used))[np.searchsorted(cuts, bounds)]
+        return np.concatenate([word_ids, *opening_ids]).take(places), offsets
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        return self._encoding.encode_to_numpy(text.decode(), disallowed_special=())
 
 
 @dataclass(frozen=True)
@@ -181,20 +228,18 @@ def _tokenise(
 
     Only runs need a place in the stream, and a table that is stored by id has few of them.
     """
-    encoding, end = vocabulary.encoding(), np.array([vocabulary.end_id], np.uint32)
+    encoder, end_id = WordwiseEncoder(vocabulary), vocabulary.end_id
     compressor = zstandard.ZstdCompressor(_RUN_COMPRESSION)
     for batch in batches:
-        for part in slices(batch[1]):
-            ids, texts = batch[0][part].fill_null(2**63 - 1).to_numpy(), batch[1][part].to_pylist()
-            bounds = [0, *(np.flatnonzero(np.diff(ids) != 1) + 1), len(ids)]
-            encoded = [encoding.encode_to_numpy(text, disallowed_special=()) for text in texts]
-            runs = [
-                np.concatenate([p for tokens in encoded[a:b] for p in (tokens, end)]).astype(dtype)
-                for a, b in pairwise(bounds)
-            ]
+        for part in slices(batch[1], _SLICE_BYTES):
+            ids = batch[0][part].fill_null(2**63 - 1).to_numpy()
+            firsts = np.append(0, np.flatnonzero(np.diff(ids) != 1) + 1)
+            tokens, offsets = encoder.encode(batch[1][part])
+            stream = np.insert(tokens.astype(dtype), offsets[1:], end_id)
+            runs = np.split(stream, (offsets[firsts] + firsts)[1:])
             yield pa.record_batch(
                 {
-                    "first_id": ids[bounds[:-1]],
+                    "first_id": ids[firsts],
                     "n_tokens": [len(run) for run in runs],
                     "tokens": [compressor.compress(run.tobytes()) for run in runs],
                 }
