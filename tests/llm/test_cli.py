@@ -37,6 +37,7 @@ ROWS = [
         ("format-chats", "text = '<s>[INST]Hi[/INST][ANS]Hello</s>'", 2),
         ("mix --weights a=1", "source = 'a'", 2),
         ("encode --n-best 2", "round_trip AND size(alternatives) = 1", 2),
+        ("encode --follow-merges", "round_trip AND score = 0", 2),
         ("shards --sequence-length 8", "n_sequences > 50", 1),
     ],
 )

@@ -9,7 +9,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tests.llm.samples import ODD_TEXTS, by_key, documents, prose, strings, with_clashes
+from tests.llm.samples import (
+    ODD_TEXTS,
+    by_key,
+    documents,
+    prose,
+    strings,
+    supplied_rows,
+    with_clashes,
+)
 from vacancymill.llm import pieces
 from vacancymill.llm.queries import piece_segmentations
 
@@ -76,6 +84,23 @@ def test_a_unigram_model_gives_the_n_best_of_the_library(spark, model_file, voca
         assert segmentations(encoding) == library.nbest_encode(text, nbest_size=5)
 
 
+def test_following_merges_gives_the_ids_of_the_library(spark, model_file, supplied):
+    library = SentencePieceProcessor(model_proto=model_file)
+    texts = [*ODD_TEXTS, "a" * 5_001, " " * 99, *(row["text"] for row in supplied_rows(supplied))]
+    merging = pieces.load_vocabulary(spark, follow_merges=True)
+    found = by_key(pieces.segment_documents(documents(spark, texts), merging))
+    for number, text in enumerate(text or "" for text in texts):
+        row = found[number].asDict(recursive=True)
+        ways = segmentations(row)
+        assert row["round_trip"] and len(set(map(tuple, ways))) == len(ways)
+        assert {library.decode(ids) for ids in ways} == {text}
+        # The library turns a literal space mark into a space, which loses it.
+        if "▁" not in text:
+            assert row["ids"] == library.encode(text) and row["score"] == 0
+        assert all(other["score"] < row["score"] for other in row["alternatives"])
+    assert merging.encode(strings([None, ""]), 4).field("ids").to_pylist() == [[], []]
+
+
 def test_a_text_is_encoded_the_same_whatever_shares_its_batch(vocabulary):
     texts = [prose(1), "a" * 50, "zz zz zz zz", *ODD_TEXTS]
     alone = [vocabulary.encode(strings([text]), 4)[0].as_py() for text in texts]

@@ -66,7 +66,7 @@ def _mix(docs: DataFrame, args: Namespace) -> DataFrame:
 
 def _encode(docs: DataFrame, args: Namespace) -> DataFrame:
     """Give every document its best SentencePiece segmentations."""
-    vocabulary = pieces.load_vocabulary(docs.sparkSession, args.tokenizer)
+    vocabulary = pieces.load_vocabulary(docs.sparkSession, args.tokenizer, args.follow_merges)
     return pieces.segment_documents(docs, vocabulary, args.n_best)
 
 
@@ -108,6 +108,7 @@ def build_parser() -> ArgumentParser:
     command = add("encode", _encode)
     command.add_argument("--tokenizer", help="a SentencePiece model; default: in $TOKENIZER_DIR")
     command.add_argument("--n-best", type=int, default=4)
+    command.add_argument("--follow-merges", action="store_true", help="a BPE model's own ids first")
 
     command = add("shards", _shards)
     command.add_argument("--tokenizer", help="a file of BPE ranks; default: in $TOKENIZER_DIR")

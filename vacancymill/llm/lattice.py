@@ -78,7 +78,8 @@ class Lattices:
 
     ``ids`` holds each string's best path, between its ``offsets``. ``best`` is that path's score,
     and ``regret`` is how far the second best falls short, or ``NO_RIVAL``. A character that is
-    not a piece can be spelled out with ``byte_ids``.
+    not a piece can be spelled out with ``byte_ids``. ``free`` may name, for each byte, a piece that
+    costs nothing when it starts there.
     """
 
     def __init__(
@@ -88,16 +89,19 @@ class Lattices:
         trie: PieceTrie,
         scores: np.ndarray,
         byte_ids: np.ndarray,
+        free: np.ndarray | None = None,
     ) -> None:
         # A string of n bytes has n + 1 nodes, so nodes run one further ahead with every string.
         node_bounds = bounds + np.arange(len(bounds))
         self._first, self._last = node_bounds[:-1], node_bounds[1:] - 1
-        self._scores = scores
         self._lay_edges(data, bounds, trie, byte_ids)
+        self._gains = gains = scores.take(self._piece)
+        if free is not None:
+            free_at_node = np.insert(free, bounds[1:], -1)
+            gains[free_at_node.take(self._source) == self._piece] = 0
 
         self._forward = np.full(node_bounds[-1], _UNREACHED)
         self._forward[self._first] = 0
-        gains = scores.take(self._piece)
         for low, high in pairwise(self._depth_bounds.tolist()):
             reached = self._forward.take(self._source[low:high]) + gains[low:high]
             np.maximum.at(self._forward, self._target[low:high], reached)
@@ -170,7 +174,7 @@ class Lattices:
                 continue
             for edge in self._edges_into(node, node - first):
                 source, piece = self._source.item(edge), self._piece.item(edge)
-                score = suffix_score + self._scores.item(piece)
+                score = suffix_score + self._gains.item(edge)
                 promise = score + self._forward.item(source)
                 if promise > _UNREACHED // 2:
                     longer = (piece, suffix)

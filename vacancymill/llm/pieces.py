@@ -9,14 +9,14 @@ are searched further.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
-from itertools import islice, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -38,6 +38,11 @@ _UNITS_PER_NAT = 2**20
 _FALLBACK_PENALTY = 10
 _SLICE_BYTES = 2**20
 _ROWS_DECODED_AT_ONCE = 256
+# The protobuf of normalizer_spec {add_dummy_prefix: false, remove_extra_whitespaces: false}.
+# Put after a model, it overrides those two fields.
+_SPACES_AS_GIVEN = b"\x1a\x04\x18\x00\x20\x00"
+# A capital, a ligature, and an accent in composed and in decomposed form.
+_CHANGED_BY_NORMALISERS = "A\ufb01\u00e9e\u0301"
 
 _EDIT = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(_EDIT))]))
@@ -61,7 +66,10 @@ def read_tokenizer_file(spark: SparkSession, path: str | None, default_name: str
 
 @dataclass(frozen=True)
 class PieceVocabulary:
-    """A model's pieces. ``joins`` says which two bytes can stand side by side within a piece."""
+    """A model's pieces. ``joins`` says which two bytes can stand side by side within a piece.
+
+    With a ``merger``, the pieces that its merges form cost nothing at the places where they form.
+    """
 
     spellings: pa.Array
     scores: np.ndarray
@@ -69,12 +77,15 @@ class PieceVocabulary:
     trie: PieceTrie
     joins: np.ndarray
     adds_space: bool
+    merger: SentencePieceProcessor | None = None
 
     def encode(self, texts: pa.Array, n_best: int) -> pa.Array:
         if n_best < 1:
             raise ValueError("n_best must be at least 1")
         stretches, text_bounds = self._stretches(texts)
-        solved = Lattices(*utf8_bytes(stretches.dictionary), self.trie, self.scores, self.byte_ids)
+        distinct = stretches.dictionary
+        free = None if self.merger is None else self._merged_pieces(distinct)
+        solved = Lattices(*utf8_bytes(distinct), self.trie, self.scores, self.byte_ids, free)
         used = stretches.indices.to_numpy().astype(np.intp)
         lengths = np.diff(solved.offsets).take(used)
         ids = solved.ids.take(ranges(solved.offsets.take(used), lengths))
@@ -120,6 +131,16 @@ class PieceVocabulary:
         cuts = np.flatnonzero(is_cut)
         return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
+    def _merged_pieces(self, stretches: pa.Array) -> np.ndarray:
+        """For each byte of the stretches, the piece that the merges form from there on, or -1."""
+        # The model would read its own space mark as a space. U+FFFF is as long and joins nothing.
+        texts = pc.replace_substring(stretches.cast(pa.large_string()), "▁", "\uffff").to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(self.merger.encode, texts)), np.int32)
+        starts = offsets_of(pc.binary_length(self.spellings).to_numpy().take(ids))
+        placed = np.full(starts[-1], -1, np.int32)
+        placed[starts[:-1]] = ids
+        return placed
+
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         unknown = len(self.spellings) - 1
@@ -143,15 +164,30 @@ def _cheapest(regrets: np.ndarray, wanted: int) -> np.ndarray:
     return np.sort(places[np.argsort(regrets[places], kind="stable")[:wanted]])
 
 
-def load_vocabulary(spark: SparkSession, path: str | None = None) -> PieceVocabulary:
+def load_vocabulary(
+    spark: SparkSession, path: str | None = None, follow_merges: bool = False
+) -> PieceVocabulary:
     """Read a SentencePiece model, which must have byte fallback.
 
     A unigram model's scores are log-probabilities and are used as they are. A BPE model only ranks
     its pieces, so they get the probabilities that Zipf's law gives for their ranks. Its best path
     is then a valid encoding that any decoder of the model reads, but not always the one that
     applying the merges in order would give.
+
+    A language model that is served with the merges needs exactly their ids: ``follow_merges``
+    makes those the best path, with score 0, and an alternative pays for the pieces that differ.
     """
-    return _parse_model(read_tokenizer_file(spark, path, "piece_bpe_32k.model"))
+    serialized = read_tokenizer_file(spark, path, "piece_bpe_32k.model")
+    vocabulary = _parse_model(serialized)
+    return replace(vocabulary, merger=_bare_merger(serialized)) if follow_merges else vocabulary
+
+
+def _bare_merger(serialized: bytes) -> SentencePieceProcessor:
+    """The model without its handling of spaces, so that it can encode any part of a text."""
+    model = SentencePieceProcessor(model_proto=serialized + _SPACES_AS_GIVEN)
+    if model.decode(model.encode(_CHANGED_BY_NORMALISERS)) != _CHANGED_BY_NORMALISERS:
+        raise ValueError("the model normalises text, so its merges cannot be followed exactly")
+    return model
 
 
 @cache
