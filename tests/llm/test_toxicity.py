@@ -8,6 +8,7 @@ import zlib
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import evaluate, tuples
 from tests.llm.samples import ODD_TEXTS, by_key, prose, strings, supplied_rows, with_clashes
@@ -72,3 +73,11 @@ def test_held_out_labels_change_no_score(spark, supplied, tmp_path):
     pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
     pq.write_table(pa.Table.from_pylist(supplied_rows(supplied)), tmp_path / "documents.parquet")
     assert by_key(toxicity_scores(spark, str(tmp_path))) == by_key(toxicity_scores(spark, supplied))
+
+
+def test_a_large_group_of_copies_does_not_crowd_the_sample(spark):
+    by_draw = tuples(spark, DDL, LABELLED).orderBy(F.shiftrightunsigned(F.xxhash64("text"), 1))
+    copies = [tuple(by_draw.where("toxic = 0").first())] * 100
+    model = fit_toxicity_model(tuples(spark, DDL, LABELLED + copies), max_fit_rows=40)
+    harmless, toxic = model.probabilities(strings([prose(700), f"{prose(700)} you blockhead"]))
+    assert harmless.as_py() < 0.1 and toxic.as_py() > 0.9

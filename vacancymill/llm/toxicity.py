@@ -187,7 +187,11 @@ def _telling_grams(
 def _sample(
     labelled: DataFrame, model: ToxicityModel, sizes: tuple[int, int], most: int
 ) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """The features and labels of at most ``most`` rows, and weights that undo the sampling."""
+    """The features and labels of at most ``most`` rows, and weights that undo the sampling.
+
+    The copies of a text become one row, which is the likelier to be drawn the more they are. So a
+    large group of copies keeps its true weight and crowds no other text out.
+    """
 
     def featurise(texts: pa.Array) -> pa.Array:
         found = model.features(texts)
@@ -201,15 +205,19 @@ def _sample(
     rate = F.when(F.col("toxic"), rates[1]).otherwise(rates[0])
     drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53 / rate)
     features = map_texts("text", featurise, "columns array<int>, values array<float>", _SLICE_BYTES)
-    sample = drawn.where("draw < 1").select("draw", "toxic", features.alias("features"))
-    sample = sample.orderBy("draw", "toxic").limit(most).select("toxic", "features.*").toArrow()
+    keys = ["draw", "toxic"]
+    chosen = drawn.groupBy(keys).agg(F.count("*").alias("copies")).where("draw < copies")
+    chosen = chosen.orderBy(F.col("draw") / F.col("copies"), *keys).limit(most)
+    sample = drawn.join(F.broadcast(chosen), keys).select(*keys, "copies", features.alias("found"))
+    sample = sample.dropDuplicates(keys).select(*keys, "copies", "found.*").toArrow()
+    sample = sample.sort_by([(key, "ascending") for key in keys])
 
     rows = owners(pc.list_value_length(sample["columns"]).to_numpy())
     columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
     labels = sample["toxic"].to_numpy().astype(int)
     shape = (len(sample), len(model.buckets))
     matrix = SparseRows(rows, columns.astype(np.intp), values, shape)
-    return matrix, labels, 1 / np.take(rates, labels)
+    return matrix, labels, np.maximum(1 / np.take(rates, labels), sample["copies"].to_numpy())
 
 
 def toxicity_score(text: ColumnOrName, model: ToxicityModel) -> Column:
