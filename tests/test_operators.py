@@ -182,6 +182,23 @@ def test_nearest_sets_stay_good_when_blocks_are_small(spark):
     assert sum(row.similarity for row in found) >= 0.95 * best
 
 
+def test_nearest_sets_reach_their_quality_on_thousands_of_sets_with_default_settings(spark):
+    random = Random(3)
+    themes = [random.sample(range(1_000), 40) for _ in range(100)]
+    holds = np.zeros((6_000, 1_000), np.float32)
+    for row in holds:
+        row[random.sample(random.choice(themes), 12) + random.sample(range(1_000), 4)] = 1
+    shared, sizes = holds @ holds.T, holds.sum(axis=1)
+    jaccard = shared / (np.add.outer(sizes, sizes) - shared)
+    np.fill_diagonal(jaccard, 0)
+
+    members = [(str(owner), str(item)) for owner, item in np.argwhere(holds).tolist()]
+    found = nearest_sets(spark.createDataFrame(members, "owner string, item string"), 5).collect()
+    similarities = [jaccard[int(row.owner), int(row.neighbor)] for row in found]
+    assert np.allclose(similarities, [row.similarity for row in found])
+    assert np.sum(similarities) >= 0.9 * np.partition(jaccard, -5)[:, -5:].sum()
+
+
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
 def test_phrases_are_found_with_and_without_a_broadcast(spark, broadcast_bytes):
     random = Random(9)
