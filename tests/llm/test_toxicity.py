@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import evaluate, tuples
 from tests.llm.samples import ODD_TEXTS, by_key, prose, strings, supplied_rows, with_clashes
-from vacancymill.llm.queries import toxicity_scores
+from vacancymill.llm.queries import TOXIC_FROM, toxicity_scores
 from vacancymill.llm.toxicity import CharacterGrams, fit_toxicity_model, toxicity_score
 
 DDL = "text string, toxic int"
@@ -81,3 +81,25 @@ def test_a_large_group_of_copies_does_not_crowd_the_sample(spark):
     model = fit_toxicity_model(tuples(spark, DDL, LABELLED + copies), max_fit_rows=40)
     harmless, toxic = model.probabilities(strings([prose(700), f"{prose(700)} you blockhead"]))
     assert harmless.as_py() < 0.1 and toxic.as_py() > 0.9
+
+
+def test_every_telling_gram_is_kept(spark):
+    rant = " ".join(f"{zlib.crc32(bytes(number)):x}" for number in range(400))
+    rows = [*LABELLED[:30], *((f"{rant}{'!' * number}", 1) for number in range(30))]
+    model = fit_toxicity_model(tuples(spark, DDL, rows))
+    harmless = model.grams.present(strings([text for text, _ in LABELLED[:30]]))
+    telling = set(model.grams.present(strings([rant]))) - set(harmless)
+    assert len(telling) > 5_000 and telling <= set(model.buckets)
+
+
+def test_a_much_copied_long_text_hides_no_toxic_document(spark, supplied_large):
+    texts = {row["doc_id"]: row["text"] for row in supplied_rows(supplied_large)}
+    training, held_out = [], []
+    for row in supplied_rows(supplied_large, "labels"):
+        is_held_out = zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2
+        (held_out if is_held_out else training).append((texts[row["doc_id"]], row["toxic"]))
+    long = next(text for text, toxic in training if not toxic and len(set(text.split())) > 500)
+    model = fit_toxicity_model(tuples(spark, DDL, training + [(long, 0)] * (len(training) // 2)))
+    for label, least in ((1, 0.9), (0, 0.99)):
+        found = model.probabilities(strings([text for text, toxic in held_out if toxic == label]))
+        assert ((found.to_numpy() >= TOXIC_FROM) == label).mean() >= least

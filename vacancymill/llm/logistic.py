@@ -28,12 +28,32 @@ class SparseRows:
         return np.bincount(self.columns, self.values * per_row[self.rows], self.shape[1])
 
 
+@dataclass(frozen=True)
+class WideRows:
+    """A sparse matrix as each row's distinct columns and their values.
+
+    Products go row by row, so rows of many entries need no memory beyond their own.
+    """
+
+    rows: list[tuple[np.ndarray, np.ndarray]]
+    shape: tuple[int, int]
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.array([(values * weights.take(columns)).sum() for columns, values in self.rows])
+
+    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
+        total = np.zeros(self.shape[1])
+        for (columns, values), factor in zip(self.rows, per_row, strict=True):
+            np.add.at(total, columns, values * factor)
+        return total
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
 def fit_logistic(
-    features: SparseRows, targets: np.ndarray, row_weights: np.ndarray, penalty: float
+    features: SparseRows | WideRows, targets: np.ndarray, row_weights: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise the weighted log loss plus an L2 ``penalty``.
 

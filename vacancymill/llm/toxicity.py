@@ -33,7 +33,8 @@ from vacancymill.llm.batches import (
     struct_array,
     whole_text,
 )
-from vacancymill.llm.logistic import SparseRows, fit_logistic, sigmoid
+from vacancymill.llm.bookkeeping import in_few_files
+from vacancymill.llm.logistic import SparseRows, WideRows, fit_logistic, sigmoid
 from vacancymill.operators.staging import stage_measured
 
 _HASH_BITS = 22
@@ -123,19 +124,18 @@ def fit_toxicity_model(
     label_column: str = "toxic",
     text_column: str = "text",
     grams: CharacterGrams = CharacterGrams(),
-    max_features: int = 4096,
     min_evidence: float = 11.0,
     max_fit_rows: int = 20_000,
     penalty: float = 10.0,
 ) -> ToxicityModel:
     """Train on texts with a label that is 0 for harmless and anything else for toxic.
 
-    The ratios are counted over every labelled text. The model keeps the ``max_features`` n-grams
-    that tell most about the label, if their G statistic reaches ``min_evidence``. The regression
+    The ratios are counted over every distinct labelled text. The model keeps each n-gram whose
+    G statistic reaches ``min_evidence``, so only the hash space bounds its size. The regression
     is fitted on a hash sample of at most ``max_fit_rows`` rows, half of them for each label.
 
-    Rows with a null label are ignored, a null text is empty, and a repeated row counts each time.
-    Without labelled rows every text scores 0.5.
+    Rows with a null label are ignored, and a null text is empty. A repeated row counts once in
+    the ratios and each time in the regression. Without labelled rows every text scores 0.5.
     """
     labelled, measured = stage_measured(
         labelled.where(F.col(label_column).isNotNull()).select(
@@ -145,16 +145,36 @@ def fit_toxicity_model(
         toxic=F.count_if("toxic"),
     )
     sizes = (measured["row_count"] - measured["toxic"], measured["toxic"])
-    buckets, ratios = _telling_grams(labelled, grams, sizes, max_features, min_evidence)
+    distinct, distinct_sizes = _without_copies(labelled, sizes)
+    buckets, ratios = _telling_grams(distinct, distinct_sizes, grams, min_evidence)
     untrained = ToxicityModel(grams, buckets, ratios, np.zeros(len(buckets)), 0.0)
-    weights, bias = fit_logistic(*_sample(labelled, untrained, sizes, max_fit_rows), penalty)
+    sample = _sample(labelled, distinct, untrained, sizes, max_fit_rows)
+    weights, bias = fit_logistic(*sample, penalty)
     return replace(untrained, weights=weights, bias=bias)
 
 
+def _without_copies(
+    labelled: DataFrame, sizes: tuple[int, int]
+) -> tuple[DataFrame, tuple[int, int]]:
+    """Each text once per label, and how many each label has. Copies are no further evidence."""
+    keys = ["digest", "toxic"]
+    keyed = labelled.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    counted = keyed.groupBy(keys).agg((F.count("*") - 1).alias("spare"))
+    repeated, spare = stage_measured(
+        in_few_files(counted.where("spare > 0")),
+        harmless=F.expr("nvl(sum(if(toxic, 0, spare)), 0)"),
+        toxic=F.expr("nvl(sum(if(toxic, spare, 0)), 0)"),
+    )
+    single = keyed.join(repeated, keys, "left_anti")
+    merged = keyed.join(repeated, keys, "left_semi").distinct()
+    left = (sizes[0] - spare["harmless"], sizes[1] - spare["toxic"])
+    return single.union(merged).drop("digest"), left
+
+
 def _telling_grams(
-    labelled: DataFrame, grams: CharacterGrams, sizes: tuple[int, int], most: int, least: float
+    labelled: DataFrame, sizes: tuple[int, int], grams: CharacterGrams, least: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets with the highest G statistic, and their smoothed log-count ratios."""
+    """All buckets whose G statistic reaches ``least``, and their smoothed log-count ratios."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 2**_HASH_BITS), np.int32)
@@ -179,14 +199,18 @@ def _telling_grams(
     split = log_likelihood(harmless, toxic) + log_likelihood(sizes[0] - harmless, sizes[1] - toxic)
     evidence = 2 * (split - log_likelihood(*map(F.lit, sizes)))
     ratio = F.log((toxic + 1) / (sizes[1] + 2)) - F.log((harmless + 1) / (sizes[0] + 2))
-    best = counted.where(evidence >= least).orderBy(evidence.desc(), "bucket").limit(most)
-    best = best.select("bucket", ratio.alias("ratio")).toArrow()
-    return best["bucket"].to_numpy(), best["ratio"].to_numpy()
+    telling = counted.where(evidence >= least).select("bucket", ratio.alias("ratio"))
+    telling = telling.toArrow().sort_by("bucket")
+    return telling["bucket"].to_numpy(), telling["ratio"].to_numpy()
 
 
 def _sample(
-    labelled: DataFrame, model: ToxicityModel, sizes: tuple[int, int], most: int
-) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    labelled: DataFrame,
+    distinct: DataFrame,
+    model: ToxicityModel,
+    sizes: tuple[int, int],
+    most: int,
+) -> tuple[WideRows, np.ndarray, np.ndarray]:
     """The features and labels of at most ``most`` rows, and weights that undo the sampling.
 
     The copies of a text become one row, which is the likelier to be drawn the more they are. So a
@@ -203,21 +227,22 @@ def _sample(
 
     rates = [min(1.0, most / 2 / max(size, 1)) for size in sizes]
     rate = F.when(F.col("toxic"), rates[1]).otherwise(rates[0])
-    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53 / rate)
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53 / rate
+    drawn, texts = labelled.withColumn("draw", draw), distinct.withColumn("draw", draw)
     features = map_texts("text", featurise, "columns array<int>, values array<float>", _SLICE_BYTES)
     keys = ["draw", "toxic"]
     chosen = drawn.groupBy(keys).agg(F.count("*").alias("copies")).where("draw < copies")
     chosen = chosen.orderBy(F.col("draw") / F.col("copies"), *keys).limit(most)
-    sample = drawn.join(F.broadcast(chosen), keys).select(*keys, "copies", features.alias("found"))
-    sample = sample.dropDuplicates(keys).select(*keys, "copies", "found.*").toArrow()
-    sample = sample.sort_by([(key, "ascending") for key in keys])
-
-    rows = owners(pc.list_value_length(sample["columns"]).to_numpy())
-    columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
-    labels = sample["toxic"].to_numpy().astype(int)
-    shape = (len(sample), len(model.buckets))
-    matrix = SparseRows(rows, columns.astype(np.intp), values, shape)
-    return matrix, labels, np.maximum(1 / np.take(rates, labels), sample["copies"].to_numpy())
+    sample = texts.join(F.broadcast(chosen), keys).select(*keys, "copies", features.alias("found"))
+    sample = sample.select(*keys, "copies", "found.*").toArrow()
+    order = pc.sort_indices(sample, [(key, "ascending") for key in keys]).to_numpy()
+
+    # The rows are views of the collected buffers, so the features are in memory only once.
+    columns, values = ([row.values.to_numpy() for row in sample[n]] for n in ("columns", "values"))
+    rows = [(columns[place], values[place]) for place in order]
+    labels, copies = (sample[name].to_numpy().astype(int)[order] for name in ("toxic", "copies"))
+    matrix = WideRows(rows, (len(rows), len(model.buckets)))
+    return matrix, labels, np.maximum(1 / np.take(rates, labels), copies)
 
 
 def toxicity_score(text: ColumnOrName, model: ToxicityModel) -> Column:
