@@ -84,16 +84,34 @@ def test_verification_is_exact(left, right, limit):
     assert is_within_edits(*spelled, limit) == (brute_force.edit_distance(left, right) <= limit)
 
 
-def test_classes_hold_nearly_all_close_copies_and_no_distant_one(spark):
+@pytest.mark.parametrize(
+    ("limits", "added"), [({"max_edits": 8, "max_share": 0.01}, 17), ({}, 400)]
+)
+def test_classes_hold_nearly_all_close_copies_and_no_distant_one(spark, limits, added):
     originals = [prose(seed, 150 + seed) for seed in range(200)]
     close = [with_typos(text, 1 + n % 8, n) for n, text in enumerate(originals)]
-    distant = [f"{text}{'?' * 17}" for text in originals]
-    found = by_key(edit_distance_classes(documents(spark, originals + close + distant)))
+    distant = [f"{text}{'?' * added}" for text in originals]
+    found = by_key(edit_distance_classes(documents(spark, originals + close + distant), **limits))
     assert all(found[n].class_id == n for n in [*range(200), *range(400, 600)])
     assert all(found[200 + n].class_id in (n, 200 + n) for n in range(200))
     assert sum(found[200 + n].class_id == n for n in range(200)) >= 180
 
 
+def test_the_allowed_edits_grow_with_the_length(spark):
+    originals = [prose(seed, words) for seed, words in enumerate([12, 100, 300, 2_000, 10_000])]
+    # The typos are made up for the test.
+    copies = [with_typos(text, len(text) // 30, n) for n, text in enumerate(originals)]
+    found = by_key(edit_distance_classes(documents(spark, originals + copies)))
+    assert [found[n].class_id for n in range(10)] == [0, 1, 2, 3, 4] * 2
+
+
+def test_a_tenth_of_the_longer_text_is_the_limit(spark):
+    first, second = (prose(seed, 400)[:900] for seed in (1, 2))
+    texts = [first, first + "?" * 100, second, second + "?" * 101]
+    found = by_key(edit_distance_classes(documents(spark, texts)))
+    assert [found[n].class_id for n in range(4)] == [0, 0, 2, 3]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "x"), (4, "x"), (4, "x"), (5, "y"), (None, "x")]
     docs = with_clashes(tuples(spark, "doc_id bigint, text string", rows))

@@ -40,7 +40,7 @@ def _dedup(docs: DataFrame, args: Namespace) -> DataFrame:
 
 
 def _edit_classes(docs: DataFrame, args: Namespace) -> DataFrame:
-    """Group documents that are only a few characters apart."""
+    """Group documents that differ in at most a tenth of their characters."""
     return edit_embedding.edit_distance_classes(docs, args.max_edits)
 
 
@@ -95,7 +95,7 @@ def build_parser() -> ArgumentParser:
     add("extract", _extract)
     add("filter", _filter).add_argument("--min-probability", type=float, default=0.5)
     add("dedup", _dedup)
-    add("edit-classes", _edit_classes).add_argument("--max-edits", type=int, default=8)
+    add("edit-classes", _edit_classes).add_argument("--max-edits", type=int)
     add("redact", _redact)
     add("toxicity", _toxicity).add_argument("--labelled", required=True, help="Parquet files")
     add("format-chats", _format_chats)

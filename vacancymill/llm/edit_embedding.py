@@ -7,13 +7,16 @@ an edit, and fall back into step after a while, so k edits change O(k²) of the
 
 A fingerprint samples bits from the steps of several walks. Bands of those bits find candidates, as
 in Zhang and Zhang, "EmbedJoin" (2017), and the true edit distance confirms them.
+
+Once the edits exceed the root of the length, whole walks seldom fall back into step. So further
+bands come from many short walks, which start at landmarks that a text shares with its copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
 from operator import add
 
 import numpy as np
@@ -43,6 +46,8 @@ _STEPS_PER_LEG = 256
 _FEWEST_VECTOR_WALKS = 64
 _LONGEST_WALK = 2**34
 _PROFILE_BINS = 256
+_LANDMARK_SLICE_BYTES = 2**19
+_GRAM_LENGTH, _GRAM_BITS = 6, 20
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,9 @@ class EditEmbedding:
     bands_per_walk: int = 8
     band_bits: int = 36
     seed: int = 0
+    short_bands: int = 64
+    walks_per_short_band: int = 3
+    short_steps: int = 24
 
     def __post_init__(self) -> None:
         if self.bits_per_walk % 32 or not 0 < self.band_bits <= min(64, self.bits_per_walk):
@@ -113,14 +121,25 @@ class EditEmbedding:
         packed = np.packbits(self.bits(texts), axis=2)
         return pa.array([row.tobytes().hex() for row in packed], pa.string())
 
+    def _short_bands(self, texts: pa.Array) -> np.ndarray:
+        """By text and band, a hash of a few landmarks and of what the walks from them write."""
+        symbols, offsets = _symbols(texts)
+        places, hashed = _landmarks(symbols, offsets, self.short_bands * self.walks_per_short_band)
+        coins = self.coins(0, self.short_steps)[:, :1]
+        for seen in _walk_together(symbols, places, coins):
+            hashed = hashed * np.uint64(257) + seen
+        return scramble(hashed).reshape(len(texts), -1, self.short_bands).sum(axis=1)
+
     def sketches(self, texts: pa.Array) -> pa.Array:
-        """Each text's length, its digest, and one bucket per band of bits from a single walk."""
+        """Each text's length, its digest, and a bucket per band of a whole walk or short ones."""
         bits, random = self.bits(texts), np.random.RandomState(self.seed + 1)
         powers = np.uint64(1) << np.arange(self.band_bits, dtype=np.uint64)
         bands = [
             bits[:, walk, random.permutation(self.bits_per_walk)[: self.band_bits]] @ powers
             for walk, _ in np.ndindex(self.walks, self.bands_per_walk)
         ]
+        short = [self._short_bands(texts[part]) for part in slices(texts, _LANDMARK_SLICE_BYTES)]
+        bands.extend(np.concatenate(short).T)
         buckets = scramble(np.column_stack(bands) + scramble(np.arange(1, len(bands) + 1)))
         return struct_array(
             size=pc.utf8_length(texts).cast(pa.int64()),
@@ -141,6 +160,31 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), offsets_of(np.concatenate(lengths))
 
 
+def _landmarks(
+    symbols: np.ndarray, offsets: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """``count`` places in each text, chosen by content alone, and a hash of what stands there.
+
+    Each run of eight symbols is hashed into one of ``count`` bins, and the least hash of a bin
+    marks its place. An empty bin borrows from the next, and a text without a run uses its start.
+    """
+    padded = np.append(symbols, np.zeros(7, np.uint8))
+    hashed = scramble(np.ndarray(len(symbols), "<u8", padded, strides=(1,)))
+    rows = owners(np.diff(offsets))
+    hashed[np.arange(len(symbols)) + 8 >= offsets[1:][rows]] = 0
+    starts = np.flatnonzero(hashed)
+    bins = ((hashed[starts] & 0xFFFFFFFF) * count >> 32).astype(np.int64)
+    ranks = (hashed[starts] >> 34).astype(np.int64) << 32 | starts
+    empty = np.iinfo(np.int64).max
+    least = np.full((len(offsets) - 1, count), empty)
+    np.minimum.at(least.ravel(), rows[starts] * count + bins, ranks)
+    filled = np.where(np.tile(least, 2) < empty, np.arange(2 * count), 2 * count)
+    lenders = np.minimum.accumulate(filled[:, ::-1], axis=1)[:, ::-1][:, :count] % count
+    least = np.take_along_axis(least, lenders, axis=1)
+    places = np.where(least < empty, least & 0xFFFFFFFF, offsets[:-1, None])
+    return places, hashed[places]
+
+
 def _walk_together(symbols: np.ndarray, places: np.ndarray, coins: np.ndarray) -> np.ndarray:
     written = np.empty((len(coins), *places.shape), np.uint8)
     for seen, masks in zip(written, coins[:, :, None], strict=True):
@@ -188,36 +232,64 @@ def likeness(
 def is_within_edits(left: np.ndarray, right: np.ndarray, max_edits: int) -> bool:
     """Whether the edit distance is at most ``max_edits``, by Ukkonen's diagonal method.
 
-    ``reach[d]`` is how far into ``left`` the edits so far can get with ``right`` ahead by ``d``.
+    ``reach`` is how far into ``left`` the edits so far can get on each diagonal, that is, for each
+    distance by which ``right`` is ahead. All diagonals take an edit at once.
     """
-    goal = len(right) - len(left)
-    reach = {0: _common_length(left, right)}
+    goal, middle = len(right) - len(left), max_edits + 1
+    if abs(goal) > max_edits:
+        return False
+    ended_left, ended_right = np.append(left, -1), np.append(right, -2)
+    reach = np.full(2 * middle + 1, -2)
+    reach[middle] = _common_length(left, right)
     for edits in range(1, max_edits + 1):
-        if reach.get(goal) == len(left):
+        if reach[middle + goal] == len(left):
             return True
-        spare, before = max_edits - edits, reach
-        reach = {}
-        lowest = max(-edits, goal - spare, -len(left))
-        for d in range(lowest, min(edits, goal + spare, len(right)) + 1):
-            place = max(before.get(d - 1, -1), before.get(d, -2) + 1, before.get(d + 1, -2) + 1)
-            place = min(place, len(left), len(right) - d)
-            if place >= max(0, -d):
-                reach[d] = place + _common_length(left[place:], right[place + d :])
-    return reach.get(goal) == len(left)
+        spare = max_edits - edits
+        low = middle + max(-edits, goal - spare, -len(left))
+        high = middle + min(edits, goal + spare, len(right)) + 1
+        ahead = np.arange(low - middle, high - middle)
+        places = np.maximum(reach[low:high], reach[low + 1 : high + 1]) + 1
+        places = np.maximum(places, reach[low - 1 : high - 1])
+        places = np.minimum(places, np.minimum(len(left), len(right) - ahead))
+        reach[low:high] = _slide(ended_left, ended_right, places, ahead)
+    return bool(reach[middle + goal] == len(left))
+
+
+def _slide(
+    left: np.ndarray, right: np.ndarray, places: np.ndarray, ahead: np.ndarray
+) -> np.ndarray:
+    """Move each place on while the texts agree. They must end in marks that match nothing."""
+    moving = np.flatnonzero(left[places] == right[places + ahead])
+    while len(moving) > 2:
+        places[moving] += 1
+        moved = places[moving]
+        still = moving[left[moved] == right[moved + ahead[moving]]]
+        if len(still) == len(moving):
+            break
+        moving = still
+    for each in moving.tolist():
+        places[each] += _common_length(left[places[each] :], right[places[each] + ahead[each] :])
+    return places
 
 
 def _common_length(left: np.ndarray, right: np.ndarray) -> int:
-    length = min(len(left), len(right))
-    if not length or left[0] != right[0]:
-        return 0
-    differs = left[:length] != right[:length]
-    return int(differs.argmax()) or length
+    length, start = min(len(left), len(right)), 0
+    while start < length:
+        stop = min(length, 4 * start + 256)
+        differs = left[start:stop] != right[start:stop]
+        if differs[first := int(differs.argmax())]:
+            return start + first
+        start = stop
+    return length
 
 
 def _edit_matcher(
-    texts: pa.Array, max_edits: int, max_share: float
+    texts: pa.Array, max_edits: int | None, max_share: float
 ) -> Callable[[int, np.ndarray], np.ndarray]:
-    """Lengths and counts of character pairs rule most pairs out: an edit changes four counts."""
+    """Lengths and counts rule most pairs out, and never one that is within reach.
+
+    An edit changes four counts of character pairs, and spoils as many grams as a gram is long.
+    """
     points, offsets = code_points(texts)
     lengths = np.diff(offsets)
     rows = owners(lengths)
@@ -226,14 +298,28 @@ def _edit_matcher(
     profiles = profiles.reshape(len(texts), -1).astype(np.int32)
     spelled = np.split(points, offsets[1:-1])
 
+    @cache
+    def grams(row: int) -> np.ndarray:
+        count = max(0, lengths[row] - _GRAM_LENGTH + 1)
+        hashed = np.zeros(count, np.uint32)
+        for shift in range(_GRAM_LENGTH):
+            hashed = (hashed + spelled[row][shift : shift + count]) * np.uint32(0x9E3779B1)
+        return hashed >> 32 - _GRAM_BITS
+
+    in_probe = np.zeros(2**_GRAM_BITS, bool)
+
     def are_alike(probe: int, others: np.ndarray) -> np.ndarray:
         longer = np.maximum(lengths[others], lengths[probe])
-        allowed = np.minimum(max_edits, (max_share * longer).astype(int))
+        allowed = (max_share * longer).astype(int).clip(0, max_edits)
         alike = np.abs(lengths[others] - lengths[probe]) <= allowed
         apart = np.abs(profiles[others[alike]] - profiles[probe]).sum(axis=1)
         alike[alike] = apart <= 4 * allowed[alike]
+        in_probe[grams(probe)] = True
         for place in np.flatnonzero(alike):
-            alike[place] = is_within_edits(spelled[probe], spelled[others[place]], allowed[place])
+            other, edits = int(others[place]), int(allowed[place])
+            may_be = np.count_nonzero(~in_probe.take(grams(other))) <= _GRAM_LENGTH * edits
+            alike[place] = may_be and is_within_edits(spelled[probe], spelled[other], edits)
+        in_probe[grams(probe)] = False
         return alike
 
     return are_alike
@@ -241,17 +327,17 @@ def _edit_matcher(
 
 def edit_distance_classes(
     docs: DataFrame,
-    max_edits: int = 8,
-    max_share: float = 0.01,
+    max_edits: int | None = None,
+    max_share: float = 0.1,
     embedding: EditEmbedding = EditEmbedding(),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """One row per input row: its integer id, ``n_chars``, and ``class_id``, its class's least id.
 
-    Texts are linked if they share a band and at most ``max_edits`` insertions, deletions and
-    substitutions, and at most ``max_share`` of the longer one, turn one into the other. No link is
-    false. The bands find fewer of the true ones as the edits approach the root of the length.
+    Texts are linked if they share a band and their edit distance is at most ``max_share`` of the
+    longer one. There is no ceiling unless ``max_edits`` sets one. No link is false. The bands find
+    nearly all true ones, but fewer where single typos are strewn over more than 5% of a text.
 
     Null and empty texts are linked with nothing. Rows with the same id are in one class, and a row
     without an id is in none. Other columns are ignored, and an empty table gives no rows.

@@ -68,7 +68,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def edit_distance_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's class of copies that are only a few characters apart."""
+    """Every document's class of copies that differ in at most a tenth of their characters."""
     return edit_embedding.edit_distance_classes(read_corpus_table(spark, sf_dir, "documents"))
 
 
