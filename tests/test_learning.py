@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 from statistics import mean, median
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from tests.builders import at, by_id, frame, posting
 from tests.comparison import assert_same_rows, fetch
 from vacancymill.learning import aliases, clusters, forecast, queries, roles, salary, suggestions
-from vacancymill.learning.common import is_held_out
+from vacancymill.learning.common import UNTIL_CONVERGED, is_held_out
+from vacancymill.operators.kmeans import fit_centres, with_nearest_centre
 from vacancymill.rules import DEFAULT_ALIASES, DEFAULT_ROLES
 from vacancymill.schemas import BRONZE, SILVER
 from vacancymill.sources.warehouse import read_table
@@ -155,6 +159,55 @@ def test_fewer_skill_sets_than_clusters(spark):
     assert assigned == {"a": 0, "b": 0}
 
 
+def postings_with_rare_skills(spark, count: int):
+    """Postings with a few of 30 common skills, and two that no other posting has."""
+    draw, common = random.Random(1), [f"common {number}" for number in range(30)]
+    rows = [
+        posting(job_id, skills=[*draw.sample(common, draw.randint(1, 5)), job_id, f"{job_id}+"])
+        for job_id in map(str, range(count))
+    ]
+    return frame(spark, SILVER, rows)
+
+
+@pytest.fixture
+def small_results(spark):
+    """Have any job fail that collects more than 2 MB."""
+    settings, name = spark.sparkContext._conf, "spark.driver.maxResultSize"
+    usual = settings.get(name, "1g")
+    settings.set(name, "2m")
+    yield
+    settings.set(name, usual)
+
+
+def test_clustering_many_skills_collects_little(spark, small_results, monkeypatch):
+    postings = postings_with_rare_skills(spark, 2500)
+    collected, to_arrow = [], type(postings).toArrow
+
+    def recording(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(postings), "toArrow", recording)
+    assigned = by_id(clusters.cluster_postings(postings), "cluster_id")
+    assert len(assigned) == 2500 and set(assigned.values()) == set(range(16))
+    assert len(collected) > 10 and sum(map(len, collected)) < 5 * 5000
+
+
+def test_kmeans_finds_the_clusters_of_sparks_own_solver(spark):
+    hashing = HashingTF(inputCol="skills", outputCol="features", numFeatures=2**12, binary=True)
+    rows = hashing.transform(postings_with_rare_skills(spark, 600))
+    train = rows.where("int(job_id) < 500").withColumn("copies", F.expr("1 + int(job_id) % 7"))
+    model = KMeans(
+        k=16, seed=3, maxIter=UNTIL_CONVERGED, tol=1e-3, solver="row", weightCol="copies"
+    ).fit(train)
+
+    centres = fit_centres(train, "copies", clusters=16, seed=3, tolerance=1e-3)
+    expected = [centre[centres.slots].tolist() for centre in model.clusterCenters()]
+    assert centres.values.tolist() == expected
+    assigned = with_nearest_centre(rows, centres, "prediction")
+    assert by_id(assigned, "prediction") == by_id(model.transform(rows), "prediction")
+
+
 @pytest.mark.parametrize(("folder", "least_hit_rate"), [("supplied", 0.5), ("awkward", 0)])
 def test_suggestions_are_new_known_and_often_right(spark, request, folder, least_hit_rate):
     silver = read_table(spark, request.getfixturevalue(folder), SILVER)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancymill.functions.filters import has_skills
 from vacancymill.functions.skills import distinct_skills
-from vacancymill.learning.common import UNTIL_CONVERGED, hashing_width
+from vacancymill.learning.common import hashing_width
 from vacancymill.operators.frames import top_per_key
+from vacancymill.operators.kmeans import fit_centres, with_nearest_centre
 from vacancymill.operators.staging import stage_measured
 
 # Iteration ends when no centre moves further than this. One skill is a distance of 1.
@@ -31,18 +31,8 @@ def cluster_postings(silver: DataFrame, clusters: int = 16, seed: int = 1) -> Da
 
     width = hashing_width(skill_sets, "skills")
     vectors = HashingTF(inputCol="skills", outputCol="features", numFeatures=width, binary=True)
-    # The default block solver fails when there are fewer distinct sets than clusters.
-    kmeans = KMeans(
-        k=clusters,
-        seed=seed,
-        maxIter=UNTIL_CONVERGED,
-        tol=_TOLERANCE,
-        solver="row",
-        weightCol="count",
-        predictionCol="cluster_id",
-    )
-    model = kmeans.fit(vectors.transform(skill_sets))
-    return model.transform(vectors.transform(postings)).drop("features")
+    centres = fit_centres(vectors.transform(skill_sets), "count", clusters, seed, _TOLERANCE)
+    return with_nearest_centre(vectors.transform(postings), centres, "cluster_id").drop("features")
 
 
 def cluster_profiles(clustered: DataFrame, count: int = 10) -> DataFrame:
