@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 from statistics import mean, median
 
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, by_id, frame, posting
 from tests.comparison import assert_same_rows, fetch
+from tests.plans import nodes_of
 from vacancymill.learning import aliases, clusters, forecast, queries, roles, salary, suggestions
 from vacancymill.learning.common import UNTIL_CONVERGED, is_held_out
 from vacancymill.operators.kmeans import fit_centres, with_nearest_centre
@@ -208,6 +210,45 @@ def test_kmeans_finds_the_clusters_of_sparks_own_solver(spark):
     assert by_id(assigned, "prediction") == by_id(model.transform(rows), "prediction")
 
 
+@pytest.fixture
+def small_batches(spark):
+    """Have even the few rows of a test reach Python in several batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.parametrize(
+    "lists",
+    [
+        pytest.param([list(pair) for pair in combinations("abcdefghij", 2)], id="ties"),
+        pytest.param([["a"], ["a"], ["a", "b"], ["c"]], id="few sets"),
+        pytest.param([[str(number) for number in range(2**n)] for n in range(15)], id="long lists"),
+    ],
+)
+def test_odd_skill_sets_get_the_clusters_of_sparks_own_solver(spark, small_batches, lists):
+    postings = [posting(str(number), skills=skills) for number, skills in enumerate(lists)]
+    hashing = HashingTF(inputCol="skills", outputCol="features", numFeatures=2**8, binary=True)
+    rows = hashing.transform(frame(spark, SILVER, postings)).withColumn("copies", F.lit(1))
+    model = KMeans(k=16, seed=1, maxIter=UNTIL_CONVERGED, tol=1e-3, solver="row").fit(rows)
+
+    centres = fit_centres(rows, "copies", clusters=16, seed=1, tolerance=1e-3)
+    assigned = with_nearest_centre(rows, centres, "prediction")
+    assert by_id(assigned, "prediction") == by_id(model.transform(rows), "prediction")
+
+
+def test_starting_centres_need_no_python_call_per_row(spark, monkeypatch):
+    fitted, fit = [], KMeans.fit
+
+    def recording(kmeans, vectors):
+        fitted.append(vectors)
+        return fit(kmeans, vectors)
+
+    monkeypatch.setattr(KMeans, "fit", recording)
+    clusters.cluster_postings(postings_with_rare_skills(spark, 20))
+    assert len(fitted) == 1 and not nodes_of(fitted[0], "BatchEvalPython")
+
+
 @pytest.mark.parametrize(("folder", "least_hit_rate"), [("supplied", 0.5), ("awkward", 0)])
 def test_suggestions_are_new_known_and_often_right(spark, request, folder, least_hit_rate):
     silver = read_table(spark, request.getfixturevalue(folder), SILVER)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +27,9 @@ _NO_CLUSTER = -1
 # Counted as one more slot of every row, so that its sum is the weight of the cluster.
 _TOTAL_SLOT = 2**31 - 1
 
+# The ``type`` of a sparse vector in a vector column.
+_SPARSE = 0
+
 
 @dataclass(frozen=True)
 class Centres:
@@ -63,10 +66,17 @@ def _starting_centres(points: DataFrame, clusters: int, seed: int) -> Centres:
     """Spark's k-means|| on all points, without the unused slots, which add to no distance."""
     slots = np.sort(points.select(F.explode("slots")).distinct().toArrow()[0].to_numpy())
 
-    @F.udf(returnType=VectorUDT(), useArrow=False)
-    def shortened(used: list[int]) -> SparseVector:
-        places = slots.searchsorted(np.array(used, slots.dtype))
-        return SparseVector(len(slots), places, np.ones(len(used)))
+    @F.arrow_udf(VectorUDT())
+    def shortened(used: pa.Array) -> pa.Array:
+        offsets = np.append(0, used.value_lengths().to_numpy().cumsum())
+        places = slots.searchsorted(used.flatten().to_numpy()).astype(np.int32)
+        fields = {
+            "type": np.full(len(used), _SPARSE, np.int8),
+            "size": np.full(len(used), len(slots), np.int32),
+            "indices": pa.ListArray.from_arrays(offsets, places),
+            "values": pa.ListArray.from_arrays(offsets, np.ones(len(places))),
+        }
+        return pa.record_batch(fields).to_struct_array()
 
     vectors = points.select(shortened("slots").alias("features"), "weight")
     # The default block solver fails when there are fewer distinct vectors than clusters.
